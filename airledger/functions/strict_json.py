@@ -16,6 +16,9 @@ MISTYPED = "_mistyped"
 
 _OPTIONS = f"map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '{MISTYPED}')"
 
+# Takes the place of the text's final brace. The parser meets it only if that brace ends the object.
+_MARKED_END = f""" ',"{IS_OBJECT}":true}}' """
+
 # The JSON values that fit each column type, as patterns over what ``schema_of_variant`` reports.
 _FITTING_KINDS = {
     "int": "^BIGINT$",
@@ -27,10 +30,10 @@ _FITTING_KINDS = {
 }
 
 
-def parse_object(text: str, layout: Layout) -> Column:
-    """Expand the JSON object in the SQL expression ``text`` into one column per layout field.
+def parse_object(data: str, layout: Layout) -> Column:
+    """Expand the JSON object in ``data``, an SQL expression for UTF-8 bytes, into columns.
 
-    Missing, null and mistyped fields are null. ``IS_OBJECT`` is true if the text is exactly one
+    Missing, null and mistyped fields are null. ``IS_OBJECT`` is true if the bytes are exactly one
     JSON object and null otherwise; ``MISTYPED`` lists mistyped fields, joined by commas.
 
     Sound text is parsed once. Only text that Spark stumbles over, or that yields a non-finite
@@ -40,42 +43,46 @@ def parse_object(text: str, layout: Layout) -> Column:
     suspect = [f"quick.{IS_OBJECT} IS NULL", f"quick.{MISTYPED} IS NOT NULL"]
     suspect += [f"isnan(quick.{name} * 0)" for name, kind in layout.items() if kind == "double"]
     return F.expr(
-        f"inline(transform(array({_from_json(text, layout)}), quick -> "
-        f"if({' OR '.join(suspect)}, {_parse_value_by_value(text, layout)}, quick)))"
+        f"inline(transform(array({_parse_quickly(data, layout)}), quick -> "
+        f"if({' OR '.join(suspect)}, {_parse_value_by_value(data, layout)}, quick)))"
     )
 
 
 def json_text(variant: Column) -> Column:
     """A variant as JSON that reads back as the same kind of value: NaN bare, 5.0 not as 5."""
-    kind = F.schema_of_variant(variant)
-    return (
-        F.when(kind.startswith("D"), _number_text(variant.cast("string")))
-        .otherwise(F.coalesce(F.to_json(variant), F.lit("null")))
-    )
+    digits = variant.cast("string")
+    # A longer run of digits is an integer that was too big for a bigint, and gets no point.
+    number = F.when(digits.rlike(r"^-?\d{1,18}$"), F.concat(digits, F.lit(".0"))).otherwise(digits)
+    is_decimal_or_double = F.schema_of_variant(variant).startswith("D")
+    other = F.coalesce(F.to_json(variant), F.lit("null"))
+    return F.when(is_decimal_or_double, number).otherwise(other)
 
 
-def _number_text(digits: Column) -> Column:
-    """Give a whole decimal its point back. Longer digit runs are integers too big for a bigint."""
-    return F.when(digits.rlike(r"^-?\d{1,18}$"), F.concat(digits, F.lit(".0"))).otherwise(digits)
+def _from_json(marked_text: str, layout: Layout) -> str:
+    schema = ddl({**layout, IS_OBJECT: "boolean", MISTYPED: "string"})
+    return f"from_json({marked_text}, '{schema}', {_OPTIONS})"
 
 
-def _from_json(text: str, layout: Layout) -> str:
-    """Parse with a marker put before the text's last brace: only a whole object shows it."""
-    marked = rf"""regexp_replace({text}, r'\}}[ \t\r\n]*\z', ',"{IS_OBJECT}":true}}')"""
-    schema = ddl({**layout, IS_OBJECT: "boolean", MISTYPED: "string"})
-    return f"from_json({marked}, '{schema}', {_OPTIONS})"
+def _parse_quickly(data: str, layout: Layout) -> str:
+    """Read straight into the layout's types, if the very last byte is a brace."""
+    marked = f"concat(substring({data}, 1, length({data}) - 1), binary({_MARKED_END}))"
+    text = f"if(endswith(string({data}), '}}'), try_validate_utf8(string({marked})), NULL)"
+    return _from_json(text, layout)
 
 
-def _parse_value_by_value(text: str, layout: Layout) -> str:
+def _parse_value_by_value(data: str, layout: Layout) -> str:
     """Read the fields as variants and keep those whose JSON kind fits. Text fits anything."""
-    checked = {name: kind for name, kind in layout.items() if kind != "string"}
+    text = f"try_validate_utf8(string({data}))"
     # The marker's comma needs a member before it, which an empty object lacks.
-    filled = rf"""regexp_replace({text}, r'^\s*\{{(?=\s*\}})', '{{"":null')"""
-    raw = _from_json(filled, {**layout, **dict.fromkeys(checked, "variant")})
+    text = rf"""regexp_replace({text}, r'^[ \t\r\n]*\{{(?=\s*\}})', '{{"":null')"""
+    text = rf"regexp_replace({text}, r'\}}[ \t\r\n]*\z', {_MARKED_END})"
+    checked = {name: kind for name, kind in layout.items() if kind != "string"}
+    raw = _from_json(text, {**layout, **dict.fromkeys(checked, "variant")})
+
     values = {name: f"raw.{name}" for name in layout}
     values |= {name: _fitting_value(f"raw.{name}", kind) for name, kind in checked.items()}
     mistyped = "".join(
-        f", if(schema_of_variant(raw.{name}) != 'VOID' AND {values[name]} IS NULL, '{name}', NULL)"
+        f", if(isnull({values[name]}) AND schema_of_variant(raw.{name}) != 'VOID', '{name}', NULL)"
         for name in checked
     )
     fields = "".join(f"'{name}', {value}, " for name, value in values.items())

@@ -71,7 +71,7 @@ def with_load_columns(states: DataFrame) -> DataFrame:
 
 
 def _parse(records: DataFrame, layout: Layout) -> DataFrame:
-    return records.select("*", parse_object("try_validate_utf8(string(msg_value))", layout))
+    return records.select("*", parse_object("msg_value", layout))
 
 
 def _fault() -> Column:

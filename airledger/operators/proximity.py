@@ -4,8 +4,6 @@ The grid consists of rings of latitude, each cut into as many cells as fit aroun
 about square everywhere, and searches work across the date line and the poles.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,7 +76,7 @@ def with_nearest_site(
 
 
 def nearest_in_poll(
-    points: DataFrame, count: int, rows_per_task: int = 250_000, probes_per_salt: int = 500
+    points: DataFrame, count: int, curves: int = 1, probes_per_salt: int = 500
 ) -> DataFrame:
     """For each sighting with ``is_probe``, the nearest others of its poll with ``is_target``.
 
@@ -87,11 +85,12 @@ def nearest_in_poll(
 
     The distance to any ``count`` targets bounds the search, and a probe's neighbours along a
     space-filling curve give a tight bound in crowded and in empty airspace alike. Each probe then
-    searches that radius on a grid whose cells suit it.
+    searches that radius on a grid whose cells suit it. A poll that is too large to sort in one task
+    is dealt out over several ``curves``, which only loosens the bound.
     """
-    points = materialize(points.where(F.col("is_probe") | F.col("is_target")), "points")
+    points = points.where(F.col("is_probe") | F.col("is_target"))
     own_columns = [name for name in points.columns if name not in ("is_probe", "is_target")]
-    bounded = materialize(_with_search_radius(points, count, rows_per_task), "bounded-points")
+    bounded = materialize(_with_search_radius(points, count, curves), "bounded-points")
 
     probes = bounded.where("is_probe").select(*own_columns, "radius_m", "cell_m")
     cell_sizes = probes.agg(F.collect_set("cell_m")).first()[0]
@@ -120,14 +119,12 @@ def nearest_in_poll(
     )
 
 
-def _with_search_radius(points: DataFrame, count: int, rows_per_task: int) -> DataFrame:
+def _with_search_radius(points: DataFrame, count: int, curves: int) -> DataFrame:
     """Add a ``radius_m`` that holds each probe's nearest targets, and the ``cell_m`` to search on.
 
-    A large poll is dealt out over several curves, which only loosens the bound. Of many targets on
-    the very same spot only the first few by address can be anyone's neighbour; the rest step down.
+    Of many targets on the very same spot only the first few by address can be anyone's neighbour,
+    so the others cease to be targets.
     """
-    largest_poll = points.groupBy("poll_time").count().agg(F.max("count")).first()[0] or 1
-    curves = math.ceil(largest_poll / rows_per_task)
     along = "OVER (PARTITION BY poll_time, _curve ORDER BY _place, latitude, longitude, icao24)"
     around = [
         f"{direction}(_target, {distance}) IGNORE NULLS {along}"

@@ -28,6 +28,10 @@ HISTORY_PRECEDENCE = (
 # The same for the messages of one sighting.
 MESSAGE_PRECEDENCE = ("last_contact", "msg_time", "msg_partition", "msg_offset")
 
+# Spark aggregates structs by sorting, and sorts fast as far as the first eight bytes of the key
+# decide. These nearly always do. They also leave the winners in poll order.
+_SORT_PREFIX = "shiftleft(poll_time, 32) | (hash(icao24) & 4294967295)"
+
 
 def greatest_per_key(
     rows: DataFrame, key: Sequence[str], precedence: Sequence[str], *aggregates: Column
@@ -35,8 +39,9 @@ def greatest_per_key(
     """Per key, the row that is greatest by ``precedence`` (nulls lowest), plus any aggregates."""
     carried = [name for name in rows.columns if name not in (*key, *precedence)]
     winner = F.expr(f"max(struct({', '.join([*precedence, *carried])})) AS winner")
-    grouped = rows.groupBy(*key).agg(winner, *aggregates)
-    return grouped.select(*key, "winner.*", *grouped.columns[len(key) + 1 :])
+    grouping = [F.expr(_SORT_PREFIX), *key] if tuple(key) == SIGHTING_KEY else key
+    grouped = rows.groupBy(*grouping).agg(winner, *aggregates)
+    return grouped.selectExpr(*key, "winner.*", *grouped.columns[len(grouping) + 1 :])
 
 
 def sightings(history: DataFrame, *columns: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Aircraft that are near each other in the same poll."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +63,9 @@ def find_close_pairs(
     )
 
 
-def traffic_near_emergencies(history: DataFrame, neighbours: int = 3) -> DataFrame:
+def traffic_near_emergencies(
+    history: DataFrame, neighbours: int = 3, rows_per_task: int = 250_000
+) -> DataFrame:
     """For each positioned emergency sighting, the nearest airborne aircraft of its poll."""
     points = positioned_sightings(history, "on_ground", "squawk").withColumns(
         {
@@ -70,7 +74,9 @@ def traffic_near_emergencies(history: DataFrame, neighbours: int = 3) -> DataFra
             "squawk": F.when(is_emergency(), F.col("squawk")),
         }
     )
-    return nearest_in_poll(points.drop("on_ground"), neighbours).select(
+    largest_poll = history.groupBy("poll_time").count().agg(F.max("count")).first()[0] or 1
+    curves = math.ceil(largest_poll / rows_per_task)
+    return nearest_in_poll(points.drop("on_ground"), neighbours, curves).select(
         "icao24", "poll_time", "neighbour_no", "squawk", "neighbour_icao24", "distance_m"
     )
 

@@ -26,7 +26,7 @@ class MonthlyStore:
     ) -> None:
         self.spark = spark
         self.path = path
-        self.declared = sorted({_partition_name(day.year, day.month) for day in months})
+        self.declared = {_partition_name(day.year, day.month): day.replace(day=1) for day in months}
 
     def append(self, history: DataFrame) -> int:
         """Add the rows, and return how many of them fell into the catch-all."""
@@ -67,9 +67,9 @@ class MonthlyStore:
         return self.spark.read.schema(ddl(layout)).parquet(self.path)
 
     def _partition_of_row(self) -> Column:
-        month = F.translate(F.substring(F.col("poll_date").cast("string"), 1, 7), "-", "_")
-        name = F.concat(F.lit("states_"), month)
-        return F.when(name.isin(self.declared), name).otherwise(CATCH_ALL)
+        month = F.trunc("poll_date", "month")
+        named = (F.when(month == first_day, name) for name, first_day in self.declared.items())
+        return F.coalesce(*named, F.lit(CATCH_ALL))
 
 
 def _partition_name(year: int, month: int) -> str:

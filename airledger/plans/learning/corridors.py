@@ -18,7 +18,7 @@ from airledger.sources.folders import materialize, scratch_path
 from airledger.sources.tables import read_history
 
 WAYPOINTS = 6
-MAX_CORRIDORS = 500
+MAX_CORRIDORS = 200
 
 # Fewer sightings than this do not show the shape of a path.
 MIN_SIGHTINGS = 3

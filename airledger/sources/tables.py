@@ -7,12 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger.schema import INPUT_TABLES, Layout, ddl
 from airledger.sources.folders import Folder
 
+# This much compressed JSON takes long enough to parse to be worth a task of its own.
+_JSON_BYTES_PER_TASK = 192 * 2**10
+
+# From this many bytes per core on, Spark's own splitting of files keeps most cores busy.
+_WELL_SPLIT_BYTES_PER_CORE = 2 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def table_size(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The bytes that an input table takes up."""
+    return Folder(spark, table_path(data_dir, name)).size_in_bytes()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read by its declared layout."""
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
@@ -23,6 +34,20 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bronze_states")
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table of JSON texts, spread over the cores if its files are too small for that."""
+    return spread_if_small(read_table(spark, data_dir, name), table_size(spark, data_dir, name))
+
+
+def spread_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
+    """Repartition a few megabytes of JSON by the rows' first column. More is never shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size_in_bytes // _JSON_BYTES_PER_TASK)
+    if tasks < 2 or size_in_bytes >= cores * _WELL_SPLIT_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(tasks, rows.columns[0])
+
+
 def stream_parquet(
     spark: SparkSession, path: str, layout: Layout, max_batch_bytes: int | None = None
 ) -> DataFrame:
@@ -30,7 +55,9 @@ def stream_parquet(
     reader = spark.readStream.schema(ddl(layout))
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    if Folder(spark, path).is_file():
-        # The file source refuses the path of a file, but takes a pattern that matches only it.
-        path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return reader.parquet(path)
+    source = Folder(spark, path)
+    if not source.is_file():
+        return reader.parquet(path)
+    # The file source refuses the path of a file, but takes a pattern that matches only it.
+    pattern = re.sub(r"[^/]+$", r"{\g<0>}", path)
+    return spread_if_small(reader.parquet(pattern), source.size_in_bytes())

@@ -4,20 +4,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from airledger.session import temporary_settings
+from airledger.session import is_single_machine, temporary_settings
 from airledger.sources.topics import StartPosition, Topic
 
 DEFAULT_TRIGGER_INTERVAL = "5 minutes"
 
-# Sinks here change only with new rows, so old state can wait for the next batch to be evicted.
-_STREAM_SETTINGS = {
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    "spark.sql.streaming.multipleWatermarkPolicy": "min",
-}
-
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -61,10 +55,23 @@ def start_stream(
         writer = writer.trigger(processingTime=settings.trigger_interval)
     else:
         writer = writer.trigger(availableNow=True)
-    with temporary_settings(stream.sparkSession, _STREAM_SETTINGS):
+    with temporary_settings(stream.sparkSession, _stream_settings(stream.sparkSession)):
         return writer.option("checkpointLocation", settings.progress_path).start()
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    settings = {
+        # Outputs change only with new rows, so old state can wait for the next batch to be evicted.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        "spark.sql.streaming.multipleWatermarkPolicy": "min",
+    }
+    # Every partition of state is saved in every batch; Spark's default of 200 swamps one machine.
+    partitions = "spark.sql.shuffle.partitions"
+    if is_single_machine(spark) and spark.conf.get(partitions, None) is None:
+        settings[partitions] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 class Consumer(ABC):
     """A job that reads the topic with progress of its own, independently of all others."""
 
