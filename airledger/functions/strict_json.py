@@ -48,14 +48,20 @@ def parse_object(data: str, layout: Layout) -> Column:
     )
 
 
-def json_text(variant: Column) -> Column:
-    """A variant as JSON that reads back as the same kind of value: NaN bare, 5.0 not as 5."""
-    digits = variant.cast("string")
+def json_text(variant: str) -> str:
+    """SQL for a variant as JSON that reads back as the same kind of value.
+
+    ``to_json`` alone would put NaN in quotes and write 5.0 as 5.
+    """
+    text, is_fractional = f"to_json({variant})", f"schema_of_variant({variant}) LIKE 'D%'"
     # A longer run of digits is an integer that was too big for a bigint, and gets no point.
-    number = F.when(digits.rlike(r"^-?\d{1,18}$"), F.concat(digits, F.lit(".0"))).otherwise(digits)
-    is_decimal_or_double = F.schema_of_variant(variant).startswith("D")
-    other = F.coalesce(F.to_json(variant), F.lit("null"))
-    return F.when(is_decimal_or_double, number).otherwise(other)
+    looks_whole = rf"{text} RLIKE r'^-?\d{{1,18}}$'"
+    looks_non_finite = f"""{text} IN ('"NaN"', '"Infinity"', '"-Infinity"')"""
+    return (
+        f"CASE WHEN {looks_non_finite} AND {is_fractional} THEN string({variant})"
+        f" WHEN {looks_whole} AND {is_fractional} THEN {text} || '.0'"
+        f" ELSE coalesce({text}, 'null') END"
+    )
 
 
 def _from_json(marked_text: str, layout: Layout) -> str:

@@ -22,7 +22,7 @@ def connected_components(
     The graph is shrunk by randomised contraction (Boegeholz, Brand and Todor, 2020): every node
     merges into whichever of itself and its neighbours ranks first in a fresh pseudo-random order.
     Each pass removes a fixed share of the nodes, in long chains too, and finds the first neighbour
-    by aggregation, so a hub costs no more than other nodes. The label is some node of the component.
+    by aggregation, so a hub costs no more than other nodes. The label is a node of the component.
     """
     edges = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b"), "edges")
     merges = []

@@ -12,13 +12,6 @@ from airledger.schema import RECORD, STATE, TEXT_LIMITS, Layout, part_of
 # The one fault that does not keep a message out of the history.
 PARTIAL = "partial"
 
-QUARANTINE: Layout = {
-    **RECORD,
-    "reason": "string",
-    "kept_in_bronze": "boolean",
-    "arrival_date": "date",
-}
-
 
 def decode_messages(records: DataFrame, *fields: str) -> DataFrame:
     """Add state fields, all by default, to topic records. What cannot be read is null."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.geo import METRES_PER_DEGREE, distance_m, position, z_order
 from airledger.operators.joins import salted_join
+from airledger.operators.sightings import SIGHTING_KEY
 from airledger.sources.folders import materialize
 
 CELL = ("ring", "sector")
@@ -63,12 +64,12 @@ def with_nearest_site(
     point is joined to the one list of its own cell, so points are neither repeated nor regrouped.
     """
     cell_m = 4 * reach_m
-    entry = F.struct(site_id, "latitude", "longitude")
+    entry = F.struct(F.col(site_id).alias("id"), "latitude", "longitude")
     filed = with_cells_in_reach(sites, reach_m, cell_m)
     index = filed.groupBy(*CELL).agg(F.collect_list(entry).alias("_sites"))
 
     def measured(site: Column) -> Column:
-        return F.struct(distance_m(position(), site).alias("distance"), site[site_id].alias("id"))
+        return F.struct(distance_m(position(), site).alias("distance"), site.id.alias("id"))
 
     in_reach = F.filter(F.transform("_sites", measured), lambda site: site.distance <= reach_m)
     joined = with_cell(points, cell_m).join(index, list(CELL), "left")
@@ -102,13 +103,15 @@ def nearest_in_poll(
         F.explode(F.lit(cell_sizes).cast("array<double>")).alias("cell_m"),
     )
     targets = with_cell(targets, F.col("cell_m")).withColumn("neighbour", position())
+    # Written out, the searches have a known size. If it is small, no target has to be shuffled.
+    searches = with_cells_in_reach(probes, F.col("radius_m"), F.col("cell_m"))
     candidates = salted_join(
-        with_cells_in_reach(probes, F.col("radius_m"), F.col("cell_m")),
+        materialize(searches, "searches"),
         targets.drop("latitude", "longitude"),
         ["poll_time", "cell_m", *CELL],
         probes_per_salt,
     )
-    by_distance = Window.partitionBy("icao24", "poll_time").orderBy("distance_m", "neighbour_icao24")
+    by_distance = Window.partitionBy(*SIGHTING_KEY).orderBy("distance_m", "neighbour_icao24")
     return (
         candidates.where(F.col("icao24") != F.col("neighbour_icao24"))
         .withColumn("distance_m", distance_m(position(), "neighbour"))

@@ -15,6 +15,9 @@ from airledger.functions.clock import DAY, block_of
 # Two sightings at most this far apart belong together; it allows for a missed poll.
 MAX_STEP_SECONDS = 900
 
+# A flight survives a gap in coverage of up to this long.
+MAX_FLIGHT_GAP = 1_800
+
 # Identifies a run among the output of ``run_pieces``. Grouping by it needs no further shuffle.
 RUN_KEY = ("icao24", "home_day", "run_start")
 
@@ -92,9 +95,12 @@ def with_value_before(rows: DataFrame, key: Sequence[str], source: str, target:
     Only each day's first and last row are compared with other days.
     """
     in_day = Window.partitionBy(*key, "_day").orderBy("poll_time")
-    inner = F.lag("poll_time").over(in_day).isNotNull() & F.lead("poll_time").over(in_day).isNotNull()
+    earlier, later = F.lag("poll_time").over(in_day), F.lead("poll_time").over(in_day)
     local = rows.withColumn("_day", block_of("poll_time", DAY)).withColumns(
-        {"_before": F.lag(F.struct(source)).over(in_day), "_inner_day": F.when(inner, F.col("_day"))}
+        {
+            "_before": F.lag(F.struct(source)).over(in_day),
+            "_inner_day": F.when(earlier.isNotNull() & later.isNotNull(), F.col("_day")),
+        }
     )
     across_days = Window.partitionBy(*key, "_inner_day").orderBy("poll_time")
     before = F.coalesce("_before", F.lag(F.struct(source)).over(across_days))

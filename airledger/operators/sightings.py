@@ -34,14 +34,18 @@ _SORT_PREFIX = "shiftleft(poll_time, 32) | (hash(icao24) & 4294967295)"
 
 
 def greatest_per_key(
-    rows: DataFrame, key: Sequence[str], precedence: Sequence[str], *aggregates: Column
+    rows: DataFrame, key: Sequence[str], precedence: Sequence[str], count_as: str | None = None
 ) -> DataFrame:
-    """Per key, the row that is greatest by ``precedence`` (nulls lowest), plus any aggregates."""
+    """Per key, the row that is greatest by ``precedence``, nulls lowest.
+
+    ``count_as`` names a further column for the number of rows that had the key.
+    """
     carried = [name for name in rows.columns if name not in (*key, *precedence)]
-    winner = F.expr(f"max(struct({', '.join([*precedence, *carried])})) AS winner")
+    # Packed ahead of the aggregation, a row is copied as one block and not field by field.
+    packed = rows.selectExpr(*key, f"struct({', '.join([*precedence, *carried])}) AS row")
     grouping = [F.expr(_SORT_PREFIX), *key] if tuple(key) == SIGHTING_KEY else key
-    grouped = rows.groupBy(*grouping).agg(winner, *aggregates)
-    return grouped.selectExpr(*key, "winner.*", *grouped.columns[len(grouping) + 1 :])
+    grouped = packed.groupBy(*grouping).agg(F.max("row").alias("row"), F.count("*").alias("rows"))
+    return grouped.selectExpr(*key, "row.*", *([f"rows AS {count_as}"] if count_as else []))
 
 
 def sightings(history: DataFrame, *columns: str) -> DataFrame:

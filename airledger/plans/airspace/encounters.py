@@ -39,7 +39,8 @@ def find_close_pairs(
 
     lowest, highest = altitude - max_height_gap_m, altitude + max_height_gap_m
     layers = F.sequence(F.floor(lowest / layer_m), F.floor(highest / layer_m))
-    probes = with_cells_in_reach(flying, max_distance_m, cell_m).withColumn("layer", F.explode(layers))
+    probes = with_cells_in_reach(flying, max_distance_m, cell_m)
+    probes = probes.withColumn("layer", F.explode(layers))
     others = with_cell(flying, cell_m).select(
         "poll_time",
         *CELL,

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from airledger.functions.geo import distance_m, position, signed_degrees
 from airledger.functions.labels import identifies_one_aircraft, is_airborne, is_emergency
 from airledger.functions.values import clamped, finite
-from airledger.operators.sequences import RUN_KEY, run_pieces, with_previous
+from airledger.operators.sequences import MAX_FLIGHT_GAP, RUN_KEY, run_pieces, with_previous
 from airledger.operators.sightings import positioned_sightings
-from airledger.plans.tracks.flights import MAX_FLIGHT_GAP
 from airledger.registry import query
 from airledger.sources.folders import materialize, scratch_path
 from airledger.sources.tables import read_history
@@ -24,6 +23,8 @@ BEHAVIOURS = {
     "speed_mismatch": 10.0,
 }
 
+_NORMAL_RANGE = (0.01, 0.5, 0.99)
+
 _BAND_M = 2_000
 _TOP_BAND = 6
 
@@ -31,15 +32,15 @@ _TOP_BAND = 6
 def score_flights(history: DataFrame, profile_path: str) -> DataFrame:
     """One row per flight with its ``anomaly_score``, its worst moment and what was odd about it.
 
-    Normal is learned per altitude band, as the 1st, 50th and 99th percentile of each behaviour among
-    sightings without an emergency code, and stored at ``profile_path``. A deviation of 1 is the edge
-    of that range. The score is the root mean square of ``log2(1 + deviation)`` over the flight, so
-    lasting trouble outweighs a single bad fix; flights that score above 1 deserve a look.
+    Normal is learned per altitude band, as the 1st, 50th and 99th percentile of each behaviour
+    among sightings without an emergency code, and stored at ``profile_path``. A deviation of 1 is
+    the edge of that range. The score is the root mean square of ``log2(1 + deviation)`` over the
+    flight, so lasting trouble outweighs a single bad fix; flights above 1 deserve a look.
     """
     spark = history.sparkSession
     behaviour = materialize(_behaviour(history), "behaviour")
     normal = behaviour.where(~F.col("emergency") & identifies_one_aircraft())
-    ranges = (F.percentile_approx(name, [0.01, 0.5, 0.99], 1_000).alias(name) for name in BEHAVIOURS)
+    ranges = (F.percentile_approx(name, _NORMAL_RANGE, 1_000).alias(name) for name in BEHAVIOURS)
     profile = normal.groupBy("altitude_band").agg(F.struct(*ranges).alias("normal"))
     profile.write.parquet(profile_path)
 

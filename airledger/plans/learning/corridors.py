@@ -8,11 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.geo import distance_m, position
-from airledger.functions.labels import identifies_one_aircraft, is_airborne
-from airledger.operators.sequences import RUN_KEY, run_pieces, so_far, with_previous
+from airledger.functions.labels import MAX_PLAUSIBLE_SPEED, identifies_one_aircraft, is_airborne
+from airledger.operators.sequences import MAX_FLIGHT_GAP, RUN_KEY, run_pieces, so_far, with_previous
 from airledger.operators.sightings import positioned_sightings
-from airledger.plans.tracks.flights import MAX_FLIGHT_GAP
-from airledger.plans.tracks.movement import MAX_PLAUSIBLE_SPEED
 from airledger.registry import query
 from airledger.sources.folders import materialize, scratch_path
 from airledger.sources.tables import read_history
@@ -34,8 +32,8 @@ def find_corridors(
     WKT) and its own mean distance from that path. Unless given, the number of corridors grows with
     the root of the number of flights.
     """
-    flights = materialize(flight_waypoints(history), "flight-paths")
-    flights = flights.withColumn("shape", F.flatten(F.transform("waypoints", _unit_vector)))
+    shape = F.concat(*(_unit_vector(F.col("waypoints")[n]) for n in range(WAYPOINTS)))
+    flights = materialize(flight_waypoints(history).withColumn("shape", shape), "flight-paths")
     if flight_count := flights.count():
         wanted = corridors or min(math.isqrt(flight_count), MAX_CORRIDORS)
         vectors = flights.withColumn("features", array_to_vector("shape"))
@@ -51,8 +49,8 @@ def find_corridors(
     found.write.parquet(corridors_path)
     stored = history.sparkSession.read.schema(found.schema).parquet(corridors_path)
 
-    offsets = F.zip_with("waypoints", "typical_waypoints", distance_m)
-    total_offset = F.aggregate(offsets, F.lit(0.0), lambda total, metres: total + metres)
+    own, typical = F.col("waypoints"), F.col("typical_waypoints")
+    total_offset = sum(distance_m(own[n], typical[n]) for n in range(WAYPOINTS))
     return assigned.join(stored.withColumn("typical_path", _line_string()), "corridor_no").select(
         "icao24",
         "first_seen",

@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.geo import bearing, destination, distance_m, position, signed_degrees
-from airledger.functions.labels import is_airborne
+from airledger.functions.labels import MAX_PLAUSIBLE_SPEED, is_airborne
 from airledger.functions.values import clamped, is_finite
 from airledger.operators.sequences import MAX_STEP_SECONDS, with_previous
 from airledger.operators.sightings import positioned_sightings
 from airledger.plans.learning.training import Correction, held_out_start, report_error
-from airledger.plans.tracks.movement import MAX_PLAUSIBLE_SPEED
 from airledger.registry import query
 from airledger.session import run_together
 from airledger.sources.folders import materialize, scratch_path
@@ -26,8 +25,8 @@ _CORRECTIONS = (
 def forecast_positions(history: DataFrame, model_path: str) -> DataFrame:
     """Forecast the end of every airborne step that starts on the newest day.
 
-    Dead reckoning from the last fix gives a first guess. Two models, fitted to earlier days, say how
-    far ahead of it and how far to its right an aircraft ends up when it climbs, slows or turns.
+    Dead reckoning from the last fix gives a first guess. Two models, fitted to earlier days, say
+    how far ahead of it and how far to its right an aircraft ends up when it climbs, slows or turns.
     """
     examples = materialize(_examples(history), "forecast-examples")
     cut = held_out_start(history)

@@ -1,4 +1,4 @@
-"""Slices of the history by place, time and aircraft.
+"""Slices of the history by place, time, aircraft and squawk.
 
 Time filters name ``poll_time`` and not ``poll_date``, which some loaders took in local time. Files
 are written in poll order, so Parquet's statistics let a scan skip all but the wanted ones.
@@ -13,6 +13,7 @@ from airledger.functions.geo import POLLED_BOX, BoundingBox
 from airledger.functions.labels import (
     emergency_type,
     flight_phase,
+    is_emergency,
     is_likely_military,
     source_name,
 )
@@ -65,7 +66,21 @@ def track_of(
     )
 
 
-def label_rows(history: DataFrame, carrier_prefixes: DataFrame, region_boxes: DataFrame) -> DataFrame:
+def emergency_rows(history: DataFrame) -> DataFrame:
+    """Every row with an emergency code, and the kind of emergency. Repeats stay."""
+    return history.where(is_emergency()).select(
+        "icao24",
+        "poll_time",
+        "callsign",
+        "squawk",
+        emergency_type().alias("emergency_type"),
+        *_PLACE,
+    )
+
+
+def label_rows(
+    history: DataFrame, carrier_prefixes: DataFrame, region_boxes: DataFrame
+) -> DataFrame:
     """Every label that the marts use, for each row."""
     return with_region(with_carrier(history, carrier_prefixes), region_boxes).select(
         "icao24",
@@ -91,6 +106,12 @@ def poll_range_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_of_polls(read_history(spark, data_dir)).select(*STATE)
 
 
+@query
+def emergency_squawk_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored reports of an emergency, as the evidence behind the board and the episodes."""
+    return emergency_rows(read_history(spark, data_dir))
+
+
 @query
 def aircraft_track_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 24 hours of the first usable address of the newest poll."""

@@ -10,14 +10,11 @@ from airledger.functions.geo import is_positioned
 from airledger.functions.labels import is_airborne
 from airledger.functions.values import nan_to_null, normal_callsign
 from airledger.operators.proximity import with_nearest_site
-from airledger.operators.sequences import RUN_KEY, run_pieces, steps, with_previous
+from airledger.operators.sequences import MAX_FLIGHT_GAP, RUN_KEY, run_pieces, steps, with_previous
 from airledger.operators.sightings import positioned_sightings, sightings
 from airledger.registry import query
 from airledger.sources.tables import read_history, read_table
 
-# A flight survives a gap in coverage of up to this long.
-MAX_FLIGHT_GAP = 1_800
-
 # An aircraft on the ground is at an airfield if it is at most this far from it.
 AIRFIELD_REACH_M = 5_000.0
 
@@ -37,7 +34,8 @@ def cut_into_legs(history: DataFrame) -> DataFrame:
         by=["callsign"],
     )
     greatest = ("last_airborne", "max_altitude", "took_off", "landed")
-    totals = [F.sum("sightings").alias("sightings"), *(F.max(name).alias(name) for name in greatest)]
+    totals = [F.max(name).alias(name) for name in greatest]
+    totals.append(F.sum("sightings").alias("sightings"))
     usage = F.when(F.col("callsign").isNotNull(), F.struct(-F.col("sightings"), "callsign"))
     return (
         pieces.groupBy(*RUN_KEY, "callsign")
@@ -61,36 +59,66 @@ def count_movements(history: DataFrame, airfields: DataFrame) -> DataFrame:
     """Take-offs and landings per airfield and UTC day, placed and dated by their ground row."""
     ends = ("latitude", "longitude", "on_ground")
     seen = positioned_sightings(history, "on_ground").where(F.col("on_ground").isNotNull())
-    changes = steps(seen, *ends).where(F.col("on_ground") != F.col("previous.on_ground"))
-    ground_row = F.when(F.col("on_ground"), F.struct("poll_time", *ends)).otherwise(F.col("previous"))
-    movements = changes.select(F.col("on_ground").alias("landing"), ground_row.alias("ground"))
+    landing = F.col("on_ground")
+    changes = steps(seen, *ends).where(landing != F.col("previous.on_ground"))
+    ground_row = F.when(landing, F.struct("poll_time", *ends)).otherwise(F.col("previous"))
+    movements = changes.select("on_ground", ground_row.alias("ground"))
     counts = (
-        _at_airfields(movements, "ground", airfields, "airfield_id")
+        _with_airfield(movements, "ground", airfields, "airfield_id")
         .groupBy("airfield_id", utc_day("ground.poll_time").alias("utc_day"))
-        .agg(F.count_if(~F.col("landing")).alias("takeoffs"), F.count_if("landing").alias("landings"))
+        .agg(F.count_if(~landing).alias("takeoffs"), F.count_if(landing).alias("landings"))
     )
     named = counts.join(airfields.select("airfield_id", "airfield_name"), "airfield_id")
     return named.select("airfield_id", "utc_day", "airfield_name", "takeoffs", "landings")
 
 
-def count_routes(history: DataFrame, airfields: DataFrame) -> DataFrame:
-    """Flights that were seen from one airfield to another, per ordered pair of airfields."""
+def log_flights(history: DataFrame, airfields: DataFrame) -> DataFrame:
+    """One row per positioned flight, with its last callsign and the airfields at its ends.
+
+    ``departed_at`` and ``arrived_at`` are the polls of the ground rows around it. They and the
+    airfields are null where the aircraft entered or left coverage in the air.
+    """
     place = ("latitude", "longitude")
+    seen = positioned_sightings(history, "on_ground", "callsign")
+    airborne_poll = F.when(is_airborne(), F.col("poll_time"))
+    named = is_airborne() & F.col("callsign").isNotNull()
+    latest = {
+        "last_airborne": airborne_poll,
+        "named": F.when(named, F.struct("poll_time", "callsign")),
+        "departure": F.when(F.col("previous.on_ground"), F.col("previous")),
+        "arrival": F.when(F.col("on_ground"), F.struct("poll_time", *place)),
+    }
     pieces = _flight_pieces(
-        positioned_sightings(history, "on_ground"),
+        seen.withColumn("callsign", normal_callsign()),
         place,
-        F.max(F.when(F.col("previous.on_ground"), F.col("previous"))).alias("departure"),
-        F.max(F.when(F.col("on_ground"), F.struct("poll_time", *place))).alias("arrival"),
+        *(F.max(value).alias(name) for name, value in latest.items()),
     )
-    ends = ("departure", "arrival")
-    flights = pieces.groupBy(*RUN_KEY).agg(*(F.max(end).alias(end) for end in ends))
-    flights = flights.where("departure IS NOT NULL AND arrival IS NOT NULL")
-    flights = _at_airfields(flights, "departure", airfields, "origin_id")
-    flights = _at_airfields(flights, "arrival", airfields, "destination_id")
-    return flights.groupBy("origin_id", "destination_id").agg(
-        F.count("*").alias("flights"),
-        F.count_distinct("icao24").alias("aircraft"),
-        F.avg(F.col("arrival.poll_time") - F.col("departure.poll_time")).alias("mean_seconds"),
+    flights = pieces.groupBy(*RUN_KEY).agg(*(F.max(name).alias(name) for name in latest))
+    flights = _with_airfield(flights, "departure", airfields, "origin_id")
+    return _with_airfield(flights, "arrival", airfields, "destination_id").selectExpr(
+        "icao24",
+        "run_start AS first_seen",
+        "last_airborne AS last_seen",
+        "named.callsign",
+        "departure.poll_time AS departed_at",
+        "origin_id",
+        "arrival.poll_time AS arrived_at",
+        "destination_id",
+    )
+
+
+def count_routes(history: DataFrame, airfields: DataFrame) -> DataFrame:
+    """Flights that were seen from one airfield to another, per ordered pair of airfields."""
+    route = ["origin_id", "destination_id"]
+    return (
+        log_flights(history, airfields)
+        .dropna(subset=route)
+        .groupBy(*route)
+        .agg(
+            F.count("*").alias("flights"),
+            F.count_distinct("icao24").alias("aircraft"),
+            F.avg(F.col("arrived_at") - F.col("departed_at")).alias("mean_seconds"),
+        )
     )
 
 
@@ -105,12 +133,11 @@ def _flight_pieces(
     return run_pieces(in_flight, ~was_airborne, *aggregates, max_gap=MAX_FLIGHT_GAP, by=by)
 
 
-def _at_airfields(rows: DataFrame, place: str, airfields: DataFrame, id_name: str) -> DataFrame:
-    """Keep the rows whose position ``place`` is at an airfield, with that airfield's id."""
+def _with_airfield(rows: DataFrame, place: str, airfields: DataFrame, id_name: str) -> DataFrame:
+    """Add the id of the airfield that the position ``place`` is at, or null."""
     sites = airfields.where(is_positioned()).withColumnRenamed("airfield_id", id_name)
     points = rows.select("*", f"{place}.latitude", f"{place}.longitude")
-    matched = with_nearest_site(points, sites, id_name, AIRFIELD_REACH_M)
-    return matched.where(F.col(id_name).isNotNull()).drop("latitude", "longitude")
+    return with_nearest_site(points, sites, id_name, AIRFIELD_REACH_M).drop("latitude", "longitude")
 
 
 @query
@@ -129,3 +156,9 @@ def airfield_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic per route, from the origin and destination of each fully observed flight."""
     return count_routes(read_history(spark, data_dir), read_table(spark, data_dir, "airfields"))
+
+
+@query
+def flight_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight with its callsign and its estimated origin and destination."""
+    return log_flights(read_history(spark, data_dir), read_table(spark, data_dir, "airfields"))

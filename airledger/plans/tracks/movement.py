@@ -5,16 +5,13 @@ from pyspark.sql import functions as F
 
 from airledger.functions.clock import date_of_day, utc_day
 from airledger.functions.geo import distance_m, position
-from airledger.functions.labels import flight_phase, is_airborne
+from airledger.functions.labels import MAX_PLAUSIBLE_SPEED, flight_phase, is_airborne
 from airledger.operators.regions import with_region
 from airledger.operators.sequences import steps
 from airledger.operators.sightings import airborne_positions, positioned_sightings, sightings
 from airledger.registry import query
 from airledger.sources.tables import read_history, read_table
 
-# No aircraft in the feed is faster, in m/s. A step that says so holds a bad position.
-MAX_PLAUSIBLE_SPEED = 1_000.0
-
 
 def count_phase_changes(history: DataFrame) -> DataFrame:
     """Steps by the phases at their two ends, each with its share of the steps from that phase."""

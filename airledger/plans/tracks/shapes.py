@@ -19,7 +19,7 @@ def resample_tracks(history: DataFrame, interval: int = POLL_INTERVAL) -> DataFr
     """Positions at every multiple of ``interval`` that a sighting hits or a step passes over."""
     place = ("latitude", "longitude", "baro_altitude")
     linked = with_previous(positioned_sightings(history, "baro_altitude"), *place)
-    poll_time, start, grid_time = F.col("poll_time"), F.col("previous.poll_time"), F.col("grid_time")
+    poll_time, start, grid_time = map(F.col, ("poll_time", "previous.poll_time", "grid_time"))
     first = (block_of(F.coalesce(start, poll_time - 1), interval) + 1) * interval
     interpolated = grid_time != poll_time
 
@@ -31,7 +31,8 @@ def resample_tracks(history: DataFrame, interval: int = POLL_INTERVAL) -> DataFr
     return (
         linked.where(first <= poll_time)
         .withColumn("grid_time", F.explode(F.sequence(first, poll_time, F.lit(interval))))
-        .select("icao24", "grid_time", *map(at_grid_time, place), interpolated.alias("interpolated"))
+        .withColumn("interpolated", interpolated)
+        .select("icao24", "grid_time", *map(at_grid_time, place), "interpolated")
     )
 
 
@@ -57,8 +58,9 @@ def simplify_tracks(
     def thinned(points: pa.Array) -> pa.Array:
         return thin_lines(points, tolerance)
 
-    kept = lines.select("icao24", "run_start", F.inline(thinned("points")))
-    return kept.selectExpr("icao24", "poll_time", "run_start AS track_start", "latitude", "longitude")
+    track_start = F.col("run_start").alias("track_start")
+    kept = lines.select("icao24", track_start, F.inline(thinned("points")))
+    return kept.select("icao24", "poll_time", "track_start", "latitude", "longitude")
 
 
 @query

@@ -51,7 +51,8 @@ def group_by_shared_callsigns(history: DataFrame) -> DataFrame:
 
     aircraft = uses.groupBy("icao24").agg(F.count("callsign").alias("callsigns"))
     members = aircraft.join(components, "icao24", "left")
-    members = materialize(members.withColumn("component", F.coalesce("component", "icao24")), "fleet")
+    members = members.withColumn("component", F.coalesce("component", "icao24"))
+    members = materialize(members, "fleet-members")
     groups = members.groupBy("component").agg(
         F.min("icao24").alias("group_icao24"), F.count("*").alias("group_size")
     )

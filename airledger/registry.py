@@ -1,15 +1,8 @@
-"""The named queries: jobs that take a session and a folder of input tables and return a result.
-
-A query whose result can be stated exactly has a DuckDB statement in the ``sql`` folder beside its
-module. The statement is a second, plainer definition that the tests compare the job with. It may
-read the views in ``operators/sql`` and use the expressions in ``functions/sql`` as ``{name(a, b)}``.
-"""
+"""The named queries: jobs that take a session and a data folder and return a result."""
 
 import importlib
 import pkgutil
-import re
 from collections.abc import Callable
-from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,42 +25,3 @@ def all_queries() -> dict[str, Query]:
         for module in pkgutil.walk_packages(package.__path__, f"{package_name}."):
             importlib.import_module(module.name)
     return dict(sorted(_queries.items()))
-
-
-def sql_definition(function: Query) -> str | None:
-    """A query's DuckDB statement over the input tables, if it has one."""
-    package = function.__module__.rpartition(".")[0]
-    source = files(package) / "sql" / f"{function.__name__}.sql"
-    return complete_sql(source.read_text(encoding="utf-8")) if source.is_file() else None
-
-
-def complete_sql(statement: str) -> str:
-    """A statement with the shared views and expressions that it names written out."""
-    if views := _shared_views(statement):
-        clauses = ",\n".join(f"{name} AS (\n{body})" for name, body in views.items())
-        statement = f"WITH {clauses}\nSELECT * FROM (\n{statement})"
-    return _expand_expressions(statement)
-
-
-def _shared_views(statement: str) -> dict[str, str]:
-    """The views of ``operators/sql`` that a statement reads, each after those it reads itself."""
-    views: dict[str, str] = {}
-    for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statement):
-        source = files("airledger.operators") / "sql" / f"{name}.sql"
-        if source.is_file():
-            body = source.read_text(encoding="utf-8")
-            views.update(_shared_views(body))
-            views[name] = body
-    return views
-
-
-def _expand_expressions(statement: str) -> str:
-    """Replace each ``{name(a, b)}`` by that expression, with ``a`` for ``$1`` and so on."""
-
-    def written_out(call: re.Match) -> str:
-        source = files("airledger.functions") / "sql" / f"{call[1]}.sql"
-        arguments = call[2].split(", ")
-        body = source.read_text(encoding="utf-8").strip()
-        return _expand_expressions(re.sub(r"\$(\d)", lambda n: arguments[int(n[1]) - 1], body))
-
-    return re.sub(r"\{(\w+)\(([^{}]*)\)\}", written_out, statement)

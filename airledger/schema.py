@@ -51,6 +51,15 @@ RESPONSE: Layout = {
     "body": "string",
 }
 
+# Faulty messages with their original bytes, and unusable responses with their bodies.
+QUARANTINE: Layout = {
+    **RECORD,
+    "reason": "string",
+    "kept_in_bronze": "boolean",
+    "arrival_date": "date",
+}
+SET_ASIDE: Layout = {**RESPONSE, "outcome": "string", "fetch_date": "date"}
+
 BOARD: Layout = {
     "icao24": "string",
     "callsign": "string",

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.errors import SettingsError
 from airledger.schema import Layout, ddl
 from airledger.sources.folders import Folder
 
@@ -98,6 +99,8 @@ class AppendTable(_DatedTable):
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add the rows as the named load."""
+        if self.folder.is_file():
+            raise SettingsError(f"{self.folder.path} is a single file and cannot be appended to")
         with self.folder.staging() as staged:
             rows.select(*self.layout).write.partitionBy(self.date_column).parquet(staged.path)
             for day in self._day_folders(staged):

@@ -1,11 +1,16 @@
-"""Input tables: ``<name>.parquet`` in a data folder, each a file or a folder of files."""
+"""The tables of a data folder. Each is ``<name>.parquet``, a file or a folder of files.
+
+The consumers write the history to the place where the batch jobs read it, so one folder serves the
+whole pipeline.
+"""
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.schema import INPUT_TABLES, Layout, ddl
+from airledger.schema import BRONZE, INPUT_TABLES, QUARANTINE, SET_ASIDE, Layout, ddl
 from airledger.sources.folders import Folder
+from airledger.sources.stores import AppendTable
 
 # This much compressed JSON takes long enough to parse to be worth a task of its own.
 _JSON_BYTES_PER_TASK = 192 * 2**10
@@ -15,10 +20,30 @@ _WELL_SPLIT_BYTES_PER_CORE = 2 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where an input table lies."""
+    """Where a table lies."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def marts_path(data_dir: str) -> str:
+    """The folder that holds the marts."""
+    return f"{str(data_dir).rstrip('/')}/marts"
+
+
+def history_table(spark: SparkSession, data_dir: str, layout: Layout = BRONZE) -> AppendTable:
+    """The bronze history as a table to append to, partitioned by ``poll_date``."""
+    return AppendTable(spark, table_path(data_dir, "bronze_states"), layout)
+
+
+def quarantine_table(spark: SparkSession, data_dir: str) -> AppendTable:
+    """The faulty messages, partitioned by the day on which they arrived."""
+    return AppendTable(spark, table_path(data_dir, "quarantine"), QUARANTINE, "arrival_date")
+
+
+def set_aside_table(spark: SparkSession, data_dir: str) -> AppendTable:
+    """The failed and unreadable responses, partitioned by the day on which they were fetched."""
+    return AppendTable(spark, table_path(data_dir, "set_aside"), SET_ASIDE, "fetch_date")
+
+
 def table_size(spark: SparkSession, data_dir: str, name: str) -> int:
     """The bytes that an input table takes up."""
     return Folder(spark, table_path(data_dir, name)).size_in_bytes()
@@ -26,7 +51,10 @@ def table_size(spark: SparkSession, data_dir: str, name: str) -> int:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read by its declared layout."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
+    layout = INPUT_TABLES[name]
+    rows = spark.read.schema(ddl(layout)).parquet(table_path(data_dir, name))
+    # Partition folders add columns of their own and move others to the end.
+    return rows if rows.columns == list(layout) else rows.select(*layout)
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from airledger.registry import complete_sql
 from airledger.schema import INPUT_TABLES
+from airledger.sql_definitions import complete_sql
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
