@@ -17,7 +17,7 @@ from airledger.cli.options import (
 from airledger.errors import SettingsError
 from airledger.plans.marts.layer import GoldLayer
 from airledger.plans.marts.serving import MartMirror
-from airledger.sources.database import Database
+from airledger.sources.derby import open_database
 from airledger.sources.tables import marts_path
 from airledger.sources.topics import open_topic
 from airledger.streaming.bronze import BronzeConsumer, EmergencyArchive
@@ -64,7 +64,7 @@ def lane(spark: SparkSession, args: Namespace) -> None:
 
 def _consumer(spark: SparkSession, args: Namespace) -> Consumer:
     kind = CONSUMERS[args.consumer]
-    database = Database.from_file(spark, args.database) if args.database else None
+    database = open_database(spark, args.database) if args.database else None
     if kind is DatabaseConsumer:
         if not database:
             raise SettingsError("the database consumer needs --database")

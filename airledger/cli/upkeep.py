@@ -13,7 +13,7 @@ from airledger.plans.ingest.upkeep import insert_missing, repair_poll_dates, sto
 from airledger.plans.marts.backfill import history_of
 from airledger.plans.marts.layer import GoldLayer
 from airledger.plans.marts.serving import MartMirror
-from airledger.sources.database import Database
+from airledger.sources.derby import open_database
 from airledger.sources.tables import history_table, quarantine_table, read_history
 from airledger.sources.topics import open_topic
 
@@ -25,7 +25,7 @@ def refresh_marts(spark: SparkSession, args: Namespace) -> None:
     layer = GoldLayer.of_data_folder(spark, args.data, args.ranks)
     layer.refresh(read_history(spark, args.data))
     if args.database:
-        MartMirror(Database.from_file(spark, args.database), layer, args.mart_prefix).update()
+        MartMirror(open_database(spark, args.database), layer, args.mart_prefix).update()
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:

@@ -48,20 +48,24 @@ def parse_object(data: str, layout: Layout) -> Column:
     )
 
 
-def json_text(variant: str) -> str:
-    """SQL for a variant as JSON that reads back as the same kind of value.
+def json_texts(variants: Column) -> Column:
+    """Each variant of an array as JSON that reads back as the same kind of value.
 
     ``to_json`` alone would put NaN in quotes and write 5.0 as 5.
     """
-    text, is_fractional = f"to_json({variant})", f"schema_of_variant({variant}) LIKE 'D%'"
-    # A longer run of digits is an integer that was too big for a bigint, and gets no point.
-    looks_whole = rf"{text} RLIKE r'^-?\d{{1,18}}$'"
-    looks_non_finite = f"""{text} IN ('"NaN"', '"Infinity"', '"-Infinity"')"""
-    return (
-        f"CASE WHEN {looks_non_finite} AND {is_fractional} THEN string({variant})"
-        f" WHEN {looks_whole} AND {is_fractional} THEN {text} || '.0'"
-        f" ELSE coalesce({text}, 'null') END"
-    )
+
+    def mended(variant: Column, text: Column) -> Column:
+        is_decimal_or_double = F.schema_of_variant(variant).startswith("D")
+        looks_non_finite = text.isin('"NaN"', '"Infinity"', '"-Infinity"')
+        # A longer run of digits is an integer that was too big for a bigint, and gets no point.
+        looks_whole = text.rlike(r"^-?\d{1,18}$")
+        return (
+            F.when(looks_non_finite & is_decimal_or_double, variant.cast("string"))
+            .when(looks_whole & is_decimal_or_double, F.concat(text, F.lit(".0")))
+            .otherwise(F.coalesce(text, F.lit("null")))
+        )
+
+    return F.zip_with(variants, F.transform(variants, lambda variant: F.to_json(variant)), mended)
 
 
 def _from_json(marked_text: str, layout: Layout) -> str:

@@ -1,8 +1,8 @@
 WITH steps AS (
     SELECT icao24, poll_time AS t1, latitude AS y1, longitude AS x1,
-           nullif(baro_altitude, 'NaN'::DOUBLE) AS z1,
+           if(isnan(baro_altitude), NULL, baro_altitude) AS z1,
            lag(poll_time) OVER track AS t0, lag(latitude) OVER track AS y0,
-           lag(longitude) OVER track AS x0, nullif(lag(baro_altitude) OVER track, 'NaN'::DOUBLE) AS z0
+           lag(longitude) OVER track AS x0, lag(z1) OVER track AS z0
     FROM positioned_states
     WINDOW track AS (PARTITION BY icao24 ORDER BY poll_time)
     QUALIFY t1 - t0 <= 900

@@ -47,8 +47,11 @@ class Folder:
         """The values of the subfolders that are named ``label=value``, in text order."""
         if not self.exists():
             return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        names = (entry.getPath().getName().partition("=") for entry in entries)
+        # The listing crosses to Python as one text, since a call per entry would add up.
+        jvm, entries = self.spark._jvm, self._file_system.listStatus(self._hadoop_path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
+        names = (path.rpartition("/")[2].partition("=") for path in listing.splitlines())
         return sorted(value for name, _, value in names if name == label)
 
     def move_to(self, target: "Folder") -> None:

@@ -1,5 +1,6 @@
 """How a stream is started, stopped and resumed, which is the same for every consumer."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,6 +13,9 @@ from airledger.sources.topics import StartPosition, Topic
 
 DEFAULT_TRIGGER_INTERVAL = "5 minutes"
 
+# Starting a stream changes the session's settings for a moment, so threads take turns at it.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -50,13 +54,13 @@ def start_stream(
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         store(rows, Batch(stream_id, number))
 
-    writer = stream.writeStream.foreachBatch(store_batch).outputMode(output_mode)
+    writer = stream.writeStream.outputMode(output_mode)
     if settings.trigger_interval:
         writer = writer.trigger(processingTime=settings.trigger_interval)
     else:
         writer = writer.trigger(availableNow=True)
-    with temporary_settings(stream.sparkSession, _stream_settings(stream.sparkSession)):
-        return writer.option("checkpointLocation", settings.progress_path).start()
+    with _starting, temporary_settings(stream.sparkSession, _stream_settings(stream.sparkSession)):
+        return writer.foreachBatch(store_batch).start(checkpointLocation=settings.progress_path)
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -20,10 +22,24 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+                # Parquet's statistics pass over NaN, and DuckDB would otherwise plan by them.
+                scan = f"read_parquet('{files}', can_have_nan = true)"
+                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM {scan}")
         return pa.table(connection.sql(complete_sql(statement)))
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The result of a DuckDB statement as tuples, in the statement's own order."""
+    return [tuple(row.values()) for row in run_sql(data_dir, statement).to_pylist()]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def tuples_of(rows: DataFrame | pa.Table) -> list[tuple]:
     """All rows as plain tuples, in a canonical order."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
