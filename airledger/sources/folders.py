@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can write to, and the shared scratch space."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -44,15 +45,17 @@ class Folder:
         return self
 
     def values_of(self, label: str) -> list[str]:
-        """The values of the subfolders that are named ``label=value``, in text order."""
+        """The values of the subfolders that are named ``label=value``, in text order.
+
+        Values consist of letters, digits, underscores and signs.
+        """
         if not self.exists():
             return []
         # The listing crosses to Python as one text, since a call per entry would add up.
         jvm, entries = self.spark._jvm, self._file_system.listStatus(self._hadoop_path)
         paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = getattr(jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
-        names = (path.rpartition("/")[2].partition("=") for path in listing.splitlines())
-        return sorted(value for name, _, value in names if name == label)
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(re.findall(rf"/{label}=([\w+-]+)[,}}]", listing))
 
     def move_to(self, target: "Folder") -> None:
         """Rename the folder, which makes all of its files visible at ``target`` at once."""
