@@ -1,41 +1,39 @@
 """Connected components and PageRank on tables of edges."""
 
-from itertools import count
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.kernels import label_components
+from airledger.operators.kernels import link_to_first_nodes
 from airledger.sources.folders import materialize
 
-# Contraction stops at this many edges, which one task labels in a fraction of a second.
-MAX_EDGES_IN_ONE_TASK = 200_000
-
 _ITERATIONS_PER_PLAN = 10
 
 
-def connected_components(
-    edges: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK
-) -> DataFrame:
-    """Give each ``node`` that an edge ``a``-``b`` links to another a ``component`` label.
+def connected_components(edges: DataFrame, edges_per_batch: int = 500_000) -> DataFrame:
+    """Give each ``node`` of the edges ``a``-``b`` one node of its ``component`` as a label.
 
     The graph is shrunk by randomised contraction (Boegeholz, Brand and Todor, 2020): every node
     merges into whichever of itself and its neighbours ranks first in a fresh pseudo-random order.
     Each pass removes a fixed share of the nodes, in long chains too, and finds the first neighbour
-    by aggregation, so a hub costs no more than other nodes. The label is a node of the component.
+    by aggregation, so a hub costs no more than other nodes. To save passes, all nodes that are
+    connected within one batch of a task's edges count as neighbours.
     """
-    edges = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b"), "edges")
-    merges = []
-    for seed in count():
-        if edges.count() <= max_edges_in_one_task:
-            break
-        merges.append(materialize(_first_neighbours(edges, seed), "merges"))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
-
     node_type = edges.schema["a"].dataType.simpleString()
-    labels = edges.groupBy(F.lit("remainder")).applyInPandas(
-        label_components, f"node {node_type}, component {node_type}"
-    )
+    link = partial(link_to_first_nodes, edges_per_batch=edges_per_batch)
+    merges = []
+    while not merges or not edges.isEmpty():
+        ranks = (F.xxhash64(F.lit(len(merges)), end).alias(f"rank_{end}") for end in "ab")
+        stars = edges.select("a", "b", *ranks).mapInPandas(
+            link, f"a {node_type}, b {node_type}, rank_b bigint"
+        )
+        stars = materialize(stars, "stars")
+        merge = stars.groupBy(F.col("a").alias("node")).agg(F.min_by("b", "rank_b").alias("into"))
+        merges.append(materialize(merge, "merges"))
+        edges = materialize(_contract(stars, merges[-1]), "edges")
+
+    labels = merges.pop().withColumnRenamed("into", "component")
     for merge in reversed(merges):
         later = merge.join(labels.withColumnRenamed("node", "into"), "into", "left")
         labels = later.select("node", F.coalesce("component", "into").alias("component"))
@@ -82,13 +80,6 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     return scores.where(F.col("node") != pool)
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the one that it merges ``into``."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("into")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["into"].alias("into"))
-
-
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """The distinct edges that remain between different merged nodes."""
     moved = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")

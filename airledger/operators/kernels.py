@@ -4,6 +4,7 @@ The module is sent along with the tasks, so executors need not have the package
 """
 
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -13,10 +14,30 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def label_components(edges: pd.DataFrame) -> pd.DataFrame:
-    """Give each ``node`` of the edges ``a``-``b`` one node of its ``component``."""
-    codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
-    a, b = codes[: len(edges)], codes[len(edges) :]
+def link_to_first_nodes(
+    edges: Iterable[pd.DataFrame], edges_per_batch: int
+) -> Iterator[pd.DataFrame]:
+    """Turn each batch of edges into stars that connect the same nodes.
+
+    Edges come as ``a``, ``b``, ``rank_a`` and ``rank_b``. In a star, every node ``a`` has one edge
+    to the node ``b`` of least ``rank_b`` that the batch connects it with.
+    """
+    batch = []
+    for piece in edges:
+        batch.append(piece)
+        if sum(map(len, batch)) >= edges_per_batch:
+            yield _stars(pd.concat(batch))
+            batch = []
+    if batch:
+        yield _stars(pd.concat(batch))
+
+
+def _stars(edges: pd.DataFrame) -> pd.DataFrame:
+    ends, ranks = edges[["a", "b"]].to_numpy(), edges[["rank_a", "rank_b"]].to_numpy()
+    by_node = pd.Series(ranks.ravel(), index=ends.ravel())
+    by_node = by_node[~by_node.index.duplicated()].sort_values()
+    nodes = by_node.index
+    a, b = nodes.get_indexer(edges["a"]), nodes.get_indexer(edges["b"])
     root = np.arange(len(nodes))
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
@@ -24,7 +45,7 @@ def label_components(edges: pd.DataFrame) -> pd.DataFrame:
             root = above
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})
+    return pd.DataFrame({"a": nodes, "b": nodes[root], "rank_b": by_node.to_numpy()[root]})
 
 
 def thin_lines(lines: pa.ListArray, tolerance: float) -> pa.ListArray:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airledger.functions.clock import DAY, HOUR, block_of
 from airledger.functions.labels import is_airborne
 from airledger.functions.values import nan_to_null
-from airledger.operators.joins import join_polls_between, salted_join
+from airledger.operators.joins import join_polls_between, narrowed_to, salted_join
 from airledger.operators.sequences import return_counts
 from airledger.operators.sightings import epoch_literal, sightings
 from airledger.plans.lookups.extracts import MAX_TRACK_WINDOW, MAX_TRAFFIC_WINDOW
@@ -27,10 +27,17 @@ def answer_track_requests(
     """
     asked = _with_status(requests.where(F.col("icao24").isNotNull()), MAX_TRACK_WINDOW)
     granted = asked.where(F.col("status") == "ok")
+    first_day, last_day = block_of("begin_time", DAY), block_of("end_time", DAY)
+    days = granted.select(
+        "request_id", "icao24", *_BOUNDS, F.explode(F.sequence(first_day, last_day)).alias("day_no")
+    ).withColumn("whole_day", ~F.col("day_no").isin(first_day, last_day))
 
-    singles = sightings(_in_reach(history, granted), "on_ground", "baro_altitude").select(
+    day_no = block_of("poll_time", DAY).alias("day_no")
+    in_reach = _in_reach(history, granted).select("*", day_no)
+    asked_about = narrowed_to(in_reach, days.select("icao24", "day_no"))
+    singles = sightings(asked_about, "on_ground", "baro_altitude").select(
         "icao24",
-        block_of("poll_time", DAY).alias("day_no"),
+        day_no,
         F.lit(1).alias("sightings"),
         F.when(is_airborne(), 1).otherwise(0).alias("airborne_sightings"),
         F.col("poll_time").alias("first_seen"),
@@ -41,11 +48,6 @@ def answer_track_requests(
     pieces = singles.withColumn("whole_day", F.lit(False)).unionByName(
         totals.withColumn("whole_day", F.lit(True))
     )
-
-    first_day, last_day = block_of("begin_time", DAY), block_of("end_time", DAY)
-    days = granted.select(
-        "request_id", "icao24", *_BOUNDS, F.explode(F.sequence(first_day, last_day)).alias("day_no")
-    ).withColumn("whole_day", ~F.col("day_no").isin(first_day, last_day))
     answers = (
         salted_join(days, pieces, ["icao24", "day_no", "whole_day"], requests_per_salt)
         .where(F.col("first_seen").between(F.col("begin_time"), F.col("end_time")))

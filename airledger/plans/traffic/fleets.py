@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airledger.functions.labels import identifies_one_aircraft, is_likely_military
 from airledger.functions.values import nan_to_null, normal_callsign
 from airledger.operators.graph import connected_components
+from airledger.operators.joins import narrowed_to
 from airledger.operators.sightings import sightings
 from airledger.registry import query
 from airledger.sources.folders import materialize
@@ -17,7 +18,8 @@ MIN_CALLSIGN_LENGTH = 4
 
 def military_watch_list(history: DataFrame) -> DataFrame:
     """The aircraft that ever passed the likely-military speed, with how often and how fast."""
-    measured = sightings(history, "velocity").where(nan_to_null("velocity").isNotNull())
+    suspects = narrowed_to(history, history.where(is_likely_military()).select("icao24"))
+    measured = sightings(suspects, "velocity").where(nan_to_null("velocity").isNotNull())
     fast_poll = F.when(is_likely_military(), F.col("poll_time"))
     top = F.struct("velocity", (-F.col("poll_time")).alias("earliness"))
     return (

@@ -2,28 +2,33 @@
 
 from collections import defaultdict
 from itertools import pairwise
+from random import Random
 
 import numpy as np
 import pytest
 
 from airledger.operators.graph import connected_components
 from airledger.plans.airspace.flow import airspace_cell_rank
+from airledger.session import temporary_settings
 from tests.comparison import assert_rows, sql_rows
 from tests.rows import frame
 
 
-@pytest.mark.parametrize("edges_per_task", [40, 10_000])
-def test_components_of_a_chain_a_star_and_a_ring(spark, edges_per_task):
+@pytest.mark.parametrize("edges_per_batch", [10, 10_000])
+def test_components_of_a_chain_a_star_and_a_ring(spark, edges_per_batch):
     chain = [(37 * n) % 101 for n in range(101)]
     star, ring = range(200, 300), [400, 401, 402, 400]
     links = [*pairwise(chain), *((250, leaf) for leaf in star), *pairwise(ring)]
     links += [(401, 400), (500, 500)]
+    Random(3).shuffle(links)
     edges = frame(spark, {"a": "bigint", "b": "bigint"}, links)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        labels = connected_components(edges, edges_per_batch).collect()
 
     members = defaultdict(list)
-    for node, component in connected_components(edges, edges_per_task).collect():
+    for node, component in labels:
         members[component].append(node)
-    assert sorted(map(sorted, members.values())) == [sorted(chain), list(star), ring[:3]]
+    assert sorted(map(sorted, members.values())) == [sorted(chain), list(star), ring[:3], [500]]
     assert all(component in nodes for component, nodes in members.items())
 
 

@@ -1,6 +1,7 @@
 """The stored tables: what readers see after repeats, failures and replacements."""
 
 from datetime import date
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -84,4 +85,5 @@ def test_upserts_and_deletions_survive_compaction(spark, tmp_path):
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert files and all(urlsplit(shared).path in name for name in files)
