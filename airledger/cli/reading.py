@@ -13,7 +13,8 @@ from airledger.plans.lookups.extracts import MAX_TRAFFIC_WINDOW, rows_of_polls,
 from airledger.plans.marts.board import EmergencyBoard, active_at
 from airledger.plans.marts.layer import MART_NAMES, GoldLayer
 from airledger.registry import all_queries
-from airledger.sources.tables import marts_path, read_history
+from airledger.sources.tables import read_history
+from airledger.views import register_views
 
 _FILTERS = {"airborne": is_airborne, "positioned": is_positioned, "emergency": is_emergency}
 
@@ -23,6 +24,12 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _deliver(all_queries()[args.name](spark, args.data), args)
 
 
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run Spark SQL over a data folder's tables, marts and stream results; try SHOW VIEWS."""
+    register_views(spark, args.data)
+    _deliver(spark.sql(args.statement), args)
+
+
 def mart(spark: SparkSession, args: Namespace) -> None:
     """Read a stored live mart."""
     _deliver(GoldLayer.of_data_folder(spark, args.data).read()[args.name], args)
@@ -30,7 +37,7 @@ def mart(spark: SparkSession, args: Namespace) -> None:
 
 def emergencies(spark: SparkSession, args: Namespace) -> None:
     """List the emergencies on the stored board that were seen in the last ten minutes."""
-    board = EmergencyBoard(spark, marts_path(args.data)).read()
+    board = EmergencyBoard.of_data_folder(spark, args.data).read()
     _deliver(active_at(board, int(time.time()) if args.at is None else args.at), args)
 
 
@@ -78,6 +85,7 @@ COMMANDS = (
         *_RESULT,
         epilog="\n".join(f"{name:30}{summary_of(run)}" for name, run in all_queries().items()),
     ),
+    Command(sql, Option("statement"), DATA, *_RESULT),
     Command(mart, Option("name", choices=MART_NAMES), DATA, *_RESULT),
     Command(emergencies, DATA, Option("--at", type=epoch, help="default: now"), *_RESULT),
     Command(

@@ -15,10 +15,10 @@ from airledger.cli.options import (
     summary_of,
 )
 from airledger.errors import SettingsError
+from airledger.plans.marts.board import EmergencyBoard
 from airledger.plans.marts.layer import GoldLayer
 from airledger.plans.marts.serving import MartMirror
 from airledger.sources.derby import open_database
-from airledger.sources.tables import marts_path
 from airledger.sources.topics import open_topic
 from airledger.streaming.bronze import BronzeConsumer, EmergencyArchive
 from airledger.streaming.consumer import DEFAULT_TRIGGER_INTERVAL, Consumer, StreamSettings
@@ -75,7 +75,9 @@ def _consumer(spark: SparkSession, args: Namespace) -> Consumer:
         layer = GoldLayer.of_data_folder(spark, args.data, args.ranks)
         mirror = MartMirror(database, layer, args.mart_prefix) if database else None
         return GoldConsumer(layer, mirror)
-    return kind(spark, marts_path(args.data) if kind is BoardConsumer else args.data)
+    if kind is BoardConsumer:
+        return BoardConsumer(EmergencyBoard.of_data_folder(spark, args.data))
+    return kind(spark, args.data)
 
 
 def _progress(args: Namespace, name: str) -> str:

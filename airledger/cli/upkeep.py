@@ -14,6 +14,7 @@ from airledger.plans.marts.backfill import history_of
 from airledger.plans.marts.layer import GoldLayer
 from airledger.plans.marts.serving import MartMirror
 from airledger.sources.derby import open_database
+from airledger.sources.folders import Folder
 from airledger.sources.tables import history_table, quarantine_table, read_history
 from airledger.sources.topics import open_topic
 
@@ -50,18 +51,23 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 def repair_dates(spark: SparkSession, args: Namespace) -> None:
     """Copy the history to a new data folder, with every row filed under its UTC day."""
     repaired = history_table(spark, args.output)
-    if repaired.folder.exists():
-        raise SettingsError(f"{args.output} already holds a history")
+    _refuse_existing(repaired.folder)
     repair_poll_dates(read_history(spark, args.data), repaired).where("moved").show()
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
-    """Append the history to a store of declared monthly partitions with a catch-all."""
+    """Copy the history to a new store of declared monthly partitions with a catch-all."""
+    _refuse_existing(Folder(spark, args.output))
     store = MonthlyStore(spark, args.output, args.months)
     store.append(read_history(spark, args.data))
     store.contents().orderBy("partition_name").show(len(args.months) + 1)
 
 
+def _refuse_existing(folder: Folder) -> None:
+    if folder.exists():
+        raise SettingsError(f"{folder.path} exists already; a second copy would double its rows")
+
+
 _OUTPUT = Option("--output", required=True, metavar="FOLDER", help="where to write")
 _DAYS = Option("--days", type=date.fromisoformat, nargs="+", default=(), metavar="YYYY-MM-DD")
 _MONTHS = Option("--months", type=month, nargs="+", default=DECLARED_MONTHS, metavar="YYYY-MM")

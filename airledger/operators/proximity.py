@@ -56,15 +56,15 @@ def with_cells_in_reach(
 
 
 def with_nearest_site(
-    points: DataFrame, sites: DataFrame, site_id: str, reach_m: float
+    points: DataFrame, sites: DataFrame, id_name: str, reach_m: float
 ) -> DataFrame:
-    """Add the ``site_id`` of the nearest site within reach, the smallest on a tie, or null.
+    """Add ``id_name``: the ``id`` of the nearest site in reach, the smallest on a tie, or null.
 
     Sites are fixed places such as airfields. Each is filed under the few cells it reaches, and a
     point is joined to the one list of its own cell, so points are neither repeated nor regrouped.
     """
     cell_m = 4 * reach_m
-    entry = F.struct(F.col(site_id).alias("id"), "latitude", "longitude")
+    entry = F.struct("id", "latitude", "longitude")
     filed = with_cells_in_reach(sites, reach_m, cell_m)
     index = filed.groupBy(*CELL).agg(F.collect_list(entry).alias("_sites"))
 
@@ -73,7 +73,7 @@ def with_nearest_site(
 
     in_reach = F.filter(F.transform("_sites", measured), lambda site: site.distance <= reach_m)
     joined = with_cell(points, cell_m).join(index, list(CELL), "left")
-    return joined.withColumn(site_id, F.array_min(in_reach)["id"]).drop(*CELL, "_sites")
+    return joined.withColumn(id_name, F.array_min(in_reach)["id"]).drop(*CELL, "_sites")
 
 
 def nearest_in_poll(

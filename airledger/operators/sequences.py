@@ -56,29 +56,27 @@ def steps(rows: DataFrame, *columns: str, max_gap: int = MAX_STEP_SECONDS) -> Da
     return linked.withColumn("seconds", F.col("poll_time") - F.col("previous.poll_time"))
 
 
+def with_run_start(linked: DataFrame, starts_run: Column) -> DataFrame:
+    """Cut the output of :func:`with_previous` into runs, for :func:`run_pieces` to aggregate.
+
+    A run lasts from a row where ``starts_run`` holds until the next such row. ``run_start`` is the
+    poll time of its first row, or null if that lies on an earlier day.
+    """
+    start = F.max(F.when(starts_run, F.col("poll_time")))
+    return linked.withColumn("run_start", start.over(so_far(within_day())))
+
+
 def run_pieces(
-    linked: DataFrame,
-    starts_run: Column,
-    *aggregates: Column,
-    max_gap: int = MAX_STEP_SECONDS,
-    by: Sequence[str] = (),
+    runs: DataFrame, *aggregates: Column, max_gap: int = MAX_STEP_SECONDS, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Cut the output of :func:`with_previous` into runs and aggregate each day's piece of a run.
+    """Aggregate each day's piece of a run. No run may span a gap above ``max_gap``.
 
-    A run lasts from a row where ``starts_run`` holds until the next such row, and ``starts_run``
-    must hold after every gap above ``max_gap``. Pieces are split further ``by`` some columns. Each
-    has its ``first_seen`` and ``last_seen`` and the ``RUN_KEY`` to group whole runs by. Only pieces
-    that reach midnight meet those of other days, and they are aggregated by then.
+    Pieces are split further ``by`` some columns. Each has its ``first_seen`` and ``last_seen`` and
+    the ``RUN_KEY`` to group whole runs by. Only pieces that reach midnight meet those of other
+    days, and they are aggregated by then.
     """
-    start = F.max(F.when(starts_run, F.col("poll_time")))
-    pieces = (
-        linked.withColumn("run_start", start.over(so_far(within_day())))
-        .groupBy("icao24", "day_no", "run_start", *by)
-        .agg(
-            F.min("poll_time").alias("first_seen"),
-            F.max("poll_time").alias("last_seen"),
-            *aggregates,
-        )
+    pieces = runs.groupBy("icao24", "day_no", "run_start", *by).agg(
+        F.min("poll_time").alias("first_seen"), F.max("poll_time").alias("last_seen"), *aggregates
     )
     end = F.col("last_seen")
     if by:

@@ -4,9 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.geo import distance_m, position, signed_degrees
-from airledger.functions.labels import identifies_one_aircraft, is_airborne, is_emergency
+from airledger.functions.labels import (
+    MAX_PLAUSIBLE_SPEED,
+    identifies_one_aircraft,
+    is_airborne,
+    is_emergency,
+)
 from airledger.functions.values import clamped, finite
-from airledger.operators.sequences import MAX_FLIGHT_GAP, RUN_KEY, run_pieces, with_previous
+from airledger.operators.sequences import (
+    MAX_FLIGHT_GAP,
+    RUN_KEY,
+    run_pieces,
+    with_previous,
+    with_run_start,
+)
 from airledger.operators.sightings import positioned_sightings
 from airledger.registry import query
 from airledger.sources.folders import materialize, scratch_path
@@ -25,6 +36,10 @@ BEHAVIOURS = {
 
 _NORMAL_RANGE = (0.01, 0.5, 0.99)
 
+# Every flight is scored as if it had this many normal sightings more, so that one odd reading in a
+# very short flight does not top the list.
+_PRIOR_SIGHTINGS = 3
+
 _BAND_M = 2_000
 _TOP_BAND = 6
 
@@ -34,24 +49,20 @@ def score_flights(history: DataFrame, profile_path: str) -> DataFrame:
 
     Normal is learned per altitude band, as the 1st, 50th and 99th percentile of each behaviour
     among sightings without an emergency code, and stored at ``profile_path``. A deviation of 1 is
-    the edge of that range. The score is the root mean square of ``log2(1 + deviation)`` over the
-    flight, so lasting trouble outweighs a single bad fix; flights above 1 deserve a look.
-    """
-    spark = history.sparkSession
-    behaviour = materialize(_behaviour(history), "behaviour")
-    normal = behaviour.where(~F.col("emergency") & identifies_one_aircraft())
-    ranges = (F.percentile_approx(name, _NORMAL_RANGE, 1_000).alias(name) for name in BEHAVIOURS)
-    profile = normal.groupBy("altitude_band").agg(F.struct(*ranges).alias("normal"))
-    profile.write.parquet(profile_path)
+    the edge of that range. The score is the mean ``log2`` of the deviations beyond it: 0 for a
+    flight that never leaves the range, and about 1 for one that is twice as far out all the time.
 
+    Shared addresses and impossible steps are faults of the data and not of a flight. They are left
+    to ``position_jumps``.
+    """
+    behaviour = materialize(_behaviour(history.where(identifies_one_aircraft())), "behaviour")
     # One row per altitude band, and the bands are fixed.
-    profile = F.broadcast(spark.read.schema(profile.schema).parquet(profile_path))
+    profile = F.broadcast(_learn_profile(behaviour.where(~F.col("emergency")), profile_path))
     worst = F.greatest(*map(_deviation, BEHAVIOURS))
     pieces = run_pieces(
         behaviour.join(profile, "altitude_band", "left").withColumn("worst", worst),
-        F.col("starts_flight"),
         F.count("*").alias("sightings"),
-        F.sum(F.log2(1 + F.col("worst.deviation")) ** 2).alias("squares"),
+        F.sum(F.log2(F.greatest("worst.deviation", F.lit(1.0)))).alias("excess"),
         F.max("worst").alias("worst"),
         F.max("emergency").alias("emergency"),
         max_gap=MAX_FLIGHT_GAP,
@@ -60,14 +71,20 @@ def score_flights(history: DataFrame, profile_path: str) -> DataFrame:
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.sum("sightings").alias("sightings"),
-        F.sqrt(F.sum("squares") / F.sum("sightings")).alias("anomaly_score"),
+        (F.sum("excess") / (F.sum("sightings") + _PRIOR_SIGHTINGS)).alias("anomaly_score"),
         F.max("worst")["deviation"].alias("peak_deviation"),
         F.max("worst")["poll_time"].alias("peak_poll"),
         F.max("worst")["behaviour"].alias("peak_behaviour"),
         F.max("emergency").alias("emergency_declared"),
     )
-    shared = ~identifies_one_aircraft()
-    return flights.drop("home_day", "run_start").withColumn("shared_address", shared)
+    return flights.drop("home_day", "run_start")
+
+
+def _learn_profile(normal: DataFrame, path: str) -> DataFrame:
+    ranges = (F.percentile_approx(name, _NORMAL_RANGE, 1_000).alias(name) for name in BEHAVIOURS)
+    profile = normal.groupBy("altitude_band").agg(F.struct(*ranges).alias("normal"))
+    profile.write.parquet(path)
+    return normal.sparkSession.read.schema(profile.schema).parquet(path)
 
 
 def _behaviour(history: DataFrame) -> DataFrame:
@@ -77,11 +94,13 @@ def _behaviour(history: DataFrame) -> DataFrame:
     in_flight = linked.where(is_airborne()).withColumn(
         "before", F.when(is_airborne("previous.on_ground"), F.col("previous"))
     )
+    runs = with_run_start(in_flight, F.isnull("before"))
 
     def change(name: str) -> Column:
         return F.col(name).cast("double") - F.col(f"before.{name}")
 
-    covered_speed = F.try_divide(distance_m("before", position()), change("time_position"))
+    possible = F.col("moved_m") <= MAX_PLAUSIBLE_SPEED * change("time_position")
+    covered_speed = F.when(possible, F.try_divide("moved_m", change("time_position")))
     measured = {
         "speed": F.col("velocity"),
         "climb_rate": F.col("vertical_rate"),
@@ -91,11 +110,11 @@ def _behaviour(history: DataFrame) -> DataFrame:
         "speed_mismatch": covered_speed - (F.col("velocity") + F.col("before.velocity")) / 2,
     }
     band = F.floor(clamped(F.abs("baro_altitude") / _BAND_M, -1, _TOP_BAND, missing=-1))
-    return in_flight.select(
+    return runs.withColumn("moved_m", distance_m("before", position())).select(
         "icao24",
         "poll_time",
         "day_no",
-        F.col("before").isNull().alias("starts_flight"),
+        "run_start",
         F.coalesce(is_emergency(), F.lit(False)).alias("emergency"),
         band.alias("altitude_band"),
         *(finite(measured[name]).alias(name) for name in BEHAVIOURS),

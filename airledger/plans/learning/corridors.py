@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from airledger.functions.geo import distance_m, position
 from airledger.functions.labels import MAX_PLAUSIBLE_SPEED, identifies_one_aircraft, is_airborne
-from airledger.operators.sequences import MAX_FLIGHT_GAP, RUN_KEY, run_pieces, so_far, with_previous
+from airledger.operators.sequences import (
+    MAX_FLIGHT_GAP,
+    RUN_KEY,
+    run_pieces,
+    so_far,
+    with_previous,
+    with_run_start,
+)
 from airledger.operators.sightings import positioned_sightings
 from airledger.registry import query
 from airledger.sources.folders import materialize, scratch_path
@@ -75,8 +82,7 @@ def flight_waypoints(history: DataFrame) -> DataFrame:
     plausible = F.col("previous").isNull() | (distance_m("previous", position()) <= reach)
     point = F.when(plausible, F.struct("poll_time", "latitude", "longitude"))
     pieces = run_pieces(
-        linked.where(is_airborne()),
-        ~F.col("previous.on_ground").eqNullSafe(False),
+        with_run_start(linked.where(is_airborne()), ~F.col("previous.on_ground").eqNullSafe(False)),
         F.sort_array(F.collect_list(point)).alias("points"),
         max_gap=MAX_FLIGHT_GAP,
     )

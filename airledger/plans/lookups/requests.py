@@ -86,7 +86,7 @@ def answer_window_requests(requests: DataFrame, history: DataFrame) -> DataFrame
             F.count("*").alias("polls"),
         )
     )
-    span = ["first_poll", "last_poll"]
+    spans, span = materialize(spans, "request-spans"), ["first_poll", "last_poll"]
     counts = (
         join_polls_between(spans.select(*span).distinct(), returns, *map(F.col, span), HOUR)
         .where(F.col("seen_before").isNull() | (F.col("seen_before") < F.col("first_poll")))
@@ -97,7 +97,7 @@ def answer_window_requests(requests: DataFrame, history: DataFrame) -> DataFrame
     def answer(name: str) -> Column:
         return F.when(F.col("status") == "ok", F.coalesce(name, F.lit(0))).alias(name)
 
-    answered = asked.join(spans.join(counts, span), "request_id", "left")
+    answered = asked.join(salted_join(spans, counts, span), "request_id", "left")
     return answered.select("request_id", "status", answer("polls"), answer("aircraft"))
 
 

@@ -34,12 +34,19 @@ class HistoryMart:
         if days:
             first, last = first_epoch_of(min(days)), first_epoch_of(max(days)) + DAY - 1
             history = history.where(F.col("poll_time").between(first, last) & utc_day().isin(*days))
-        rows = self.compute(sightings(history, *self.reads)).withColumn("utc_day", utc_day())
-        path = f"{marts_path}/{self.name}"
-        table = DailyTable(history.sparkSession, path, dict(rows.dtypes), "utc_day")
+        rows, table = self._rows_and_table(history, marts_path)
         table.replace_days(rows, days)
         return table.read()
 
+    def read(self, history: DataFrame, marts_path: str) -> DataFrame:
+        """The stored mart. The history only settles its columns and is not scanned."""
+        return self._rows_and_table(history, marts_path)[1].read()
+
+    def _rows_and_table(self, history: DataFrame, marts_path: str) -> tuple[DataFrame, DailyTable]:
+        rows = self.compute(sightings(history, *self.reads)).withColumn("utc_day", utc_day())
+        path = f"{marts_path}/{self.name}"
+        return rows, DailyTable(history.sparkSession, path, dict(rows.dtypes), "utc_day")
+
 
 def history_of(mart: live.LiveMart) -> HistoryMart:
     """The history mart that goes with a live mart. Two of them have further columns."""

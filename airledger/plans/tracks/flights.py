@@ -10,7 +10,14 @@ from airledger.functions.geo import is_positioned
 from airledger.functions.labels import is_airborne
 from airledger.functions.values import nan_to_null, normal_callsign
 from airledger.operators.proximity import with_nearest_site
-from airledger.operators.sequences import MAX_FLIGHT_GAP, RUN_KEY, run_pieces, steps, with_previous
+from airledger.operators.sequences import (
+    MAX_FLIGHT_GAP,
+    RUN_KEY,
+    run_pieces,
+    steps,
+    with_previous,
+    with_run_start,
+)
 from airledger.operators.sightings import positioned_sightings, sightings
 from airledger.registry import query
 from airledger.sources.tables import read_history, read_table
@@ -129,13 +136,13 @@ def _flight_pieces(
     known = seen.where(F.col("on_ground").isNotNull())
     linked = with_previous(known, "on_ground", *remembered, max_gap=MAX_FLIGHT_GAP)
     was_airborne = F.col("previous.on_ground").eqNullSafe(False)
-    in_flight = linked.where(is_airborne() | was_airborne)
-    return run_pieces(in_flight, ~was_airborne, *aggregates, max_gap=MAX_FLIGHT_GAP, by=by)
+    runs = with_run_start(linked.where(is_airborne() | was_airborne), ~was_airborne)
+    return run_pieces(runs, *aggregates, max_gap=MAX_FLIGHT_GAP, by=by)
 
 
 def _with_airfield(rows: DataFrame, place: str, airfields: DataFrame, id_name: str) -> DataFrame:
     """Add the id of the airfield that the position ``place`` is at, or null."""
-    sites = airfields.where(is_positioned()).withColumnRenamed("airfield_id", id_name)
+    sites = airfields.where(is_positioned()).withColumnRenamed("airfield_id", "id")
     points = rows.select("*", f"{place}.latitude", f"{place}.longitude")
     return with_nearest_site(points, sites, id_name, AIRFIELD_REACH_M).drop("latitude", "longitude")
 

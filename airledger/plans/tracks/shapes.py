@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from airledger.functions.clock import DAY, POLL_INTERVAL, block_of
 from airledger.functions.values import nan_to_null
 from airledger.operators.kernels import thin_lines
-from airledger.operators.sequences import RUN_KEY, run_pieces, with_previous
+from airledger.operators.sequences import RUN_KEY, run_pieces, with_previous, with_run_start
 from airledger.operators.sightings import positioned_sightings
 from airledger.registry import query
 from airledger.sources.tables import read_history
@@ -45,8 +45,7 @@ def simplify_tracks(
     whose ends are kept. That bounds the line in a task and can only lessen the error.
     """
     pieces = run_pieces(
-        with_previous(positioned_sightings(history)),
-        F.col("previous").isNull(),
+        with_run_start(with_previous(positioned_sightings(history)), F.isnull("previous")),
         F.collect_list(F.struct("poll_time", "latitude", "longitude")).alias("points"),
     )
     section = block_of(F.col("first_seen") - F.col("run_start"), section_days * DAY)

@@ -13,7 +13,7 @@ from airledger.functions.labels import (
     is_emergency,
 )
 from airledger.operators.joins import join_polls_between
-from airledger.operators.sequences import RUN_KEY, run_pieces, with_previous
+from airledger.operators.sequences import RUN_KEY, run_pieces, with_previous, with_run_start
 from airledger.operators.sightings import SIGHTING_KEY, epoch_literal, newest_poll
 from airledger.registry import query
 from airledger.sources.tables import read_history
@@ -40,8 +40,7 @@ def episodes(history: DataFrame) -> DataFrame:
     reports = history.where(is_emergency()).groupBy(*SIGHTING_KEY)
     reports = reports.agg(*(F.max(F.col("squawk") == code).alias(flags[code]) for code in flags))
     pieces = run_pieces(
-        with_previous(reports),
-        F.col("previous").isNull(),
+        with_run_start(with_previous(reports), F.isnull("previous")),
         F.count("*").alias("polls"),
         *(F.max(flag).alias(flag) for flag in flags.values()),
     )

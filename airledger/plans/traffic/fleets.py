@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airledger.functions.labels import identifies_one_aircraft, is_likely_military
 from airledger.functions.values import nan_to_null, normal_callsign
 from airledger.operators.graph import connected_components
-from airledger.operators.joins import narrowed_to
+from airledger.operators.joins import narrowed_to, salted_join
 from airledger.operators.sightings import sightings
 from airledger.registry import query
 from airledger.sources.folders import materialize
@@ -48,7 +48,8 @@ def group_by_shared_callsigns(history: DataFrame) -> DataFrame:
     uses = materialize(uses, "callsign-uses")
 
     first_users = uses.groupBy("callsign").agg(F.min("icao24").alias("b"))
-    edges = uses.join(first_users, "callsign").select(F.col("icao24").alias("a"), "b").distinct()
+    shared = salted_join(uses, first_users, ["callsign"]).where("icao24 != b")
+    edges = shared.select(F.col("icao24").alias("a"), "b").distinct()
     components = connected_components(edges).withColumnRenamed("node", "icao24")
 
     aircraft = uses.groupBy("icao24").agg(F.count("callsign").alias("callsigns"))
@@ -58,7 +59,7 @@ def group_by_shared_callsigns(history: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("icao24").alias("group_icao24"), F.count("*").alias("group_size")
     )
-    grouped = members.join(groups, "component")
+    grouped = salted_join(members, groups, ["component"])
     return grouped.select("icao24", "group_icao24", "group_size", "callsigns")
 
 

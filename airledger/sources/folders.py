@@ -47,7 +47,7 @@ class Folder:
     def values_of(self, label: str) -> list[str]:
         """The values of the subfolders that are named ``label=value``, in text order.
 
-        Values consist of letters, digits, underscores and signs.
+        No value may hold a comma or a brace.
         """
         if not self.exists():
             return []
@@ -55,7 +55,7 @@ class Folder:
         jvm, entries = self.spark._jvm, self._file_system.listStatus(self._hadoop_path)
         paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(re.findall(rf"/{label}=([\w+-]+)[,}}]", listing))
+        return sorted(re.findall(rf"/{label}=([^/,}}]+)[,}}]", listing))
 
     def move_to(self, target: "Folder") -> None:
         """Rename the folder, which makes all of its files visible at ``target`` at once."""

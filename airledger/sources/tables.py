@@ -15,8 +15,8 @@ from airledger.sources.stores import AppendTable
 # This much compressed JSON takes long enough to parse to be worth a task of its own.
 _JSON_BYTES_PER_TASK = 192 * 2**10
 
-# From this many bytes per core on, Spark's own splitting of files keeps most cores busy.
-_WELL_SPLIT_BYTES_PER_CORE = 2 * 2**20
+# From this many bytes per core on, files have enough row groups to keep most cores busy.
+_WELL_SPLIT_BYTES_PER_CORE = 8 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,6 +44,11 @@ def set_aside_table(spark: SparkSession, data_dir: str) -> AppendTable:
     return AppendTable(spark, table_path(data_dir, "set_aside"), SET_ASIDE, "fetch_date")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds a table."""
+    return Folder(spark, table_path(data_dir, name)).exists()
+
+
 def table_size(spark: SparkSession, data_dir: str, name: str) -> int:
     """The bytes that an input table takes up."""
     return Folder(spark, table_path(data_dir, name)).size_in_bytes()
@@ -68,7 +73,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def spread_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
-    """Repartition a few megabytes of JSON by the rows' first column. More is never shuffled."""
+    """Repartition a few megabytes of JSON per core by the first column. More is never shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size_in_bytes // _JSON_BYTES_PER_TASK)
     if tasks < 2 or size_in_bytes >= cores * _WELL_SPLIT_BYTES_PER_CORE:

@@ -68,6 +68,8 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
         # Outputs change only with new rows, so old state can wait for the next batch to be evicted.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         "spark.sql.streaming.multipleWatermarkPolicy": "min",
+        # A batch is cached only for its few writes, which does not repay compressing it.
+        "spark.sql.inMemoryColumnarStorage.compressed": "false",
     }
     # Every partition of state is saved in every batch; Spark's default of 200 swamps one machine.
     partitions = "spark.sql.shuffle.partitions"

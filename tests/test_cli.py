@@ -1,6 +1,7 @@
 """The command line, from raw responses to a dashboard's reads."""
 
 import json
+import shlex
 
 import pytest
 
@@ -52,7 +53,7 @@ def answer(spark, lake, tmp_path_factory):
 
 
 def run(command):
-    assert main(command.split()) == 0
+    assert main(shlex.split(command)) == 0
 
 
 def once_on(folder):
@@ -85,7 +86,15 @@ def test_the_gold_consumer_fills_the_marts_and_their_database_copy(spark, lake,
     assert_rows(answer("mart fastest_aircraft", "icao24"), ["a", "c"])
 
 
-def test_upkeep_leaves_the_history_as_it_is(spark, lake, tmp_path, capsys):
+def test_the_results_of_consumers_are_read_with_sql(lake, answer):
+    for consumer in ("alerts", "dedup"):
+        run(f"consume {consumer} --start earliest {once_on(lake)}")
+    # The polls were published long after their time, so the dedup consumer set all of them aside.
+    joined = "sql 'SELECT * FROM squawk_alerts JOIN late_messages USING (icao24, poll_time)'"
+    assert_rows(answer(joined, "icao24", "alert", "velocity"), [("b", "raised", 220.5)])
+
+
+def test_upkeep_leaves_the_history_as_it_is(spark, lake, answer, tmp_path, capsys):
     run(f"lane --data {lake} --responses {lake}/poll_responses.parquet")
     run(f"catch-up --data {lake} --topic {lake}/topic")
     run(f"backfill --data {lake} --days 2026-07-01")
@@ -93,7 +102,7 @@ def test_upkeep_leaves_the_history_as_it_is(spark, lake, tmp_path, capsys):
     run(f"repair-dates --data {lake} --output {tmp_path}/repaired")
     run(f"archive --data {lake} --output {tmp_path}/archive --months 2026-07")
     assert "states_2026_07" in capsys.readouterr().out
-    assert spark.read.parquet(f"{lake}/marts/summary_history").count() == 1
+    assert_rows(answer("sql 'TABLE summary_history'", "flights_in_air"), [(2,)])
     assert spark.read.parquet(f"{tmp_path}/compacted").count() == 4
     assert read_history(spark, f"{tmp_path}/repaired").count() == 5
     assert read_history(spark, lake).count() == 5

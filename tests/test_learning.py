@@ -127,10 +127,11 @@ def test_every_awkward_row_gets_a_finite_answer(spark, awkward_dir, run, stateme
     assert len(rows) and np.isfinite(rows[column]).all()
 
 
-def test_a_silent_dive_is_the_most_unusual_flight(spark, tmp_path):
+def test_a_silent_dive_stands_out_and_a_bad_fix_does_not(spark, tmp_path):
     random = Random(1)
     rows = [row for number in range(100) for row in flight(f"calm{number}", (0, 0), 90, random)]
     rows += flight("diving", (0, 0), 90, random, vertical_rate=-40.0)
+    rows[3].update(latitude=60.0)
     scores = anomalies.score_flights(history(spark, *rows), f"{tmp_path}/profile")
     worst, second, *others = scores.orderBy(F.desc("anomaly_score")).collect()
     assert (worst.icao24, worst.peak_behaviour, worst.sightings) == ("diving", "climb_rate", 12)
@@ -142,7 +143,8 @@ def test_every_awkward_flight_is_scored(spark, awkward_dir):
     assert_matches_sql(
         scores.where("anomaly_score BETWEEN 0 AND 100").selectExpr("sum(sightings) AS seen"),
         awkward_dir,
-        "SELECT count(*) AS seen FROM positioned_states WHERE NOT on_ground",
+        """SELECT count(*) AS seen FROM positioned_states
+           WHERE NOT on_ground AND icao24 NOT IN ('', 'ffffff')""",
     )
 
 

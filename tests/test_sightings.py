@@ -5,7 +5,13 @@ import math
 from pyspark.sql import functions as F
 
 from airledger.functions.clock import DAY
-from airledger.operators.sequences import RUN_KEY, run_pieces, with_previous, with_value_before
+from airledger.operators.sequences import (
+    RUN_KEY,
+    run_pieces,
+    with_previous,
+    with_run_start,
+    with_value_before,
+)
 from airledger.operators.sightings import sightings
 from airledger.plans.ingest.upkeep import compact
 from airledger.schema import BRONZE
@@ -56,7 +62,7 @@ def test_a_run_may_last_for_days(spark):
     long_run = range(MIDNIGHT - 1_800, MIDNIGHT + 3 * DAY, 900)
     polls = [MIDNIGHT - DAY, *long_run, long_run[-1] + 901]
     linked = with_previous(history(spark, *(state(poll_time=poll) for poll in polls)))
-    pieces = run_pieces(linked, F.col("previous").isNull(), F.count("*").alias("rows"))
+    pieces = run_pieces(with_run_start(linked, F.isnull("previous")), F.count("*").alias("rows"))
     runs = pieces.groupBy(*RUN_KEY).agg(F.sum("rows").alias("rows")).select("run_start", "rows")
     assert_rows(runs, [(polls[0], 1), (long_run[0], len(long_run)), (polls[-1], 1)])
 
