@@ -15,8 +15,9 @@ from airledger.sources.stores import AppendTable
 # This much compressed JSON takes long enough to parse to be worth a task of its own.
 _JSON_BYTES_PER_TASK = 192 * 2**10
 
-# From this many bytes per core on, files have enough row groups to keep most cores busy.
-_WELL_SPLIT_BYTES_PER_CORE = 8 * 2**20
+# From this many bytes per core on, a table with this JSON column has enough row groups to keep most
+# cores busy. Responses are far larger than messages and come in far fewer row groups.
+_WELL_SPLIT_BYTES_PER_CORE = {"msg_value": 2 * 2**20, "body": 32 * 2**20}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -76,7 +77,8 @@ def spread_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
     """Repartition a few megabytes of JSON per core by the first column. More is never shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size_in_bytes // _JSON_BYTES_PER_TASK)
-    if tasks < 2 or size_in_bytes >= cores * _WELL_SPLIT_BYTES_PER_CORE:
+    well_split = max(_WELL_SPLIT_BYTES_PER_CORE.get(name, 0) for name in rows.columns)
+    if tasks < 2 or size_in_bytes >= cores * well_split:
         return rows
     return rows.repartition(tasks, rows.columns[0])
 
