@@ -9,6 +9,7 @@ from airledger.cli.options import DATA, Command, Option, epoch, summary_of
 from airledger.functions.clock import DAY
 from airledger.functions.geo import BoundingBox, is_positioned
 from airledger.functions.labels import is_airborne, is_emergency
+from airledger.plans.learning import altitude, forecast, phase
 from airledger.plans.lookups.extracts import MAX_TRAFFIC_WINDOW, rows_of_polls, track_of
 from airledger.plans.marts.board import EmergencyBoard, active_at
 from airledger.plans.marts.layer import MART_NAMES, GoldLayer
@@ -17,6 +18,11 @@ from airledger.sources.tables import read_history
 from airledger.views import register_views
 
 _FILTERS = {"airborne": is_airborne, "positioned": is_positioned, "emergency": is_emergency}
+_MODELS = {
+    "phase": phase.predict_phases,
+    "altitude": altitude.predict_geo_altitudes,
+    "position": forecast.forecast_positions,
+}
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -57,6 +63,11 @@ def extract(spark: SparkSession, args: Namespace) -> None:
     _deliver(rows, args)
 
 
+def predict(spark: SparkSession, args: Namespace) -> None:
+    """Score the newest day with a stored model, which is fitted to earlier days if missing."""
+    _deliver(_MODELS[args.target](read_history(spark, args.data), args.model), args)
+
+
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
@@ -103,4 +114,11 @@ COMMANDS = (
         Option("--only", choices=_FILTERS, nargs="+", default=()),
         *_RESULT,
     ),
+    Command(
+        predict,
+        Option("target", choices=_MODELS),
+        DATA,
+        Option("--model", required=True, metavar="FOLDER", help="the model and its error reports"),
+        *_RESULT,
+    ),
 )

@@ -48,6 +48,12 @@ def parse_object(data: str, layout: Layout) -> Column:
     )
 
 
+def names_in(data: str) -> Column:
+    """The distinct names of the JSON object in ``data``. ``json_object_keys`` would refuse NaN."""
+    members = f"from_json(try_validate_utf8(string({data})), 'map<string,string>', {_OPTIONS})"
+    return F.expr(f"array_distinct(map_keys({members}))")
+
+
 def json_texts(variants: Column) -> Column:
     """Each variant of an array as JSON that reads back as the same kind of value.
 

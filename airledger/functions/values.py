@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# Shorter callsigns were cut off in transmission, and unrelated aircraft share them.
+MIN_CALLSIGN_LENGTH = 4
+
 
 def column(value: ColumnOrName) -> Column:
     """A column, given as itself or by name."""
@@ -43,6 +46,12 @@ def normal_callsign(callsign: ColumnOrName = "callsign") -> Column:
     return F.upper(trimmed(callsign))
 
 
+def whole_callsign(callsign: ColumnOrName = "callsign") -> Column:
+    """The :func:`normal_callsign`, or null if it is too short to tell flights apart."""
+    normal = normal_callsign(callsign)
+    return F.when(F.length(normal) >= MIN_CALLSIGN_LENGTH, normal)
+
+
 def any_null(names: Iterable[str]) -> Column:
     """Whether one of the named columns is null."""
     return F.expr(" OR ".join(f"`{name}` IS NULL" for name in names) or "false")

@@ -7,7 +7,7 @@ from airledger.functions.values import clamped, is_finite
 from airledger.operators.sightings import positioned_sightings
 from airledger.plans.learning.training import Correction, held_out_start, report_error
 from airledger.registry import query
-from airledger.sources.folders import materialize, scratch_path
+from airledger.sources.folders import Folder, materialize, scratch_path
 from airledger.sources.tables import read_history
 
 
@@ -19,8 +19,8 @@ def predict_geo_altitudes(history: DataFrame, model_path: str) -> DataFrame:
         {**features, "altitude_gap": F.col("geo_altitude") - F.col("baro_altitude")}
     )
     held_out = F.col("poll_time") >= held_out_start(history)
-    correction = Correction("altitude_gap", list(features))
-    gap = correction.fit(examples.where(~held_out), f"{model_path}/altitude_gap")
+    models = Folder(history.sparkSession, model_path)
+    gap = Correction("altitude_gap", list(features)).prediction(examples.where(~held_out), models)
 
     scored = examples.where(held_out).withColumn("predicted_altitude", F.col("baro_altitude") + gap)
     error = F.col("predicted_altitude") - F.col("geo_altitude")
@@ -28,7 +28,7 @@ def predict_geo_altitudes(history: DataFrame, model_path: str) -> DataFrame:
         F.percentile_approx(F.abs(error), 0.5, 1_000).alias("median_error_m"),
         F.percentile_approx(F.abs("altitude_gap"), 0.5, 1_000).alias("median_barometric_error_m"),
     )
-    report_error(measures, model_path)
+    report_error(measures, models)
     return scored.select("icao24", "poll_time", "geo_altitude", "predicted_altitude")
 
 

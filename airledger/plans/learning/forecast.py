@@ -13,7 +13,7 @@ from airledger.operators.sightings import positioned_sightings
 from airledger.plans.learning.training import Correction, held_out_start, report_error
 from airledger.registry import query
 from airledger.session import run_together
-from airledger.sources.folders import materialize, scratch_path
+from airledger.sources.folders import Folder, materialize, scratch_path
 from airledger.sources.tables import read_history
 
 _CORRECTIONS = (
@@ -31,7 +31,8 @@ def forecast_positions(history: DataFrame, model_path: str) -> DataFrame:
     examples = materialize(_examples(history), "forecast-examples")
     cut = held_out_start(history)
     training = examples.where(F.col("next_poll") < cut)
-    fits = [partial(model.fit, training, f"{model_path}/{model.label}") for model in _CORRECTIONS]
+    models = Folder(history.sparkSession, model_path)
+    fits = [partial(correction.prediction, training, models) for correction in _CORRECTIONS]
     ahead, aside = run_together(history.sparkSession, fits)
 
     forward = F.col("reckoned_m") + ahead
@@ -45,7 +46,7 @@ def forecast_positions(history: DataFrame, model_path: str) -> DataFrame:
         F.percentile_approx(distance_m("predicted", "end"), 0.5, 1_000).alias("median_error_m"),
         F.percentile_approx("moved_m", 0.5, 1_000).alias("median_standstill_error_m"),
     )
-    report_error(measures, model_path)
+    report_error(measures, models)
     return scored.selectExpr(
         "icao24",
         "poll_time",

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +12,12 @@ from airledger.operators.sequences import MAX_STEP_SECONDS, with_previous
 from airledger.operators.sightings import sightings
 from airledger.plans.learning.training import (
     feature_vector,
-    fit_and_reload,
     held_out_start,
     report_error,
+    store_model,
 )
 from airledger.registry import query
-from airledger.sources.folders import materialize, scratch_path
+from airledger.sources.folders import Folder, materialize, scratch_path
 from airledger.sources.tables import read_history
 
 log = logging.getLogger(__name__)
@@ -29,27 +29,16 @@ _MISSING = -1e6
 
 
 def predict_phases(history: DataFrame, model_path: str) -> DataFrame:
-    """Fit a decision tree to the days before the newest, and label the newest day's airborne rows.
-
-    Phases are weighted to count equally, or the tree would learn little but cruising.
-    """
+    """Label the newest day's airborne rows with a decision tree that is fitted to earlier days."""
     features = _features()
     examples = materialize(_examples(history, features), "phase-examples")
     examples = examples.withColumn("features", feature_vector(list(features)))
     held_out = F.col("poll_time") >= held_out_start(history)
     known = F.col("actual_phase").isin(PHASES)
 
-    training = examples.where(~held_out & known)
-    counts = dict(training.groupBy("actual_phase").count().collect())
-    if counts:
-        label = (F.array_position(F.lit(PHASES), F.col("actual_phase")) - 1).cast("int")
-        weights = F.lit([max(counts.values()) / counts.get(phase, 1) for phase in PHASES])
-        training = training.select("features", label.alias("label"), weights[label].alias("weight"))
-        tree = DecisionTreeClassifier(
-            weightCol="weight", maxDepth=6, maxBins=64, minInstancesPerNode=10, seed=0
-        )
-        model = fit_and_reload(tree, training, f"{model_path}/tree")
-        scored = model.transform(examples.where(held_out))
+    models = Folder(history.sparkSession, model_path)
+    if tree := _stored_tree(examples.where(~held_out & known), models):
+        scored = tree.transform(examples.where(held_out))
     else:
         log.warning("no rows to learn the phase from; every flight is taken to be cruising")
         scored = examples.where(held_out).withColumn("prediction", F.lit(0))
@@ -58,10 +47,32 @@ def predict_phases(history: DataFrame, model_path: str) -> DataFrame:
     scored = scored.select("icao24", "poll_time", "actual_phase", predicted)
     hit = (F.col("actual_phase") == F.col("predicted_phase")).cast("int")
     recalls = scored.where(known).groupBy("actual_phase").agg(F.avg(hit).alias("recall"))
-    report_error(recalls.agg(F.avg("recall").alias("mean_recall")), model_path)
+    report_error(recalls.agg(F.avg("recall").alias("mean_recall")), models)
     return scored
 
 
+def _stored_tree(training: DataFrame, models: Folder) -> DecisionTreeClassificationModel | None:
+    """Phases are weighted to count equally, or the tree would learn little but cruising."""
+    if not (models / "tree").exists():
+        counts = dict(training.groupBy("actual_phase").count().collect())
+        if not counts:
+            return None
+        label = (F.array_position(F.lit(PHASES), F.col("actual_phase")) - 1).cast("int")
+        weights = F.lit([max(counts.values()) / counts.get(phase, 1) for phase in PHASES])
+        weighted = training.select("features", label.alias("label"), weights[label].alias("weight"))
+        tree = DecisionTreeClassifier(
+            weightCol="weight",
+            probabilityCol="",
+            rawPredictionCol="",
+            maxDepth=6,
+            maxBins=64,
+            minInstancesPerNode=10,
+            seed=0,
+        )
+        store_model(tree.fit(weighted), models, "tree")
+    return DecisionTreeClassificationModel.load((models / "tree").path)
+
+
 def _features() -> dict[str, Column]:
     def rate(name: str, earlier: str = "previous", later: str = "") -> Column:
         change = F.col(f"{later}{name}") - F.col(f"{earlier}.{name}")

@@ -1,18 +1,23 @@
-"""What the supervised jobs share: the split by time, stored models and error reports."""
+"""What the supervised jobs share: the split by time, stored models and error reports.
+
+A job fits a model only if its model folder holds none yet, and always predicts from the stored
+copy. Run on later days with the same folder, it only scores; a new folder makes it learn afresh.
+"""
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airledger.functions.clock import DAY
 from airledger.functions.values import is_finite
 from airledger.operators.sightings import newest_poll
+from airledger.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
@@ -30,11 +35,11 @@ def feature_vector(names: Sequence[str]) -> Column:
     return array_to_vector(F.array(*names).cast("array<double>")).alias("features")
 
 
-def fit_and_reload(estimator: Estimator, training: DataFrame, path: str) -> Model:
-    """Fit a model, store it and return the stored copy, which is what later jobs will see."""
-    model = estimator.fit(training)
-    model.save(path)
-    return type(model).load(path)
+def store_model(model: Model, models: Folder, name: str) -> None:
+    """Store a fitted model under a name. It appears whole or not at all."""
+    with models.staging() as staged:
+        model.save(staged.path)
+        staged.move_to(models / name)
 
 
 @dataclass(frozen=True)
@@ -44,17 +49,26 @@ class Correction:
     label: str
     features: Sequence[str]
 
-    def fit(self, training: DataFrame, path: str) -> Column:
-        """Fit and store the model, and return the stored model's prediction as an expression.
+    def prediction(self, training: DataFrame, models: Folder) -> Column:
+        """The stored model's prediction as an expression."""
+        stored = models / self.label
+        if not stored.exists():
+            if not (fitted := self._fit(training.where(is_finite(self.label)))):
+                log.warning("no rows to learn %s from; the uncorrected rule is used", self.label)
+                return F.lit(0.0)
+            store_model(fitted, models, self.label)
+        model = LinearRegressionModel.load(stored.path)
+        terms = zip(self.features, model.coefficients, strict=True)
+        return sum((F.col(name) * float(factor) for name, factor in terms), F.lit(model.intercept))
+
+    def _fit(self, training: DataFrame) -> LinearRegressionModel | None:
+        """Bad fixes give labels that are thousands of times too large.
 
-        Bad fixes give labels that are thousands of times too large. They are weighted down, so that
-        a single pass with the normal equations suffices.
+        They are weighted down, so that a single pass with the normal equations suffices.
         """
-        training = training.where(is_finite(self.label))
         median = training.agg(F.percentile_approx(F.abs(self.label), 0.5, 100)).first()[0]
         if median is None:
-            log.warning("no rows to learn %s from; the uncorrected rule is used", self.label)
-            return F.lit(0.0)
+            return None
         size = F.col(self.label) / (_OUTLIER_FACTOR * max(median, 1.0))
         weighted = training.select(
             feature_vector(self.features), self.label, (1 / (1 + size**4)).alias("weight")
@@ -62,14 +76,13 @@ class Correction:
         estimator = LinearRegression(
             labelCol=self.label, weightCol="weight", solver="normal", regParam=1e-6
         )
-        model = fit_and_reload(estimator, weighted, path)
-        terms = zip(self.features, model.coefficients, strict=True)
-        return sum((F.col(name) * float(factor) for name, factor in terms), F.lit(model.intercept))
+        return estimator.fit(weighted)
 
 
-def report_error(measures: DataFrame, model_path: str) -> None:
-    """Store a one-row table of error measures under ``<model_path>/report`` and log it."""
-    path = f"{model_path}/report"
-    measures.write.parquet(path)
-    stored = measures.sparkSession.read.schema(measures.schema).parquet(path)
-    log.info("error on the held-out day of %s: %s", model_path, stored.first().asDict())
+def report_error(measures: DataFrame, models: Folder) -> None:
+    """Log a one-row table of error measures, and add it to the model folder's ``report``."""
+    seen = Observation()
+    values = (F.max(name).alias(name) for name in measures.columns)
+    report = measures.observe(seen, *values).withColumn("reported_at", F.current_timestamp())
+    report.write.parquet((models / "report").path, mode="append")
+    log.info("error on the held-out day of %s: %s", models.path, seen.get)

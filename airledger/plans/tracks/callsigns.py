@@ -1,10 +1,11 @@
-"""Which callsign each aircraft used when, as a slowly changing dimension."""
+"""Which callsign each aircraft used when, and which callsigns several used at once."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import DAY, block_of
-from airledger.functions.values import normal_callsign
+from airledger.functions.clock import DAY, block_of, utc_day
+from airledger.functions.labels import identifies_one_aircraft, is_airborne
+from airledger.functions.values import normal_callsign, whole_callsign
 from airledger.operators.sequences import so_far, within_day
 from airledger.operators.sightings import sightings
 from airledger.registry import query
@@ -62,7 +63,31 @@ def _stretches_within_days(history: DataFrame) -> DataFrame:
     )
 
 
+def shared_callsigns(history: DataFrame) -> DataFrame:
+    """Per UTC day, the callsigns that several airborne aircraft sent in one and the same poll."""
+    seen = sightings(history.where(identifies_one_aircraft()), "callsign", "on_ground")
+    return (
+        seen.where(is_airborne())
+        .groupBy("poll_time", whole_callsign().alias("callsign"))
+        .agg(F.count("*").alias("aircraft"))
+        .where(F.col("callsign").isNotNull() & (F.col("aircraft") > 1))
+        .groupBy(utc_day().alias("utc_day"), "callsign")
+        .agg(
+            F.count("*").alias("polls"),
+            F.max("aircraft").alias("peak_aircraft"),
+            F.min("poll_time").alias("first_seen"),
+            F.max("poll_time").alias("last_seen"),
+        )
+    )
+
+
 @query
 def callsign_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A versioned record of which callsign each aircraft used when."""
     return callsign_versions(read_history(spark, data_dir))
+
+
+@query
+def callsign_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Callsigns that were in the air twice at once, which makes a look-up by callsign ambiguous."""
+    return shared_callsigns(read_history(spark, data_dir))

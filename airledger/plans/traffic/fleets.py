@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.labels import identifies_one_aircraft, is_likely_military
-from airledger.functions.values import nan_to_null, normal_callsign
+from airledger.functions.values import nan_to_null, whole_callsign
 from airledger.operators.graph import connected_components
 from airledger.operators.joins import narrowed_to, salted_join
 from airledger.operators.sightings import sightings
@@ -12,9 +12,6 @@ from airledger.registry import query
 from airledger.sources.folders import materialize
 from airledger.sources.tables import read_history
 
-# Shorter callsigns were cut off in transmission and would link unrelated aircraft.
-MIN_CALLSIGN_LENGTH = 4
-
 
 def military_watch_list(history: DataFrame) -> DataFrame:
     """The aircraft that ever passed the likely-military speed, with how often and how fast."""
@@ -42,8 +39,7 @@ def group_by_shared_callsigns(history: DataFrame) -> DataFrame:
     Each aircraft is linked to the first user of a callsign only. That connects the same aircraft as
     all pairs would, with one edge per use.
     """
-    callsign = normal_callsign()
-    usable = F.when(F.length(callsign) >= MIN_CALLSIGN_LENGTH, callsign).alias("callsign")
+    usable = whole_callsign().alias("callsign")
     uses = history.where(identifies_one_aircraft()).select("icao24", usable).distinct()
     uses = materialize(uses, "callsign-uses")
 

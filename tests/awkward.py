@@ -114,7 +114,7 @@ def _messages(random: Random) -> list[dict]:
         *(None, b"", b"null", b"{}", b"not json", b"\xff\xfe", message(state())[:40]),
         *(b"[" + message(state()) + b"]", state(None), state(squawk="77000")),
         *(state(velocity="fast"), state(sensors=[1, "x"]), {**state(), "poll_time": "5"}),
-        state(123456, squawk=7700),
+        *(state(123456, squawk=7700), b'{"ICAO24": "a", "category": 1, "category": 2}'),
     ]
     sent += [(random.choice(polls), value) for value in faulty]
     sent.sort(key=lambda pair: pair[0])

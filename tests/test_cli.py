@@ -71,6 +71,11 @@ def test_queries_and_extracts_read_what_the_consumer_stored(answer):
     assert_rows(answer("extract --box 0 50 -120 -90 --only airborne emergency", "icao24"), ["b"])
 
 
+def test_the_newest_day_is_scored(answer, tmp_path):
+    scored = answer(f"predict altitude --model {tmp_path}", "icao24", "predicted_altitude")
+    assert_rows(scored, [("a", 9_100.0), ("c", 9_100.0)])
+
+
 def test_the_gold_consumer_fills_the_marts_and_their_database_copy(spark, lake, answer, tmp_path):
     settings = tmp_path / "database.json"
     with embedded_database(spark) as database:

@@ -70,6 +70,17 @@ def test_phases_are_told_without_the_vertical_rate(spark, sample_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/model/report").first()[0] == pytest.approx(recall)
 
 
+@pytest.mark.parametrize(
+    "predict", [phase.predict_phases, altitude.predict_geo_altitudes, forecast.forecast_positions]
+)
+def test_a_stored_model_scores_without_its_training_rows(spark, awkward_dir, tmp_path, predict):
+    states = read_history(spark, awkward_dir)
+    first = tuples_of(predict(states, str(tmp_path)))
+    recent = states.where(F.col("poll_time") >= held_out_start(states) - 1_800)
+    assert_rows(predict(recent, str(tmp_path)), first)
+    assert spark.read.parquet(f"{tmp_path}/report").count() == 2
+
+
 def test_the_held_out_labels_do_not_reach_the_phase_model(spark, awkward_dir, tmp_path):
     states = read_history(spark, awkward_dir).dropDuplicates(KEY).toArrow()
     states = spark.createDataFrame(states)
