@@ -34,9 +34,9 @@ class TableRules:
             F.count_if(any_null({self.key, *self.required})).alias("missing_value"),
             F.count_if(F.expr(f"({self.condition}) IS NOT TRUE")).alias("failed_condition"),
         )
-        return watched.drop("_copies"), lambda: self._judge(dict(observation.get))
+        return watched.drop("_copies"), lambda: self._enforce(dict(observation.get))
 
-    def _judge(self, counts: dict[str, int]) -> None:
+    def _enforce(self, counts: dict[str, int]) -> None:
         rows = counts.pop("rows")
         faults = [f"{rule} in {count} rows" for rule, count in counts.items() if count]
         if self.row_count is not None and rows != self.row_count:

@@ -51,9 +51,12 @@ def greatest_per_key(
 def sightings(history: DataFrame, *columns: str) -> DataFrame:
     """The key and the given columns of every sighting.
 
-    Columns that rank behind the last wanted one cannot change the answer and are not read.
+    Columns that rank behind the last wanted one cannot change the answer and are not read. A
+    compacted history, known by its ``copies`` column, consists of sightings already.
     """
     wanted = [name for name in dict.fromkeys(columns) if name not in SIGHTING_KEY]
+    if "copies" in history.columns:
+        return history.select(*SIGHTING_KEY, *wanted)
     if not wanted:
         return history.select(*SIGHTING_KEY).distinct()
     deciding = HISTORY_PRECEDENCE[: max(map(HISTORY_PRECEDENCE.index, wanted)) + 1]

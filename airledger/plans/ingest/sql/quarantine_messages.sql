@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH screened AS (
     SELECT *, CASE
         WHEN coalesce(octet_length(msg_value), 0) = 0 THEN 'missing_key'
         WHEN NOT is_object THEN 'corrupt'
@@ -24,5 +24,5 @@ WITH judged AS (
 )
 SELECT msg_partition, msg_offset, reason, reason = 'partial' AS kept_in_bronze,
        octet_length(msg_value)::INT AS value_bytes
-FROM judged
+FROM screened
 WHERE reason IS NOT NULL

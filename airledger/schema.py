@@ -33,6 +33,9 @@ STATE: Layout = {**VECTOR, "poll_time": "bigint"}
 BRONZE: Layout = {**STATE, "poll_date": "date", "ingested_at": "timestamp"}
 BRONZE_REQUIRED = ("icao24", "poll_time", "poll_date", "ingested_at")
 
+# The history with one row per aircraft and poll, and the number of rows that each stands for.
+COMPACTED: Layout = {**BRONZE, "copies": "bigint"}
+
 # The most characters that each text column of the history may hold.
 TEXT_LIMITS = {"icao24": 10, "callsign": 20, "origin_country": 100, "squawk": 4}
 

@@ -13,7 +13,7 @@ from airledger.operators.sequences import (
     with_value_before,
 )
 from airledger.operators.sightings import sightings
-from airledger.plans.ingest.upkeep import compact
+from airledger.plans.ingest.upkeep import compact, store_compacted
 from airledger.schema import BRONZE
 from airledger.sources.tables import read_history
 from tests.comparison import assert_rows, plan_of, tuples_of
@@ -45,6 +45,13 @@ def test_compacting_again_changes_nothing(spark, awkward_dir):
     assert_rows(compact(once).select(*BRONZE), tuples_of(once.select(*BRONZE)))
 
 
+def test_a_compacted_history_gives_the_same_sightings_unshuffled(spark, awkward_dir, tmp_path):
+    raw = read_history(spark, awkward_dir)
+    from_compacted = sightings(store_compacted(raw, str(tmp_path)), "squawk")
+    assert "Exchange" not in plan_of(from_compacted)
+    assert_rows(from_compacted, tuples_of(sightings(raw, "squawk")))
+
+
 def test_copies_are_merged_before_the_shuffle_and_idle_columns_are_not_read(spark, awkward_dir):
     plan = plan_of(sightings(read_history(spark, awkward_dir), "callsign"))
     assert "partial_max" in plan and "Window" not in plan
