@@ -36,8 +36,9 @@ BEHAVIOURS = {
 
 _NORMAL_RANGE = (0.01, 0.5, 0.99)
 
-# Every flight is scored as if it had this many normal sightings more, so that one odd reading in a
-# very short flight does not top the list.
+# One wild reading must not outweigh lasting trouble. So a deviation counts only up to a limit, and
+# every flight is scored as if it had a few normal sightings more.
+_MAX_COUNTED_DEVIATION = 8.0
 _PRIOR_SIGHTINGS = 3
 
 _BAND_M = 2_000
@@ -62,7 +63,7 @@ def score_flights(history: DataFrame, profile_path: str) -> DataFrame:
     pieces = run_pieces(
         behaviour.join(profile, "altitude_band", "left").withColumn("worst", worst),
         F.count("*").alias("sightings"),
-        F.sum(F.log2(F.greatest("worst.deviation", F.lit(1.0)))).alias("excess"),
+        F.sum(F.log2(clamped("worst.deviation", 1.0, _MAX_COUNTED_DEVIATION))).alias("excess"),
         F.max("worst").alias("worst"),
         F.max("emergency").alias("emergency"),
         max_gap=MAX_FLIGHT_GAP,
