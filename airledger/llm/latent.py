@@ -33,15 +33,22 @@ _NEGLIGIBLE = 1e-5
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """The terms' ``idf``, and the leading singular values and right singular ``vectors``."""
+    """The terms' ``idf``, and the leading singular values and right singular ``vectors``.
+
+    ``ceiling`` is the singular value that a single passage of the smallest table has by itself.
+    """
 
     idf: np.ndarray
     singular_values: np.ndarray
     vectors: np.ndarray
+    ceiling: float
 
     def folding(self) -> np.ndarray:
-        """The matrix that takes a passage's term counts to its latent coordinates."""
-        return self.idf[:, None] * self.vectors / self.singular_values
+        """The matrix that takes a passage's term counts to its latent coordinates.
+
+        Directions that many passages share, such as their language, are damped to the ceiling.
+        """
+        return self.idf[:, None] * self.vectors * np.minimum(self.ceiling / self.singular_values, 1)
 
 
 def unit_coordinates(passages: Passages, folding: np.ndarray) -> np.ndarray:
@@ -63,7 +70,7 @@ def fit_latent_space(
     fewer than ``rank`` dimensions if the passages span fewer.
     """
     counts = [_sum_over(texts, _count_passages, np.zeros(TERMS + 1, int)) for texts in collections]
-    frequencies = sum(counts)
+    frequencies, sizes = sum(counts), [max(int(count[FILLER]), 1) for count in counts]
     idf = np.log((frequencies[FILLER] + 1) / (frequencies + 0.5)).astype(np.float32)
     idf[FILLER] = 0
 
@@ -76,8 +83,7 @@ def fit_latent_space(
             return passages.transposed_times(sketch)
 
         product = sum(
-            _sum_over(texts, share_of, directions) / max(int(count[FILLER]), 1)
-            for texts, count in zip(collections, counts)
+            _sum_over(texts, share_of, directions) / size for texts, size in zip(collections, sizes)
         )
         shared.destroy()
         return idf[:, None] * product
@@ -92,7 +98,8 @@ def fit_latent_space(
     projected = product @ (axes / np.sqrt(variances))
     variances, axes = _spectrum(projected.T @ projected)
     singular_values = np.sqrt(variances[:rank])
-    return LatentSpace(idf, singular_values, projected @ (axes[:, :rank] / singular_values))
+    vectors = projected @ (axes[:, :rank] / singular_values)
+    return LatentSpace(idf, singular_values, vectors, min(sizes) ** -0.5)
 
 
 def _count_passages(passages: Passages) -> np.ndarray:

@@ -2,7 +2,6 @@
 
 import re
 import zlib
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -45,13 +44,16 @@ class Passages:
     """The term counts of all passages of some texts: a row per passage and a column per term.
 
     ``text`` is the text that a passage belongs to, and ``start`` the number of words before it.
-    Neighbouring passages share a stride, so products are worked out per stride and then added.
+    Neighbouring passages share a stride, so products are worked out per stride and then added. A
+    term counts once per stride, so that a word repeated over and over cannot drown the others.
     """
 
     def __init__(self, words: pa.ListArray) -> None:
         lengths = list_lengths(words)
         strides = np.where(lengths > 0, np.maximum(-(-lengths // STRIDE), 2), 0)
         self._strides = _in_rows(terms_of(words.flatten().to_numpy()), lengths, strides, FILLER)
+        self._strides.sort(axis=1)
+        self._strides[:, 1:][self._strides[:, 1:] == self._strides[:, :-1]] = FILLER
         owner = np.repeat(np.arange(len(lengths)), strides)
         self._first_stride = np.flatnonzero(owner[:-1] == owner[1:])
         self.text = owner[self._first_stride]
@@ -62,13 +64,17 @@ class Passages:
 
     def term_frequencies(self) -> np.ndarray:
         """For each term, the number of passages that hold it."""
-        terms, _, _ = self._entries
-        return np.bincount(terms, minlength=TERMS + 1)
+        terms = self._sorted_terms()
+        terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = FILLER
+        return np.bincount(terms.ravel(), minlength=TERMS + 1)
 
     def squared_norms(self, weights: np.ndarray) -> np.ndarray:
         """The squared length of each row, if every term is given its weight."""
-        terms, counts, row_starts = self._entries
-        return np.add.reduceat(np.square(weights[terms] * counts), row_starts)
+        terms = self._sorted_terms()
+        squares = np.square(weights)[terms]
+        # A term in both strides counts 2, whose square is 1 + 3.
+        squares[:, 1:][terms[:, 1:] == terms[:, :-1]] *= 3
+        return squares.sum(axis=1)
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The product with a matrix that has a row per term, of zeros for the filler."""
@@ -91,15 +97,9 @@ class Passages:
             product[term] = sums[starts[term] : starts[term + 1]].sum(axis=0)
         return product
 
-    @cached_property
-    def _entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct terms of each passage, their counts, and where each passage's begin."""
+    def _sorted_terms(self) -> np.ndarray:
         halves = self._strides[self._first_stride], self._strides[self._first_stride + 1]
-        terms = np.sort(np.hstack(halves), axis=1)
-        is_new = np.ones(terms.shape, bool)
-        is_new[:, 1:] = terms[:, 1:] != terms[:, :-1]
-        counts = np.diff(np.flatnonzero(is_new), append=terms.size).astype(np.float32)
-        return terms[is_new], counts, offsets_of(is_new.sum(axis=1))[:-1]
+        return np.sort(np.hstack(halves), axis=1)
 
 
 def _in_rows(values: np.ndarray, lengths: np.ndarray, rows: np.ndarray, filler: int) -> np.ndarray:
