@@ -95,7 +95,7 @@ def train_quality_model(
         if not (good and bad):
             return RuleEnsemble(-_CERTAIN if bad else _CERTAIN, {})
 
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=0)
+        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=1_024, seed=0)
         forest = forest.fit(_as_features(examples, STATISTICS))
         rules = sorted({rule for tree in forest.trees for rule in tree_rules(tree.toDebugString)})
         if not rules:
