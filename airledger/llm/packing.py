@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from airledger.llm.batches import Batches, offsets_of, regrouped, task_unique_ids, to_arrays
+from airledger.llm.scratch import NO_DICTIONARY, written
 from airledger.llm.token_files import as_stored_ids
 
 _MATRIX = pa.schema(
@@ -32,13 +33,6 @@ _MATRIX = pa.schema(
     }
 )
 
-# Small row groups let a data loader fetch a few matrices at a time.
-_FILE_OPTIONS = {
-    "compression": "zstd",
-    "parquet.block.size": 8 * 2**20,
-    "parquet.enable.dictionary": "false",
-}
-
 
 @dataclass(frozen=True)
 class SequenceFormat:
@@ -85,9 +79,7 @@ def pack(encoded: DataFrame, layout: SequenceFormat, pool_tokens: int = 8_000_00
 
 def write_packed(encoded: DataFrame, path: str, layout: SequenceFormat) -> DataFrame:
     """Write the matrices of ``pack`` as Parquet files to the new folder ``path``, and open them."""
-    matrices = pack(encoded, layout)
-    matrices.write.options(**_FILE_OPTIONS).parquet(path)
-    return encoded.sparkSession.read.schema(matrices.schema).parquet(path)
+    return written(pack(encoded, layout), path, **NO_DICTIONARY)
 
 
 def read_matrix(content: bytes) -> np.ndarray:

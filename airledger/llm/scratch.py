@@ -11,6 +11,9 @@ from airledger.sources.folders import Folder, scratch_path
 
 Store = Callable[[DataFrame], DataFrame]
 
+# A file option for columns that hardly repeat a value.
+NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
+
 _WHILE_WRITING = {
     # Once a table is written, nothing reads the shuffle files behind it again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -25,16 +28,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def written(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    """Write rows to a new folder, in small row groups that many tasks can read, and open it."""
+    with temporary_settings(rows.sparkSession, _WHILE_WRITING):
+        rows.write.options(**_FILE_OPTIONS, **options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write rows that the caller's result depends on, and continue from the table."""
-    return _written(rows, scratch_path(rows.sparkSession, label))
+    return written(rows, scratch_path(rows.sparkSession, label))
 
 
 @contextmanager
 def working_tables(spark: SparkSession, label: str) -> Iterator[Store]:
     """A function that writes rows and continues from the table, which lasts for the block."""
     with Folder(spark, scratch_path(spark, label)).staging() as folder:
-        yield lambda rows: _written(rows, (folder / uuid.uuid4().hex).path)
+        yield lambda rows: written(rows, (folder / uuid.uuid4().hex).path)
 
 
 def stored_in_buckets(rows: DataFrame, key: str, label: str) -> DataFrame:
@@ -48,9 +58,3 @@ def stored_in_buckets(rows: DataFrame, key: str, label: str) -> DataFrame:
     finally:
         # Only the catalogue can declare buckets. The files and the resolved plan outlast its entry.
         spark.sql(f"DROP TABLE {name}")
-
-
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    with temporary_settings(rows.sparkSession, _WHILE_WRITING):
-        rows.write.options(**_FILE_OPTIONS).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
