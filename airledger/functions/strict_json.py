@@ -5,13 +5,16 @@ keeps an earlier value when a repeated name ends on a mistyped one. The expressi
 gaps. They are written as SQL text because they repeat a pattern for every field of a layout.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from airledger.schema import Layout, ddl
 
-# Two fields that ``parse_object`` adds to the layout that it is given.
-IS_OBJECT = "_is_object"
+# Two fields that ``parse_object`` adds to the layout that it is given. The first one is read from
+# the text, so it has a name that no sender can know.
+IS_OBJECT = f"_is_object_{secrets.token_hex(8)}"
 MISTYPED = "_mistyped"
 
 _OPTIONS = f"map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '{MISTYPED}')"
@@ -50,8 +53,7 @@ def parse_object(data: str, layout: Layout) -> Column:
 
 def names_in(data: str) -> Column:
     """The distinct names of the JSON object in ``data``. ``json_object_keys`` would refuse NaN."""
-    members = f"from_json(try_validate_utf8(string({data})), 'map<string,string>', {_OPTIONS})"
-    return F.expr(f"array_distinct(map_keys({members}))")
+    return F.expr(f"array_distinct(map_keys({_members(data)}))")
 
 
 def json_texts(variants: Column) -> Column:
@@ -74,6 +76,10 @@ def json_texts(variants: Column) -> Column:
     return F.zip_with(variants, F.transform(variants, lambda variant: F.to_json(variant)), mended)
 
 
+def _members(data: str) -> str:
+    return f"from_json(try_validate_utf8(string({data})), 'map<string,string>', {_OPTIONS})"
+
+
 def _from_json(marked_text: str, layout: Layout) -> str:
     schema = ddl({**layout, IS_OBJECT: "boolean", MISTYPED: "string"})
     return f"from_json({marked_text}, '{schema}', {_OPTIONS})"
@@ -97,12 +103,16 @@ def _parse_value_by_value(data: str, layout: Layout) -> str:
 
     values = {name: f"raw.{name}" for name in layout}
     values |= {name: _fitting_value(f"raw.{name}", kind) for name, kind in checked.items()}
+    # A variant cannot hold an object with a repeated name. Such a value is there only as text.
+    texts = f"if(isnull(raw.{MISTYPED}), NULL, {_members(data)})"
     mistyped = "".join(
-        f", if(isnull({values[name]}) AND schema_of_variant(raw.{name}) != 'VOID', '{name}', NULL)"
+        f", if(isnull({values[name]}) AND coalesce(schema_of_variant(raw.{name}) != 'VOID',"
+        f" isnotnull(texts['{name}'])), '{name}', NULL)"
         for name in checked
     )
+    faults = f"transform(array({texts}), texts -> concat_ws(','{mistyped}))[0]"
     fields = "".join(f"'{name}', {value}, " for name, value in values.items())
-    row = f"named_struct({fields}'{IS_OBJECT}', true, '{MISTYPED}', concat_ws(','{mistyped}))"
+    row = f"named_struct({fields}'{IS_OBJECT}', true, '{MISTYPED}', {faults})"
     return f"transform(array({raw}), raw -> if(raw.{IS_OBJECT}, {row}, NULL))[0]"
 
 

@@ -30,6 +30,7 @@ CASES = [
     (with_keys('"velocity": "fast", "spi": true'), {**KEYS, "spi": True}, "partial"),
     (with_keys('"velocity": 2.5, "velocity": "fast"'), KEYS, "partial"),
     (with_keys('"velocity": "NaN"'), KEYS, "partial"),
+    (with_keys('"velocity": {"a": 1, "a": 2}'), KEYS, "partial"),
     (with_keys('"last_contact": 5.0'), KEYS, "partial"),
     (with_keys('"position_source": 3000000000'), KEYS, "partial"),
     (with_keys('"on_ground": "true"'), KEYS, "partial"),
@@ -49,6 +50,7 @@ CASES = [
     (b'[{"icao24": "a", "poll_time": 5}]', {}, "corrupt"),
     (b"{'icao24': 'a', 'poll_time': 5}", {}, "corrupt"),
     (b'{"icao24": "\xff", "poll_time": 5}', {}, "corrupt"),
+    (with_keys('"_is_object": true') + b" junk}", {}, "corrupt"),
     (b"null", {}, "corrupt"),
     (b" ", {}, "corrupt"),
 ]
