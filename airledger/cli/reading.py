@@ -10,11 +10,12 @@ from airledger.functions.clock import DAY
 from airledger.functions.geo import BoundingBox, is_positioned
 from airledger.functions.labels import is_airborne, is_emergency
 from airledger.plans.learning import altitude, forecast, phase
-from airledger.plans.lookups.extracts import MAX_TRAFFIC_WINDOW, rows_of_polls, track_of
+from airledger.plans.lookups.extracts import MAX_TRAFFIC_WINDOW, track_of
+from airledger.plans.lookups.flight_lookups import flights_under_way
 from airledger.plans.marts.board import EmergencyBoard, active_at
 from airledger.plans.marts.layer import MART_NAMES, GoldLayer
 from airledger.registry import all_queries
-from airledger.sources.tables import read_history
+from airledger.sources.tables import history_table, read_history, read_recent_history, read_table
 from airledger.views import register_views
 
 _FILTERS = {"airborne": is_airborne, "positioned": is_positioned, "emergency": is_emergency}
@@ -49,13 +50,19 @@ def emergencies(spark: SparkSession, args: Namespace) -> None:
 
 def track(spark: SparkSession, args: Namespace) -> None:
     """Fetch one aircraft's track, for a window of at most 30 days."""
-    points = track_of(read_history(spark, args.data), args.icao24, args.end, args.seconds)
-    _deliver(points.orderBy("point_no"), args)
+    end, rows = read_recent_history(spark, args.data, args.seconds, args.end)
+    _deliver(track_of(rows, args.icao24, end, args.seconds).orderBy("point_no"), args)
+
+
+def flights(spark: SparkSession, args: Namespace) -> None:
+    """List the flights of all aircraft in a window of at most two hours."""
+    history, airfields = history_table(spark, args.data), read_table(spark, args.data, "airfields")
+    _deliver(flights_under_way(history, airfields, args.end, args.seconds), args)
 
 
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Fetch the stored rows of a range of polls, everywhere or inside a box."""
-    rows = rows_of_polls(read_history(spark, args.data), args.end, args.seconds)
+    _, rows = read_recent_history(spark, args.data, args.seconds, args.end)
     if args.box:
         rows = rows.where(BoundingBox(*args.box).holds_row())
     for name in args.only:
@@ -106,6 +113,7 @@ COMMANDS = (
         *_window(DAY),
         *_RESULT,
     ),
+    Command(flights, DATA, *_window(MAX_TRAFFIC_WINDOW), *_RESULT),
     Command(
         extract,
         DATA,

@@ -19,10 +19,16 @@ from airledger.plans.marts.board import EmergencyBoard
 from airledger.plans.marts.layer import GoldLayer
 from airledger.plans.marts.serving import MartMirror
 from airledger.sources.derby import open_database
+from airledger.sources.partitions import bronze_definition
 from airledger.sources.topics import open_topic
 from airledger.streaming.bronze import BronzeConsumer, EmergencyArchive
-from airledger.streaming.consumer import DEFAULT_TRIGGER_INTERVAL, Consumer, StreamSettings
-from airledger.streaming.database import DatabaseConsumer, bronze_definition
+from airledger.streaming.consumer import (
+    DEFAULT_TRIGGER_INTERVAL,
+    Consumer,
+    StreamSettings,
+    await_stream,
+)
+from airledger.streaming.database import DatabaseConsumer
 from airledger.streaming.gold import BoardConsumer, GoldConsumer
 from airledger.streaming.lane import run_lane, start_producer
 from airledger.streaming.punctual import DedupConsumer, PhaseWindowConsumer
@@ -54,7 +60,7 @@ def produce(spark: SparkSession, args: Namespace) -> None:
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Run one consumer of the topic. Each has its own progress and resumes from it."""
     settings = StreamSettings(_progress(args, args.consumer), args.start, _trigger(args))
-    _consumer(spark, args).start(open_topic(spark, args.topic), settings).awaitTermination()
+    await_stream(_consumer(spark, args).start(open_topic(spark, args.topic), settings))
 
 
 def lane(spark: SparkSession, args: Namespace) -> None:

@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 def refresh_marts(spark: SparkSession, args: Namespace) -> None:
     """Refresh the six live marts from the history, and copy them to a database if one is given."""
     layer = GoldLayer.of_data_folder(spark, args.data, args.ranks)
-    layer.refresh(read_history(spark, args.data))
+    layer.refresh(history_table(spark, args.data))
     if args.database:
         MartMirror(open_database(spark, args.database), layer, args.mart_prefix).update()
 
@@ -63,6 +63,14 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     store.contents().orderBy("partition_name").show(len(args.months) + 1)
 
 
+def roll_over(spark: SparkSession, args: Namespace) -> None:
+    """Declare an archive's coming month, and move the catch-all's rows to their own months."""
+    if not Folder(spark, args.archive).exists():
+        raise SettingsError(f"there is no archive at {args.archive}")
+    store = MonthlyStore(spark, args.archive, table=args.table)
+    store.roll_over().orderBy("partition_name").show(len(store.months()) + 1)
+
+
 def _refuse_existing(folder: Folder) -> None:
     if folder.exists():
         raise SettingsError(f"{folder.path} exists already; a second copy would double its rows")
@@ -79,4 +87,9 @@ COMMANDS = (
     Command(compact, DATA, _OUTPUT),
     Command(repair_dates, DATA, _OUTPUT),
     Command(archive, DATA, _OUTPUT, _MONTHS),
+    Command(
+        roll_over,
+        Option("--archive", required=True, metavar="FOLDER", help="what archive has written"),
+        Option("--table", default="bronze.states", help="the table that the SQL scripts name"),
+    ),
 )

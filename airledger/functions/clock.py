@@ -1,6 +1,6 @@
 """Arithmetic on epoch seconds. Nothing here depends on the session's time zone."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,29 @@ DAY = 86_400
 _FIRST_EPOCH = -62_135_596_800
 _LAST_EPOCH = 253_402_300_799
 
+# The ends of a bigint. A message may name any poll time between them, and stays in the history.
+EARLIEST = -(2**63)
+LATEST = 2**63 - 1
+
+
+def epoch_literal(epoch: int | None) -> Column:
+    """An epoch that may be missing or beyond a bigint's ends, as a bigint column."""
+    return F.lit(epoch and min(max(epoch, EARLIEST), LATEST)).cast("bigint")
+
+
+def shifted(epoch: ColumnOrName, seconds: int) -> Column:
+    """An epoch some seconds later or earlier. It stops at a bigint's ends and never overflows."""
+    value = column(epoch)
+    end = epoch_literal(LATEST if seconds > 0 else EARLIEST)
+    return F.coalesce(F.try_add(value, epoch_literal(seconds)), F.when(value.isNotNull(), end))
+
+
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """``end`` minus ``start``. It stops at a bigint's ends and never overflows."""
+    start, end = column(start), column(end)
+    beyond = F.when(end > start, LATEST).when(end < start, EARLIEST)
+    return F.coalesce(F.try_subtract(end, start), beyond)
+
 
 def block_of(epoch: ColumnOrName, seconds: int) -> Column:
     """The number of the block of ``seconds`` that holds an epoch; block 0 starts in 1970."""
@@ -22,8 +45,10 @@ def block_of(epoch: ColumnOrName, seconds: int) -> Column:
 
 
 def block_start(epoch: ColumnOrName, seconds: int) -> Column:
-    """The greatest multiple of ``seconds`` that is not after an epoch."""
-    return F.try_multiply(block_of(epoch, seconds), F.lit(seconds))
+    """The greatest multiple of ``seconds`` that is not after an epoch, if a bigint has one."""
+    value = column(epoch)
+    start = F.try_subtract(value, F.pmod(value, F.lit(seconds)))
+    return F.coalesce(start, F.when(value.isNotNull(), EARLIEST))
 
 
 def utc_day(epoch: ColumnOrName = "poll_time") -> Column:
@@ -41,11 +66,6 @@ def instant(epoch: ColumnOrName) -> Column:
     return F.timestamp_seconds(_on_calendar(epoch))
 
 
-def date_of_epoch(epoch: int) -> date:
-    """What :func:`utc_day` gives for a single Python value."""
-    return date(1970, 1, 1) + timedelta(days=min(max(epoch, _FIRST_EPOCH), _LAST_EPOCH) // DAY)
-
-
 def first_epoch_of(day: date) -> int:
     """The first second of a UTC day."""
     return (day - date(1970, 1, 1)).days * DAY

@@ -52,9 +52,9 @@ def check_balance(what: str, total: int, **parts: int) -> None:
         raise DataCheckError(f"{total} {what}, but {terms}")
 
 
-def check_same_counts(original: DataFrame, copy: DataFrame, key: str) -> None:
-    """Raise unless the copy has as many rows as the original for every value of ``key``."""
-    signed = original.select(key, F.lit(-1).alias("sign")).union(copy.select(key, F.lit(1)))
+def check_same_counts(counts: DataFrame, copy: DataFrame, key: str) -> None:
+    """Raise unless the copy has, for every value of ``key``, the original's ``count`` of rows."""
+    signed = counts.select(key, (-F.col("count")).alias("sign")).union(copy.select(key, F.lit(1)))
     surplus = signed.groupBy(key).agg(F.sum("sign").alias("rows")).where("rows != 0")
     if example := surplus.first():
         raise DataCheckError(f"the copy has {example.rows:+} rows for {key} {example[key]}")

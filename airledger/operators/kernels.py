@@ -1,4 +1,4 @@
-"""The two NumPy routines that run inside tasks, each on a piece of bounded size.
+"""The NumPy routines that run inside tasks, each on a piece of bounded size.
 
 The module is sent along with the tasks, so executors need not have the package installed.
 """
@@ -48,6 +48,27 @@ def _stars(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": nodes, "b": nodes[root], "rank_b": by_node.to_numpy()[root]})
 
 
+def resample_paths(paths: pa.ListArray, count: int) -> pa.ListArray:
+    """For lists of positions, ``count`` points at equal distances along each whole path.
+
+    A point is three numbers, its place on the unit sphere, where means and distances hold across
+    the date line. A path without any position gives null.
+    """
+    points = paths.flatten()
+    north, east = (np.radians(points.field(name).to_numpy()) for name in ("latitude", "longitude"))
+    places = np.stack((np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)))
+
+    def resampled(path: np.ndarray) -> np.ndarray | None:
+        if not path.size:
+            return None
+        flown = np.r_[0, np.cumsum(np.linalg.norm(np.diff(path), axis=0))]
+        marks = np.linspace(0, flown[-1], count)
+        return np.column_stack([np.interp(marks, flown, axis) for axis in path]).ravel()
+
+    ends = np.cumsum(paths.value_lengths().to_numpy())
+    return pa.array(map(resampled, np.split(places, ends, axis=1)[:-1]), pa.list_(pa.float64()))
+
+
 def thin_lines(lines: pa.ListArray, tolerance: float) -> pa.ListArray:
     """Douglas-Peucker for lists of points with a ``longitude`` and a ``latitude``.
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import DAY, block_of
+from airledger.functions.clock import DAY, block_of, shifted
 
 # Two sightings at most this far apart belong together; it allows for a missed poll.
 MAX_STEP_SECONDS = 900
@@ -38,7 +38,7 @@ def with_previous(
     """
     poll_time = F.col("poll_time")
     own_day = block_of(poll_time, DAY)
-    days = F.explode(F.sequence(own_day, block_of(poll_time + max_gap, DAY)))
+    days = F.explode(F.sequence(own_day, block_of(shifted(poll_time, max_gap), DAY)))
     earlier = {}
     for back in range(1, depth + 1):
         row = F.lag(F.struct("poll_time", *columns), back).over(within_day())
@@ -81,7 +81,8 @@ def run_pieces(
     end = F.col("last_seen")
     if by:
         end = F.max(end).over(Window.partitionBy("icao24", "day_no", "run_start"))
-    complete = F.col("run_start").isNotNull() & (block_of(end + max_gap, DAY) == F.col("day_no"))
+    ends_today = block_of(shifted(end, max_gap), DAY) == F.col("day_no")
+    complete = F.col("run_start").isNotNull() & ends_today
     across_days = Window.partitionBy("icao24", "home_day").orderBy("first_seen")
     placed = pieces.withColumn("home_day", F.when(complete, F.col("day_no")))
     return placed.withColumn("run_start", F.max("run_start").over(so_far(across_days)))
@@ -105,6 +106,30 @@ def with_value_before(rows: DataFrame, key: Sequence[str], source: str, target:
     return local.withColumn(target, before[source]).drop("_day", "_inner_day", "_before")
 
 
+def with_last_known(rows: DataFrame, name: str) -> DataFrame:
+    """Fill the nulls of a column with the aircraft's last value, however far back that poll is.
+
+    Only each day's last row, and the rows that their own day cannot fill, meet other days.
+    """
+    last_known = F.last(name, ignorenulls=True)
+    local = rows.withColumn("day_no", block_of("poll_time", DAY))
+    local = local.withColumn(name, last_known.over(so_far(within_day())))
+    settled = F.col(name).isNotNull() & F.lead("poll_time").over(within_day()).isNotNull()
+    local = local.withColumn("day_no", F.when(settled, F.col("day_no")))
+    return local.withColumn(name, last_known.over(so_far(within_day()))).drop("day_no")
+
+
+def numbered_polls(history: DataFrame) -> DataFrame:
+    """Each ``poll_time`` that occurs, with its ``poll_no`` among them."""
+    days = history.groupBy(block_of("poll_time", DAY).alias("day_no")).agg(
+        F.sort_array(F.collect_set("poll_time")).alias("polls")
+    )
+    size = F.size("polls")
+    days = days.withColumn("earlier", F.sum(size).over(so_far(Window.orderBy("day_no"))) - size)
+    polls = days.select("earlier", F.posexplode("polls").alias("place", "poll_time"))
+    return polls.select("poll_time", (F.col("earlier") + F.col("place")).alias("poll_no"))
+
+
 def return_counts(history: DataFrame) -> DataFrame:
     """How many ``aircraft`` of each ``poll_time`` were last seen at each ``seen_before``.
 
@@ -116,8 +141,8 @@ def return_counts(history: DataFrame) -> DataFrame:
     )
     by_day = Window.partitionBy("icao24").orderBy("day_no")
     days = days.withColumn("carried", F.lag(F.array_max("polls")).over(by_day))
-    shifted = F.slice(F.concat(F.array("carried"), F.col("polls")), 1, F.size("polls"))
-    pairs = days.select(F.inline(F.arrays_zip("polls", shifted)).alias("poll_time", "seen_before"))
+    before = F.slice(F.concat(F.array("carried"), F.col("polls")), 1, F.size("polls"))
+    pairs = days.select(F.inline(F.arrays_zip("polls", before)).alias("poll_time", "seen_before"))
     return pairs.groupBy("poll_time", "seen_before").agg(F.count("*").alias("aircraft"))
 
 

@@ -7,9 +7,10 @@ a key to one row, so the shuffle carries at most one row per task for even the h
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.functions.clock import epoch_literal
 from airledger.functions.geo import is_positioned
 from airledger.functions.labels import is_airborne
 from airledger.schema import BRONZE
@@ -48,14 +49,14 @@ def greatest_per_key(
     return grouped.selectExpr(*key, "row.*", *([f"rows AS {count_as}"] if count_as else []))
 
 
-def sightings(history: DataFrame, *columns: str) -> DataFrame:
+def sightings(history: DataFrame, *columns: str, compacted: bool = False) -> DataFrame:
     """The key and the given columns of every sighting.
 
-    Columns that rank behind the last wanted one cannot change the answer and are not read. A
-    compacted history, known by its ``copies`` column, consists of sightings already.
+    Columns that rank behind the last wanted one cannot change the answer and are not read. With
+    ``compacted`` the caller vouches that the history consists of sightings already.
     """
     wanted = [name for name in dict.fromkeys(columns) if name not in SIGHTING_KEY]
-    if "copies" in history.columns:
+    if compacted:
         return history.select(*SIGHTING_KEY, *wanted)
     if not wanted:
         return history.select(*SIGHTING_KEY).distinct()
@@ -86,8 +87,3 @@ def newest_poll(states: DataFrame) -> int | None:
 def rows_of_poll(states: DataFrame, poll_time: int | None) -> DataFrame:
     """The rows of one poll; none if there is no such poll."""
     return states.where(F.col("poll_time") == epoch_literal(poll_time))
-
-
-def epoch_literal(epoch: int | None) -> Column:
-    """An epoch that may be missing, as a bigint column."""
-    return F.lit(epoch).cast("bigint")

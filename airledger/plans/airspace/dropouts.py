@@ -3,36 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import POLL_INTERVAL
+from airledger.functions.clock import seconds_between
+from airledger.functions.geo import is_positioned
 from airledger.functions.labels import identifies_one_aircraft, is_airborne
-from airledger.operators.sequences import MAX_FLIGHT_GAP, steps
-from airledger.operators.sightings import positioned_sightings
+from airledger.operators.sequences import numbered_polls, with_last_known, with_value_before
+from airledger.operators.sightings import sightings
 from airledger.plans.airspace.grid import DegreeGrid
 from airledger.registry import query
+from airledger.sources.folders import materialize
 from airledger.sources.tables import read_history
 
-# A longer step has missed a poll, even if the polls drift.
-DROPOUT_SECONDS = POLL_INTERVAL * 3 // 2
-
 
 def dropouts_by_cell(history: DataFrame, cells_per_degree: int = 1) -> DataFrame:
-    """Per cell: the airborne steps that start in it, and those that missed at least one poll.
+    """Per cell: the steps between two airborne sightings, and those that were dropouts.
 
-    A poll that the feed itself missed raises every cell alike, so a high ``dropout_share`` points
-    to a place that lacks a receiver.
+    A dropout passes over polls that took place, for however long. A poll that the feed itself
+    missed is none, and neither is a sighting without a position. A step belongs to the cell of the
+    aircraft's last known position, which is null if it has never sent one.
     """
     grid = DegreeGrid(cells_per_degree)
-    seen = positioned_sightings(history.where(identifies_one_aircraft()), "on_ground")
-    located = seen.withColumn("cell", grid.cell_id())
-    silence = F.when(F.col("seconds") > DROPOUT_SECONDS, F.col("seconds"))
+    polls = materialize(numbered_polls(history), "polls")
+    seen = sightings(history.where(identifies_one_aircraft()), "latitude", "longitude", "on_ground")
+    cell = F.when(is_positioned(), grid.cell_id()).alias("cell")
+    seen = seen.select("icao24", "poll_time", "on_ground", cell).join(polls, "poll_time")
+    contact = F.struct("poll_time", "poll_no", "on_ground", "cell")
+    contacts = with_last_known(seen, "cell").withColumn("contact", contact)
+
+    missed = F.col("poll_no") - F.col("before.poll_no") - 1
+    silence = F.when(missed > 0, seconds_between("before.poll_time", "poll_time"))
     return (
-        steps(located, "cell", "on_ground", max_gap=MAX_FLIGHT_GAP)
-        .where(is_airborne() & is_airborne("previous.on_ground"))
-        .groupBy(*grid.coordinates_of("previous.cell"))
+        with_value_before(contacts, ["icao24"], "contact", "before")
+        .where(is_airborne() & is_airborne("before.on_ground"))
+        .groupBy(*grid.coordinates_of("before.cell"))
         .agg(
             F.count("*").alias("step_count"),
             F.count(silence).alias("dropouts"),
             (F.count(silence) / F.count("*")).alias("dropout_share"),
+            F.sum(missed).alias("missed_polls"),
             F.max(silence).alias("longest_silence"),
         )
     )

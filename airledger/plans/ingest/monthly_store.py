@@ -1,15 +1,18 @@
 """An archive of the history in declared monthly partitions, with a catch-all for other dates."""
 
 import logging
-from collections.abc import Iterable
+import uuid
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.operators.constraints import check_same_counts
 from airledger.registry import query
 from airledger.schema import BRONZE, ddl
-from airledger.sources.folders import scratch_path
+from airledger.sources.folders import Folder, materialize, scratch_path
+from airledger.sources.partitions import Month, creation_statements, rollover_statements
 from airledger.sources.tables import read_history
 
 log = logging.getLogger(__name__)
@@ -17,39 +20,84 @@ log = logging.getLogger(__name__)
 DECLARED_MONTHS = tuple(date(2026, month, 1) for month in range(6, 12))
 CATCH_ALL = "states_default"
 
+_FILED = {**BRONZE, "partition_name": "string", "generation": "string"}
+
 
 class MonthlyStore:
-    """Bronze rows, filed under ``partition_name`` by their stored ``poll_date``."""
+    """Bronze rows, filed by stored ``poll_date`` as ``partition_name=<name>/generation=<id>``.
+
+    The store keeps its own declarations, in ``_declared``; ``months`` only start a new one. Each
+    declaration is a generation, with the months that it added and a fresh catch-all. So a rollover
+    changes no published file, and takes effect by a single rename. Beside its months lie the
+    statements that give the database table ``table`` the same partitions.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, months: Iterable[date] = DECLARED_MONTHS
+        self,
+        spark: SparkSession,
+        path: str,
+        months: Iterable[date] = DECLARED_MONTHS,
+        table: str = "bronze.states",
     ) -> None:
         self.spark = spark
-        self.path = path
-        self.declared = {_partition_name(day.year, day.month): day.replace(day=1) for day in months}
+        self.folder = Folder(spark, path)
+        self.table = table
+        if not self._generations():
+            self._declare(self._new_generation(), set(map(Month.of, months)))
+
+    def months(self) -> dict[Month, str]:
+        """The declared months, each with the generation that added it."""
+        return {
+            Month(*map(int, suffix.split("_"))): generation
+            for generation in self._generations()
+            for suffix in self._declaration(generation).values_of("month")
+        }
+
+    def statements_path(self) -> str:
+        """The folder with the current ``create_table.sql`` and the last ``roll_over.sql``."""
+        return self._declaration(self._generations()[-1]).path
 
     def append(self, history: DataFrame) -> int:
         """Add the rows, and return how many of them fell into the catch-all."""
-        written = Observation()
-        strays = F.count_if(F.col("partition_name") == CATCH_ALL).alias("strays")
-        filed = history.select(*BRONZE, self._partition_of_row().alias("partition_name"))
-        filed.observe(written, strays).write.parquet(self.path, "append", "partition_name")
-        if stray_rows := written.get["strays"]:
+        stray_rows = self._file(history, self._partitions())
+        if stray_rows:
             log.warning("%d rows lie outside the declared months, in %s", stray_rows, CATCH_ALL)
         return stray_rows
 
+    def roll_over(self) -> DataFrame:
+        """Declare the catch-all's months and the one after the newest, and empty the catch-all.
+
+        Returns each partition's days, whether it was ``added``, and its rows before and after.
+        """
+        counts = self._read(self._partitions()).groupBy("partition_name", "poll_date").count()
+        before = materialize(counts, "partition-counts")
+        first_days = before.agg(F.collect_set(F.trunc("poll_date", "month"))).first()[0]
+        filled = sorted(map(Month.of, first_days))
+        added = {*filled, *(month.following for month in filled[-1:])} - self.months().keys()
+        if added:
+            generation = self._new_generation()
+            targets = {_partition_name(month): generation for month in added}
+            self._file(self._read({CATCH_ALL: self._partitions()[CATCH_ALL]}), targets)
+            strays = before.where(F.col("partition_name") == CATCH_ALL)
+            check_same_counts(strays, self._read(targets), "poll_date")
+            self._declare(generation, added)
+            log.info("%d months added; see %s for a database", len(added), self.statements_path())
+        return self._report(before, added)
+
     def read_dates(self, first: date, last: date) -> DataFrame:
         """The rows dated ``first`` to ``last``, read from the partitions that can hold them."""
-        months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
-        names = {_partition_name(month // 12, month % 12 + 1) for month in months}
-        needed = sorted({name if name in self.declared else CATCH_ALL for name in names})
-        rows = self._read().where(F.col("partition_name").isin(needed))
+        numbers = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+        names = {_partition_name(Month(number // 12, number % 12 + 1)) for number in numbers}
+        partitions = self._partitions()
+        needed = {name if name in partitions else CATCH_ALL for name in names}
+        rows = self._read({name: partitions[name] for name in needed})
         return rows.where(F.col("poll_date").between(first, last)).select(*BRONZE)
 
     def contents(self) -> DataFrame:
         """One row per declared partition and the catch-all, empty ones included."""
-        polls = self._read().groupBy("partition_name", "poll_time", "poll_date").count()
-        names = F.explode(F.lit([*self.declared, CATCH_ALL])).alias("partition_name")
+        partitions = self._partitions()
+        polls = self._read(partitions).groupBy("partition_name", "poll_time", "poll_date").count()
+        names = F.explode(F.lit(list(partitions))).alias("partition_name")
         empty = self.spark.range(1, numPartitions=1).select(names, F.lit(0).alias("count"))
         return (
             polls.unionByName(empty, allowMissingColumns=True)
@@ -62,23 +110,85 @@ class MonthlyStore:
             )
         )
 
-    def _read(self) -> DataFrame:
-        layout = {**BRONZE, "partition_name": "string"}
-        return self.spark.read.schema(ddl(layout)).parquet(self.path)
+    def _report(self, before: DataFrame, added: Collection[Month]) -> DataFrame:
+        name = F.col("partition_name")
+        year, month = (F.split_part(name, F.lit("_"), F.lit(n)).try_cast("int") for n in (2, 3))
+        from_date = F.make_date(year, month, F.lit(1))
+        earlier = before.groupBy(name).agg(F.sum("count").alias("rows_before"))
+        return self.contents().join(earlier, "partition_name", "left").select(
+            name,
+            from_date.alias("from_date"),
+            F.add_months(from_date, 1).alias("to_date"),
+            name.isin(*map(_partition_name, added)).alias("added"),
+            F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
+            F.col("row_count").alias("rows_after"),
+        )
+
+    def _file(self, history: DataFrame, partitions: dict[str, str]) -> int:
+        """Write rows to these partitions, and count those whose month is not among them."""
+        own = F.format_string("states_%04d_%02d", F.year("poll_date"), F.month("poll_date"))
+        name = F.when(own.isin(*partitions), own).otherwise(CATCH_ALL).alias("partition_name")
+        filed = history.select(*BRONZE, name).withColumn("generation", _generation_in(partitions))
+        written, strays = Observation(), F.count_if(F.col("partition_name") == CATCH_ALL)
+        writer = filed.observe(written, strays.alias("strays")).write
+        writer.parquet(self.folder.path, "append", ["partition_name", "generation"])
+        return written.get["strays"]
+
+    def _read(self, partitions: dict[str, str]) -> DataFrame:
+        rows = self.spark.read.schema(ddl(_FILED)).parquet(self.folder.path)
+        return rows.where(F.col("generation") == _generation_in(partitions))
+
+    def _partitions(self) -> dict[str, str]:
+        """The name and the generation of every partition."""
+        months = {_partition_name(month): made for month, made in self.months().items()}
+        return {**months, CATCH_ALL: self._generations()[-1]}
+
+    def _generations(self) -> list[str]:
+        return (self.folder / "_declared").values_of("generation")
+
+    def _declaration(self, generation: str) -> Folder:
+        return self.folder / "_declared" / f"generation={generation}"
+
+    def _new_generation(self) -> str:
+        """Its random part keeps what a failed rollover has written out of the next attempt."""
+        return f"{len(self._generations()):06d}-{uuid.uuid4().hex}"
+
+    def _declare(self, generation: str, added: Collection[Month]) -> None:
+        scripts = {
+            "create_table.sql": creation_statements(self.table, [*self.months(), *added]),
+            "roll_over.sql": rollover_statements(self.table, added if self._generations() else ()),
+        }
+        with self.folder.staging() as staged:
+            for month in added:
+                (staged / f"month={month.suffix}").create()
+            for name, statements in scripts.items():
+                lines = (f"{statement};\n" for statement in ("BEGIN", *statements, "COMMIT"))
+                staged.write_text(name, "".join(lines))
+            staged.move_to(self._declaration(generation))
 
-    def _partition_of_row(self) -> Column:
-        month = F.trunc("poll_date", "month")
-        named = (F.when(month == first_day, name) for name, first_day in self.declared.items())
-        return F.coalesce(*named, F.lit(CATCH_ALL))
 
+def _partition_name(month: Month) -> str:
+    return f"states_{month.suffix}"
 
-def _partition_name(year: int, month: int) -> str:
-    return f"states_{year:04d}_{month:02d}"
+
+def _generation_in(partitions: dict[str, str]) -> Column:
+    pairs = F.create_map(*(F.lit(text) for pair in partitions.items() for text in pair))
+    return pairs.cast("map<string,string>")[F.col("partition_name")]
+
+
+def _archived(spark: SparkSession, data_dir: str) -> MonthlyStore:
+    store = MonthlyStore(spark, scratch_path(spark, "monthly"))
+    store.append(read_history(spark, data_dir))
+    return store
 
 
 @query
 def bronze_monthly_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the history by month and show what each partition holds."""
-    store = MonthlyStore(spark, scratch_path(spark, "monthly"))
-    store.append(read_history(spark, data_dir))
-    return store.contents()
+    return _archived(spark, data_dir).contents()
+
+
+@query
+def bronze_month_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the history, declare the missing and the coming month, and empty the catch-all."""
+    return _archived(spark, data_dir).roll_over()

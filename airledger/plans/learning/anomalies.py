@@ -100,14 +100,15 @@ def _behaviour(history: DataFrame) -> DataFrame:
     def change(name: str) -> Column:
         return F.col(name).cast("double") - F.col(f"before.{name}")
 
+    seconds = F.col("poll_time") - F.col("before.poll_time")
     possible = F.col("moved_m") <= MAX_PLAUSIBLE_SPEED * change("time_position")
     covered_speed = F.when(possible, F.try_divide("moved_m", change("time_position")))
     measured = {
         "speed": F.col("velocity"),
         "climb_rate": F.col("vertical_rate"),
-        "height_change": change("baro_altitude") / change("poll_time"),
-        "acceleration": change("velocity") / change("poll_time"),
-        "turn_rate": signed_degrees(change("true_track")) / change("poll_time"),
+        "height_change": change("baro_altitude") / seconds,
+        "acceleration": change("velocity") / seconds,
+        "turn_rate": signed_degrees(change("true_track")) / seconds,
         "speed_mismatch": covered_speed - (F.col("velocity") + F.col("before.velocity")) / 2,
     }
     band = F.floor(clamped(F.abs("baro_altitude") / _BAND_M, -1, _TOP_BAND, missing=-1))

@@ -1,130 +1,170 @@
-"""Corridors: clusters of whole flights whose paths have a similar shape."""
+"""Corridors: groups of whole flights that follow one path within a given width.
 
-import math
+Every path is resampled to waypoints at equal distances. Flights that pass through the same small
+cells are first merged into a *bundle*, so a busy route costs no more than a quiet one. A grid join
+on both ends finds the bundles near each other, and each follows its busiest neighbour. The number
+of corridors thus comes from the traffic.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.geo import distance_m, position
+from airledger.functions.geo import EARTH_RADIUS_M, distance_m, is_positioned, position
 from airledger.functions.labels import MAX_PLAUSIBLE_SPEED, identifies_one_aircraft, is_airborne
+from airledger.functions.values import ColumnOrName, column
+from airledger.operators.joins import salted_join
+from airledger.operators.kernels import resample_paths
+from airledger.operators.proximity import CELL, with_cell, with_cells_in_reach
 from airledger.operators.sequences import (
     MAX_FLIGHT_GAP,
     RUN_KEY,
     run_pieces,
-    so_far,
     with_previous,
     with_run_start,
 )
-from airledger.operators.sightings import positioned_sightings
+from airledger.operators.sightings import sightings
 from airledger.registry import query
 from airledger.sources.folders import materialize, scratch_path
 from airledger.sources.tables import read_history
 
-WAYPOINTS = 6
-MAX_CORRIDORS = 200
+WAYPOINTS = 17
 
-# Fewer sightings than this do not show the shape of a path.
-MIN_SIGHTINGS = 3
+# About what an airliner flies from one poll to the next, and so how well a path's ends are known.
+WIDTH_M = 60_000.0
+
+# The waypoints whose cells make a bundle.
+_ANCHORS = (0, WAYPOINTS // 2, WAYPOINTS - 1)
+
+_BUNDLES_PER_SALT = 500
 
 
 def find_corridors(
-    history: DataFrame, corridors_path: str, corridors: int | None = None
+    history: DataFrame, corridors_path: str, width_m: float = WIDTH_M, min_flights: int = 2
 ) -> DataFrame:
-    """Assign each flight to a corridor, and store the corridors at ``corridors_path``.
+    """Give every flight its corridor, if it has one, and store the corridors at ``corridors_path``.
 
-    Flights are clustered by evenly spaced waypoints, so the two directions of a route are different
-    corridors. A flight's row shows its corridor's size and ``typical_path`` (the mean waypoints, as
-    WKT) and its own mean distance from that path. Unless given, the number of corridors grows with
-    the root of the number of flights.
+    All flights of a corridor stay within ``width_m`` of one leading path, from start to end, so the
+    two directions of a route are different corridors. A flight's row shows its corridor's size and
+    ``typical_path`` (the mean waypoints, as WKT) and its own mean distance from that path. These
+    are null for a flight that never gets ``width_m`` from its start, or has too few companions.
     """
-    shape = F.concat(*(_unit_vector(F.col("waypoints")[n]) for n in range(WAYPOINTS)))
-    flights = materialize(flight_waypoints(history).withColumn("shape", shape), "flight-paths")
-    if flight_count := flights.count():
-        wanted = corridors or min(math.isqrt(flight_count), MAX_CORRIDORS)
-        vectors = flights.withColumn("features", array_to_vector("shape"))
-        estimator = KMeans(k=max(wanted, 2), predictionCol="corridor_no", maxIter=15, seed=0)
-        assigned = estimator.fit(vectors).transform(vectors)
-    else:
-        assigned = flights.withColumn("corridor_no", F.lit(0))
-
-    found = assigned.groupBy("corridor_no").agg(
-        F.count("*").alias("corridor_flights"),
-        F.array(*map(_mean_waypoint, range(WAYPOINTS))).alias("typical_waypoints"),
+    flights = flight_paths(history)
+    start = F.flatten(F.array_repeat(F.slice("path", 1, 3), WAYPOINTS))
+    travels = F.array_max(_offsets_m("path", start)) > width_m
+    axes = (F.col("path")[3 * anchor + axis] for anchor in _ANCHORS for axis in range(3))
+    bundle = F.xxhash64(*(F.floor(axis * EARTH_RADIUS_M / (width_m / 2)) for axis in axes))
+    flights = materialize(flights.withColumn("bundle", F.when(travels, bundle)), "flight-paths")
+
+    members = (
+        flights.join(_leaders(_mean_paths(flights, "bundle"), width_m), "bundle")
+        .where(F.array_max(_offsets_m("path", "leading_path")) <= width_m)
+        .select("icao24", "first_seen", "corridor_id", "path")
+    )
+    members = materialize(members, "corridor-members")
+    found = _mean_paths(members, "corridor_id").where(F.col("flights") >= min_flights)
+    found = found.select(
+        "corridor_id",
+        F.col("flights").alias("corridor_flights"),
+        F.col("path").alias("mean_path"),
+        _line_string().alias("typical_path"),
     )
     found.write.parquet(corridors_path)
     stored = history.sparkSession.read.schema(found.schema).parquet(corridors_path)
 
-    own, typical = F.col("waypoints"), F.col("typical_waypoints")
-    total_offset = sum(distance_m(own[n], typical[n]) for n in range(WAYPOINTS))
-    return assigned.join(stored.withColumn("typical_path", _line_string()), "corridor_no").select(
+    total_offset = F.aggregate(_offsets_m("path", "mean_path"), F.lit(0.0), lambda a, b: a + b)
+    placed = members.join(stored, "corridor_id").withColumn("deviation_m", total_offset / WAYPOINTS)
+    return flights.drop("path").join(placed, ["icao24", "first_seen"], "left").select(
         "icao24",
         "first_seen",
         "last_seen",
-        "corridor_no",
+        "corridor_id",
         "corridor_flights",
-        (total_offset / WAYPOINTS).alias("deviation_m"),
+        "deviation_m",
         "typical_path",
     )
 
 
-def flight_waypoints(history: DataFrame) -> DataFrame:
-    """One row per flight with ``WAYPOINTS`` of its positions, evenly spaced from first to last.
+def flight_paths(history: DataFrame) -> DataFrame:
+    """One row per flight, with a ``path`` of three numbers for each of its ``WAYPOINTS``.
 
     Shared addresses have no path of their own, and positions reached by an impossible step are
-    passed over. Each day's piece of a flight picks its own waypoints; no whole flight is gathered.
+    passed over. The path is null for a flight without any position.
     """
-    seen = positioned_sightings(history.where(identifies_one_aircraft()), "on_ground")
-    seen = seen.where(F.col("on_ground").isNotNull())
-    linked = with_previous(seen, "latitude", "longitude", "on_ground", max_gap=MAX_FLIGHT_GAP)
+    fields = ("latitude", "longitude", "on_ground")
+    seen = sightings(history.where(identifies_one_aircraft()), *fields)
+    linked = with_previous(seen.where("on_ground IS NOT NULL"), *fields, max_gap=MAX_FLIGHT_GAP)
     reach = MAX_PLAUSIBLE_SPEED * (F.col("poll_time") - F.col("previous.poll_time"))
-    plausible = F.col("previous").isNull() | (distance_m("previous", position()) <= reach)
-    point = F.when(plausible, F.struct("poll_time", "latitude", "longitude"))
+    jumped = (distance_m("previous", position()) > reach).eqNullSafe(True)
+    point = F.when(is_positioned() & ~jumped, F.struct("poll_time", "latitude", "longitude"))
     pieces = run_pieces(
         with_run_start(linked.where(is_airborne()), ~F.col("previous.on_ground").eqNullSafe(False)),
-        F.sort_array(F.collect_list(point)).alias("points"),
+        F.collect_list(point).alias("points"),
         max_gap=MAX_FLIGHT_GAP,
     )
 
-    flight, size = Window.partitionBy(*RUN_KEY), F.size("points")
-    counted = pieces.withColumns(
-        {
-            "total": F.sum(size).over(flight),
-            "before": F.sum(size).over(so_far(flight.orderBy("first_seen"))) - size,
-        }
-    )
-    places = (F.round((F.col("total") - 1) * n / (WAYPOINTS - 1)) for n in range(WAYPOINTS))
-    picked = F.array(*(F.get("points", (place - F.col("before")).cast("int")) for place in places))
-    return (
-        counted.where(F.col("total") >= MIN_SIGHTINGS)
-        .groupBy(*RUN_KEY)
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sort_array(F.flatten(F.collect_list(F.array_compact(picked)))).alias("waypoints"),
-        )
-        .select("icao24", "first_seen", "last_seen", "waypoints")
+    @F.arrow_udf("array<double>")
+    def resampled(points: pa.Array) -> pa.Array:
+        return resample_paths(points, WAYPOINTS)
+
+    flights = pieces.groupBy(*RUN_KEY).agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sort_array(F.flatten(F.collect_list("points"))).alias("points"),
     )
+    return flights.select("icao24", "first_seen", "last_seen", resampled("points").alias("path"))
+
+
+def _leaders(bundles: DataFrame, width_m: float) -> DataFrame:
+    """For each bundle, the neighbour with the most flights around it, which may be itself."""
+    bundles = materialize(bundles, "bundles")
+    probes, others = bundles.drop("flights"), bundles
+    for name, waypoint in (("origin", 0), ("destination", WAYPOINTS - 1)):
+        place, cell = _position_of(waypoint), F.struct(*CELL).alias(name)
+        reached = with_cells_in_reach(probes.withColumns(place), width_m, 2 * width_m)
+        probes = reached.select(*probes.columns, cell)
+        others = with_cell(others.withColumns(place), 2 * width_m).select(*others.columns, cell)
+
+    others = others.withColumnsRenamed({"bundle": "corridor_id", "path": "leading_path"})
+    pairs = salted_join(probes, others, ["origin", "destination"], _BUNDLES_PER_SALT)
+    pairs = pairs.where(F.array_max(_offsets_m("path", "leading_path")) <= width_m)
+    pairs = materialize(pairs.select("bundle", "corridor_id", "flights"), "neighbouring-bundles")
+
+    traffic = pairs.groupBy("bundle").agg(F.sum("flights")).toDF("corridor_id", "traffic")
+    busiest = F.max(F.struct("traffic", "corridor_id"))["corridor_id"].alias("corridor_id")
+    chosen = pairs.join(traffic, "corridor_id").groupBy("bundle").agg(busiest)
+    paths = bundles.select("bundle", "path").toDF("corridor_id", "leading_path")
+    return chosen.join(paths, "corridor_id")
+
+
+def _mean_paths(flights: DataFrame, key: str) -> DataFrame:
+    """For each non-null key, its number of ``flights`` and their mean ``path``."""
+    means = ", ".join(f"avg(path[{place}])" for place in range(3 * WAYPOINTS))
+    keyed = flights.where(F.col(key).isNotNull()).groupBy(key)
+    return keyed.agg(F.count("*").alias("flights"), F.expr(f"array({means}) AS path"))
+
+
+def _offsets_m(one: ColumnOrName, other: ColumnOrName) -> Column:
+    """The straight distance between two paths at each waypoint."""
+    one, other = column(one), column(other)
 
+    def offset(first: Column) -> Column:
+        squares = ((one[first + axis] - other[first + axis]) ** 2 for axis in range(3))
+        return EARTH_RADIUS_M * F.sqrt(sum(squares))
 
-def _unit_vector(at: Column) -> Column:
-    """A position as a point in space, where distances and means hold across the date line."""
-    north, east = F.radians(at.latitude), F.radians(at.longitude)
-    return F.array(F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
+    return F.transform(F.lit(list(range(0, 3 * WAYPOINTS, 3))), offset)
 
 
-def _mean_waypoint(number: int) -> Column:
-    x, y, z = (F.avg(F.col("shape")[3 * number + axis]) for axis in range(3))
-    latitude, longitude = F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
-    return F.struct(latitude.alias("latitude"), longitude.alias("longitude"))
+def _position_of(waypoint: Column | int) -> dict[str, Column]:
+    x, y, z = (F.col("path")[3 * waypoint + axis] for axis in range(3))
+    return {"longitude": F.degrees(F.atan2(y, x)), "latitude": F.degrees(F.atan2(z, F.hypot(x, y)))}
 
 
 def _line_string() -> Column:
-    def text(at: Column) -> Column:
-        return F.format_string("%.4f %.4f", at.longitude, at.latitude)
+    def text(waypoint: Column) -> Column:
+        return F.format_string("%.4f %.4f", *_position_of(waypoint).values())
 
-    points = F.array_join(F.transform("typical_waypoints", text), ", ")
+    points = F.array_join(F.transform(F.lit(list(range(WAYPOINTS))), text), ", ")
     return F.format_string("LINESTRING (%s)", points)
 
 

@@ -19,8 +19,6 @@ from airledger.sources.tables import read_history
 SCALES = {"velocity": 100.0, "baro_altitude": 4_000.0, "vertical_rate": 5.0}
 
 _AXES = [f"scaled_{name}" for name in SCALES]
-_BINS_PER_UNIT = 8
-_SUMMARY_POINTS = 20_000
 
 # A fit that leaves more of the spread unexplained is tried again from another start.
 _ACCEPTED_SPREAD = 0.2
@@ -48,26 +46,17 @@ def cluster_states(history: DataFrame, centres_path: str, clusters: int = 6) ->
 
 
 def _fit(points: DataFrame, clusters: int) -> KMeansModel | None:
-    """K-means over the weighted means of fine bins: every point counts, but is read only once."""
-    bins = points.groupBy(*(F.floor(F.col(axis) * _BINS_PER_UNIT) for axis in _AXES))
-    bins = bins.agg(*(F.avg(axis).alias(axis) for axis in _AXES), F.count("*").alias("weight"))
-    bins = materialize(bins.select(*_AXES, "weight"), "flight-state-bins")
-    spreads = (f"sum(weight * {a} * {a}) - pow(sum(weight * {a}), 2) / sum(weight)" for a in _AXES)
-    total, spread = bins.selectExpr("sum(weight)", " + ".join(spreads)).first()
-    if not total:
+    """K-means over all points. Its precision follows their spread, however close they lie."""
+    variances = " + ".join(f"var_pop({axis})" for axis in _AXES)
+    count, variance = points.selectExpr("count(*)", variances).first()
+    if not count:
         return None
 
-    # Spark ML draws its starting centres without regard to weight, so heavy bins are split up.
-    parts = F.ceil(F.col("weight") * min(1.0, _SUMMARY_POINTS / total)).cast("int")
-    shares = F.explode(F.array_repeat(F.col("weight") / parts, parts)).alias("weight")
-    summary = bins.select(feature_vector(_AXES), shares)
-    fits = []
+    features, tolerance, fits = points.select(feature_vector(_AXES)), 0.01 * variance**0.5, []
     for seed in range(_MAX_STARTS):
-        estimator = KMeans(
-            k=clusters, weightCol="weight", predictionCol="cluster_no", tol=0.02, seed=seed
-        )
-        fits.append(estimator.fit(summary))
-        if fits[-1].summary.trainingCost <= _ACCEPTED_SPREAD * spread:
+        estimator = KMeans(k=clusters, predictionCol="cluster_no", tol=tolerance, seed=seed)
+        fits.append(estimator.fit(features))
+        if fits[-1].summary.trainingCost <= _ACCEPTED_SPREAD * count * variance:
             break
     return min(fits, key=lambda model: model.summary.trainingCost)
 

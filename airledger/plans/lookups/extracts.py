@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.errors import SettingsError
-from airledger.functions.clock import DAY, HOUR
+from airledger.functions.clock import DAY, HOUR, epoch_literal, shifted
 from airledger.functions.geo import POLLED_BOX, BoundingBox
 from airledger.functions.labels import (
     emergency_type,
@@ -19,10 +19,10 @@ from airledger.functions.labels import (
 )
 from airledger.operators.carriers import with_carrier
 from airledger.operators.regions import with_region
-from airledger.operators.sightings import epoch_literal, newest_poll, rows_of_poll, sightings
+from airledger.operators.sightings import newest_poll, rows_of_poll, sightings
 from airledger.registry import query
 from airledger.schema import STATE
-from airledger.sources.tables import read_history, read_table
+from airledger.sources.tables import read_history, read_recent_history, read_table
 
 # The longest windows that a look-up may ask for: about all aircraft, and about a single one.
 MAX_TRAFFIC_WINDOW = 2 * HOUR
@@ -41,7 +41,13 @@ def rows_of_polls(
 ) -> DataFrame:
     """The rows polled in the ``seconds`` up to ``end``, which is the newest poll by default."""
     last = epoch_literal(newest_poll(history) if end is None else end)
-    return history.where(F.col("poll_time").between(last - seconds, last))
+    return history.where(F.col("poll_time").between(shifted(last, -seconds), last))
+
+
+def first_usable_address(history: DataFrame, poll_time: int | None) -> str | None:
+    """The smallest non-empty address of a poll."""
+    usable = rows_of_poll(history, poll_time).where(F.col("icao24") != "")
+    return usable.agg(F.min("icao24")).first()[0]
 
 
 def track_of(
@@ -56,8 +62,7 @@ def track_of(
         raise SettingsError(f"a track window lasts 0 to {MAX_TRACK_WINDOW} seconds, not {seconds}")
     if icao24 is None:
         last_poll = newest_poll(history if end is None else rows_of_polls(history, end, seconds))
-        usable = rows_of_poll(history, last_poll).where(F.col("icao24") != "")
-        icao24 = usable.agg(F.min("icao24")).first()[0]
+        icao24 = first_usable_address(history, last_poll)
         end = last_poll if end is None else end
     rows = rows_of_polls(history, end, seconds).where(F.col("icao24") == F.lit(icao24))
     point_no = F.row_number().over(Window.partitionBy("icao24").orderBy("poll_time"))
@@ -103,7 +108,8 @@ def bounding_box_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def poll_range_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """All state vectors of the last two hours."""
-    return rows_of_polls(read_history(spark, data_dir)).select(*STATE)
+    _, rows = read_recent_history(spark, data_dir, MAX_TRAFFIC_WINDOW)
+    return rows.select(*STATE)
 
 
 @query
@@ -115,7 +121,8 @@ def emergency_squawk_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def aircraft_track_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 24 hours of the first usable address of the newest poll."""
-    return track_of(read_history(spark, data_dir))
+    now, rows = read_recent_history(spark, data_dir, DAY)
+    return track_of(rows, first_usable_address(rows, now), now)
 
 
 @query

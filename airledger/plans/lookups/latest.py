@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.clock import epoch_literal, seconds_between
 from airledger.functions.geo import is_positioned
-from airledger.operators.sightings import epoch_literal, newest_poll, rows_of_poll, sightings
+from airledger.operators.sightings import newest_poll, rows_of_poll, sightings
 from airledger.registry import query
 from airledger.schema import STATE
-from airledger.sources.tables import read_history
+from airledger.sources.tables import read_history, read_recent_history
 
 
-def newest_snapshot(history: DataFrame) -> DataFrame:
-    """The state fields of every aircraft in the newest poll."""
-    return sightings(rows_of_poll(history, newest_poll(history)), *STATE).select(*STATE)
+def snapshot_at(history: DataFrame, poll_time: int | None) -> DataFrame:
+    """The state fields of every aircraft in one poll."""
+    return sightings(rows_of_poll(history, poll_time), *STATE).select(*STATE)
 
 
 def last_known(history: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def last_known(history: DataFrame) -> DataFrame:
     seen = sightings(history, "callsign", "on_ground", "squawk", "latitude", "longitude")
     state = F.struct(F.col("poll_time").alias("last_seen"), "callsign", "on_ground", "squawk")
     place = F.struct(F.col("poll_time").alias("position_seen"), "latitude", "longitude")
-    age = epoch_literal(newest_poll(history)) - F.col("state.last_seen")
+    age = seconds_between("state.last_seen", epoch_literal(newest_poll(history)))
     return (
         seen.groupBy("icao24")
         .agg(F.max(state).alias("state"), F.max(F.when(is_positioned(), place)).alias("place"))
@@ -31,7 +32,8 @@ def last_known(history: DataFrame) -> DataFrame:
 @query
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of every aircraft right now: the newest poll, free of repeats."""
-    return newest_snapshot(read_history(spark, data_dir))
+    now, rows = read_recent_history(spark, data_dir)
+    return snapshot_at(rows, now)
 
 
 @query

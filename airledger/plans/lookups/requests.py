@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import DAY, HOUR, block_of
+from airledger.functions.clock import DAY, HOUR, block_of, epoch_literal, seconds_between
 from airledger.functions.labels import is_airborne
 from airledger.functions.values import nan_to_null
 from airledger.operators.joins import join_polls_between, narrowed_to, salted_join
 from airledger.operators.sequences import return_counts
-from airledger.operators.sightings import epoch_literal, sightings
+from airledger.operators.sightings import sightings
 from airledger.plans.lookups.extracts import MAX_TRACK_WINDOW, MAX_TRAFFIC_WINDOW
 from airledger.registry import query
 from airledger.sources.folders import materialize
@@ -25,7 +25,7 @@ def answer_track_requests(
     A request takes the days that it covers entirely from daily totals and meets single sightings
     only on its first and last day. Days that very many requests ask about are salted.
     """
-    asked = _with_status(requests.where(F.col("icao24").isNotNull()), MAX_TRACK_WINDOW)
+    asked = with_status(requests.where(F.col("icao24").isNotNull()), MAX_TRACK_WINDOW)
     granted = asked.where(F.col("status") == "ok")
     first_day, last_day = block_of("begin_time", DAY), block_of("end_time", DAY)
     days = granted.select(
@@ -65,10 +65,10 @@ def answer_window_requests(requests: DataFrame, history: DataFrame) -> DataFrame
     lies outside. So the history shrinks to counts per pair of polls before it meets any request,
     and requests that cover the same polls are answered once.
     """
-    asked = _with_status(requests.where(F.col("icao24").isNull()), MAX_TRAFFIC_WINDOW)
+    asked = with_status(requests.where(F.col("icao24").isNull()), MAX_TRAFFIC_WINDOW)
     granted = asked.where(F.col("status") == "ok")
 
-    recent = F.col("poll_time") - F.col("seen_before") <= MAX_TRAFFIC_WINDOW
+    recent = seconds_between("seen_before", "poll_time") <= MAX_TRAFFIC_WINDOW
     returns = (
         return_counts(_in_reach(history, granted))
         .groupBy("poll_time", F.when(recent, F.col("seen_before")).alias("seen_before"))
@@ -101,7 +101,8 @@ def answer_window_requests(requests: DataFrame, history: DataFrame) -> DataFrame
     return answered.select("request_id", "status", answer("polls"), answer("aircraft"))
 
 
-def _with_status(requests: DataFrame, max_seconds: int) -> DataFrame:
+def with_status(requests: DataFrame, max_seconds: int) -> DataFrame:
+    """Add ``status``: ``invalid`` for missing or reversed bounds, else ``too_long`` or ``ok``."""
     begin, end = F.col("begin_time"), F.col("end_time")
     status = (
         F.when(begin.isNull() | end.isNull() | (begin > end), "invalid")

@@ -10,13 +10,7 @@ from airledger.functions.labels import POSITION_SOURCES, emergency_type
 from airledger.functions.values import any_null, any_too_long, finite
 from airledger.operators.sightings import SIGHTING_KEY
 from airledger.registry import query
-from airledger.schema import (
-    BOARD_REQUIRED,
-    BOARD_TEXT_LIMITS,
-    BRONZE_REQUIRED,
-    STATE,
-    TEXT_LIMITS,
-)
+from airledger.schema import BOARD_REQUIRED, BOARD_TEXT_LIMITS, BRONZE_REQUIRED, STATE, TEXT_LIMITS
 from airledger.sources.tables import read_history, read_table
 
 MEASUREMENTS = tuple(name for name, data_type in STATE.items() if data_type == "double")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import utc_day
+from airledger.functions.clock import shifted, utc_day
 from airledger.functions.labels import source_name
 from airledger.functions.values import any_null
 from airledger.operators.sightings import SIGHTING_KEY, sightings
@@ -17,7 +17,7 @@ def coverage_by_source(history: DataFrame, stale_after: int = STALE_POSITION_SEC
     """Sightings per UTC day and positioning technique, with missing and stale positions."""
     seen = sightings(history, "position_source", "latitude", "longitude", "time_position")
     missing = any_null(["latitude", "longitude"])
-    stale = F.col("time_position") < F.col("poll_time") - stale_after
+    stale = F.col("time_position") < shifted("poll_time", -stale_after)
     source = F.coalesce(source_name(), F.lit("unknown"))
     return seen.groupBy(utc_day().alias("utc_day"), source.alias("source_name")).agg(
         F.count("*").alias("sightings"),

@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import HOUR, POLL_INTERVAL, block_of, block_start
+from airledger.functions.clock import (
+    HOUR,
+    POLL_INTERVAL,
+    block_of,
+    block_start,
+    seconds_between,
+    shifted,
+)
 from airledger.operators.sequences import so_far, with_value_before
 from airledger.registry import query
 from airledger.schema import VECTOR
@@ -23,7 +30,7 @@ def freshness(history: DataFrame) -> DataFrame:
 
 def lag_by_hour(history: DataFrame, late_after: int = LATE_LOAD_SECONDS) -> DataFrame:
     """Seconds from poll to storage per hour. Percentiles are exact and come from a histogram."""
-    lag = (F.unix_seconds("ingested_at") - F.col("poll_time")).alias("lag")
+    lag = seconds_between("poll_time", F.unix_seconds("ingested_at")).alias("lag")
     histogram = history.groupBy(block_start("poll_time", HOUR).alias("hour_start"), lag).count()
     hour = Window.partitionBy("hour_start")
     cumulative = histogram.withColumns(
@@ -58,8 +65,8 @@ def health_by_poll(history: DataFrame) -> DataFrame:
         F.count_if("conflicting").alias("conflicting_aircraft"),
     )
     loads = history.groupBy("poll_time").agg(F.count_distinct("ingested_at").alias("loads"))
-    gap = F.col("poll_time") - F.col("previous_poll")
-    intervals = block_of(gap + POLL_INTERVAL // 2, POLL_INTERVAL)
+    gap = seconds_between("previous_poll", "poll_time")
+    intervals = block_of(shifted(gap, POLL_INTERVAL // 2), POLL_INTERVAL)
     gaps = with_value_before(loads, [], "poll_time", "previous_poll").select(
         "poll_time",
         "loads",

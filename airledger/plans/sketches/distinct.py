@@ -29,7 +29,7 @@ def store_daily_summaries(history: DataFrame, path: str) -> DataFrame:
 
 
 def estimate_periods(summaries: DataFrame) -> DataFrame:
-    """Rows and estimated aircraft for each day, each month and overall."""
+    """Rows and estimated aircraft for each day, each month and overall, which may be 0."""
 
     def period(grain: str, name: Column) -> Column:
         return F.struct(F.lit(grain).alias("grain"), name.alias("period_name"))
@@ -37,8 +37,12 @@ def estimate_periods(summaries: DataFrame) -> DataFrame:
     day = F.col("utc_day").cast("string")
     month = F.substring_index(day, "-", 2)
     periods = F.array(period("day", day), period("month", month), period("all", F.lit("all")))
+    overall = summaries.sparkSession.range(1, numPartitions=1).selectExpr(
+        "'all' AS grain", "'all' AS period_name", "0L AS row_count"
+    )
     return (
         summaries.select("*", F.inline(periods))
+        .unionByName(overall, allowMissingColumns=True)
         .groupBy("grain", "period_name")
         .agg(
             F.sum("row_count").alias("row_count"),

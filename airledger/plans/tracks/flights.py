@@ -1,7 +1,5 @@
 """Flights: cutting sightings into legs, and finding the airfields at their ends."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,41 +23,12 @@ from airledger.sources.tables import read_history, read_table
 # An aircraft on the ground is at an airfield if it is at most this far from it.
 AIRFIELD_REACH_M = 5_000.0
 
+_LEG_FIELDS = ("callsign", "latitude", "longitude", "baro_altitude", "on_ground")
+
 
 def cut_into_legs(history: DataFrame) -> DataFrame:
     """One row per unbroken run of airborne sightings, with the callsign that it used most."""
-    seen = sightings(history, "callsign", "baro_altitude", "on_ground")
-    seen = seen.withColumn("callsign", F.when(is_airborne(), normal_callsign()))
-    pieces = _flight_pieces(
-        seen,
-        [],
-        F.max(F.when(is_airborne(), F.col("poll_time"))).alias("last_airborne"),
-        F.count_if(is_airborne()).alias("sightings"),
-        F.max(F.when(is_airborne(), nan_to_null("baro_altitude"))).alias("max_altitude"),
-        F.max(F.col("previous.on_ground").eqNullSafe(True)).alias("took_off"),
-        F.max("on_ground").alias("landed"),
-        by=["callsign"],
-    )
-    greatest = ("last_airborne", "max_altitude", "took_off", "landed")
-    totals = [F.max(name).alias(name) for name in greatest]
-    totals.append(F.sum("sightings").alias("sightings"))
-    usage = F.when(F.col("callsign").isNotNull(), F.struct(-F.col("sightings"), "callsign"))
-    return (
-        pieces.groupBy(*RUN_KEY, "callsign")
-        .agg(*totals)
-        .groupBy(*RUN_KEY)
-        .agg(*totals, F.min(usage)["callsign"].alias("callsign"))
-        .selectExpr(
-            "icao24",
-            "run_start AS first_seen",
-            "last_airborne AS last_seen",
-            "sightings",
-            "callsign",
-            "max_altitude",
-            "took_off",
-            "landed",
-        )
-    )
+    return _legs(sightings(history, *_LEG_FIELDS)).drop("departure", "arrival")
 
 
 def count_movements(history: DataFrame, airfields: DataFrame) -> DataFrame:
@@ -80,45 +49,20 @@ def count_movements(history: DataFrame, airfields: DataFrame) -> DataFrame:
 
 
 def log_flights(history: DataFrame, airfields: DataFrame) -> DataFrame:
-    """One row per positioned flight, with its last callsign and the airfields at its ends.
+    """The legs of :func:`cut_into_legs`, with the airfields at their ends.
 
-    ``departed_at`` and ``arrived_at`` are the polls of the ground rows around it. They and the
-    airfields are null where the aircraft entered or left coverage in the air.
+    ``departed_at`` and ``arrived_at`` are the polls of the ground rows around a leg, and null where
+    the aircraft entered or left coverage in the air. An airfield is also null if that ground row
+    has no position or is at none.
     """
-    place = ("latitude", "longitude")
-    seen = positioned_sightings(history, "on_ground", "callsign")
-    airborne_poll = F.when(is_airborne(), F.col("poll_time"))
-    named = is_airborne() & F.col("callsign").isNotNull()
-    latest = {
-        "last_airborne": airborne_poll,
-        "named": F.when(named, F.struct("poll_time", "callsign")),
-        "departure": F.when(F.col("previous.on_ground"), F.col("previous")),
-        "arrival": F.when(F.col("on_ground"), F.struct("poll_time", *place)),
-    }
-    pieces = _flight_pieces(
-        seen.withColumn("callsign", normal_callsign()),
-        place,
-        *(F.max(value).alias(name) for name, value in latest.items()),
-    )
-    flights = pieces.groupBy(*RUN_KEY).agg(*(F.max(name).alias(name) for name in latest))
-    flights = _with_airfield(flights, "departure", airfields, "origin_id")
-    return _with_airfield(flights, "arrival", airfields, "destination_id").selectExpr(
-        "icao24",
-        "run_start AS first_seen",
-        "last_airborne AS last_seen",
-        "named.callsign",
-        "departure.poll_time AS departed_at",
-        "origin_id",
-        "arrival.poll_time AS arrived_at",
-        "destination_id",
-    )
+    return _with_ends(_legs(sightings(history, *_LEG_FIELDS)), airfields).drop("max_altitude")
 
 
 def count_routes(history: DataFrame, airfields: DataFrame) -> DataFrame:
-    """Flights that were seen from one airfield to another, per ordered pair of airfields."""
+    """Flights whose positions lead from one airfield to another, per ordered pair of airfields."""
     route = ["origin_id", "destination_id"]
     return (
-        log_flights(history, airfields)
+        _with_ends(_legs(positioned_sightings(history, *_LEG_FIELDS)), airfields)
         .dropna(subset=route)
         .groupBy(*route)
         .agg(
@@ -129,21 +73,69 @@ def count_routes(history: DataFrame, airfields: DataFrame) -> DataFrame:
     )
 
 
-def _flight_pieces(
-    seen: DataFrame, remembered: Sequence[str], *aggregates: Column, by: Sequence[str] = ()
-) -> DataFrame:
-    """Aggregate runs that consist of a leg's airborne rows and the ground row that ends it."""
+def _legs(seen: DataFrame) -> DataFrame:
+    """Legs with the ground rows around them. A run is a leg and the ground row that ends it."""
+    place = ("latitude", "longitude")
     known = seen.where(F.col("on_ground").isNotNull())
-    linked = with_previous(known, "on_ground", *remembered, max_gap=MAX_FLIGHT_GAP)
+    known = known.withColumn("callsign", F.when(is_airborne(), normal_callsign()))
+    linked = with_previous(known, "on_ground", *place, max_gap=MAX_FLIGHT_GAP)
     was_airborne = F.col("previous.on_ground").eqNullSafe(False)
-    runs = with_run_start(linked.where(is_airborne() | was_airborne), ~was_airborne)
-    return run_pieces(runs, *aggregates, max_gap=MAX_FLIGHT_GAP, by=by)
+    greatest = {
+        "last_airborne": F.when(is_airborne(), F.col("poll_time")),
+        "max_altitude": F.when(is_airborne(), nan_to_null("baro_altitude")),
+    }
+    # A run has one ground row at either end at most, so its fields can be aggregated one by one.
+    for name in ("poll_time", *place):
+        greatest[f"departure_{name}"] = F.when(F.col("previous.on_ground"), F.col("previous")[name])
+        greatest[f"arrival_{name}"] = F.when(F.col("on_ground"), F.col(name))
+    pieces = run_pieces(
+        with_run_start(linked.where(is_airborne() | was_airborne), ~was_airborne),
+        F.count_if(is_airborne()).alias("sightings"),
+        *(F.max(value).alias(name) for name, value in greatest.items()),
+        max_gap=MAX_FLIGHT_GAP,
+        by=["callsign"],
+    )
+
+    def ground_row(end: str) -> Column:
+        fields = (F.col(f"{end}_{name}").alias(name) for name in ("poll_time", *place))
+        return F.struct(*fields).alias(end)
+
+    totals = [F.sum("sightings").alias("sightings"), *(F.max(n).alias(n) for n in greatest)]
+    usage = F.when(F.col("callsign").isNotNull(), F.struct(-F.col("sightings"), "callsign"))
+    return (
+        pieces.groupBy(*RUN_KEY, "callsign")
+        .agg(*totals)
+        .groupBy(*RUN_KEY)
+        .agg(*totals, F.min(usage)["callsign"].alias("callsign"))
+        .select(
+            "icao24",
+            F.col("run_start").alias("first_seen"),
+            F.col("last_airborne").alias("last_seen"),
+            "sightings",
+            "callsign",
+            "max_altitude",
+            F.col("departure_poll_time").isNotNull().alias("took_off"),
+            F.col("arrival_poll_time").isNotNull().alias("landed"),
+            *map(ground_row, ("departure", "arrival")),
+        )
+    )
+
+
+def _with_ends(legs: DataFrame, airfields: DataFrame) -> DataFrame:
+    """Put the airfields and the times of the ground rows in the place of these rows."""
+    legs = _with_airfield(legs, "departure", airfields, "origin_id")
+    legs = _with_airfield(legs, "arrival", airfields, "destination_id")
+    times = {"departed_at": F.col("departure.poll_time"), "arrived_at": F.col("arrival.poll_time")}
+    return legs.withColumns(times).drop("departure", "arrival")
 
 
 def _with_airfield(rows: DataFrame, place: str, airfields: DataFrame, id_name: str) -> DataFrame:
     """Add the id of the airfield that the position ``place`` is at, or null."""
     sites = airfields.where(is_positioned()).withColumnRenamed("airfield_id", "id")
     points = rows.select("*", f"{place}.latitude", f"{place}.longitude")
+    points = points.withColumns(
+        {name: F.when(is_positioned(), F.col(name)) for name in ("latitude", "longitude")}
+    )
     return with_nearest_site(points, sites, id_name, AIRFIELD_REACH_M).drop("latitude", "longitude")
 
 

@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import DAY, POLL_INTERVAL, block_of
+from airledger.functions.clock import POLL_INTERVAL
 from airledger.functions.values import nan_to_null
 from airledger.operators.kernels import thin_lines
 from airledger.operators.sequences import RUN_KEY, run_pieces, with_previous, with_run_start
@@ -20,7 +20,8 @@ def resample_tracks(history: DataFrame, interval: int = POLL_INTERVAL) -> DataFr
     place = ("latitude", "longitude", "baro_altitude")
     linked = with_previous(positioned_sightings(history, "baro_altitude"), *place)
     poll_time, start, grid_time = map(F.col, ("poll_time", "previous.poll_time", "grid_time"))
-    first = (block_of(F.coalesce(start, poll_time - 1), interval) + 1) * interval
+    earliest = F.coalesce(start + 1, poll_time)
+    first = F.try_add(earliest, (interval - F.pmod(earliest, F.lit(interval))) % interval)
     interpolated = grid_time != poll_time
 
     def at_grid_time(name: str) -> Column:
@@ -36,20 +37,16 @@ def resample_tracks(history: DataFrame, interval: int = POLL_INTERVAL) -> DataFr
     )
 
 
-def simplify_tracks(
-    history: DataFrame, tolerance: float = TOLERANCE_DEGREES, section_days: int = 30
-) -> DataFrame:
+def simplify_tracks(history: DataFrame, tolerance: float = TOLERANCE_DEGREES) -> DataFrame:
     """The points of each track that Douglas-Peucker keeps at ``tolerance`` degrees.
 
-    A track that goes on for longer than ``section_days`` is thinned in sections of that length,
-    whose ends are kept. That bounds the line in a task and can only lessen the error.
+    A track is thinned whole. It has at most one point per poll, or a few megabytes per year.
     """
     pieces = run_pieces(
         with_run_start(with_previous(positioned_sightings(history)), F.isnull("previous")),
         F.collect_list(F.struct("poll_time", "latitude", "longitude")).alias("points"),
     )
-    section = block_of(F.col("first_seen") - F.col("run_start"), section_days * DAY)
-    lines = pieces.groupBy(*RUN_KEY, section).agg(
+    lines = pieces.groupBy(*RUN_KEY).agg(
         F.sort_array(F.flatten(F.collect_list("points"))).alias("points")
     )
 

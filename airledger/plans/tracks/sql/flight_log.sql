@@ -1,27 +1 @@
-WITH linked AS (
-    SELECT *, nullif(upper(trim(callsign, ' ')), '') AS name,
-           struct_pack(poll_time, latitude, longitude, on_ground) AS fix,
-           if(poll_time - lag(poll_time) OVER track <= 1800, lag(fix) OVER track, NULL) AS earlier,
-           if(lead(poll_time) OVER track - poll_time <= 1800, lead(fix) OVER track, NULL) AS later
-    FROM positioned_states
-    WHERE on_ground IS NOT NULL
-    WINDOW track AS (PARTITION BY icao24 ORDER BY poll_time)
-), numbered AS (
-    SELECT *, count(*) FILTER (earlier.on_ground IS NOT FALSE) OVER track AS flight
-    FROM linked
-    WHERE NOT on_ground
-    WINDOW track AS (PARTITION BY icao24 ORDER BY poll_time)
-), flights AS (
-    SELECT icao24, min(poll_time) AS first_seen, max(poll_time) AS last_seen,
-           arg_max(name, poll_time) FILTER (name IS NOT NULL) AS callsign,
-           max(earlier) FILTER (earlier.on_ground) AS departure,
-           max(later) FILTER (later.on_ground) AS arrival
-    FROM numbered
-    GROUP BY icao24, flight
-)
-SELECT icao24, first_seen, last_seen, callsign,
-       departure.poll_time AS departed_at,
-       {airfield_at(departure.latitude, departure.longitude)} AS origin_id,
-       arrival.poll_time AS arrived_at,
-       {airfield_at(arrival.latitude, arrival.longitude)} AS destination_id
-FROM flights
+SELECT * FROM logged_flights

@@ -6,6 +6,7 @@ Every row with an emergency code counts, even if another copy of its sighting di
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.clock import epoch_literal, shifted
 from airledger.functions.labels import (
     EMERGENCY_ACTIVE_SECONDS,
     EMERGENCY_TYPES,
@@ -14,7 +15,7 @@ from airledger.functions.labels import (
 )
 from airledger.operators.joins import join_polls_between
 from airledger.operators.sequences import RUN_KEY, run_pieces, with_previous, with_run_start
-from airledger.operators.sightings import SIGHTING_KEY, epoch_literal, newest_poll
+from airledger.operators.sightings import SIGHTING_KEY, newest_poll
 from airledger.registry import query
 from airledger.sources.tables import read_history
 
@@ -26,7 +27,7 @@ def dashboard_by_poll(history: DataFrame, max_age: int = EMERGENCY_ACTIVE_SECOND
     polls = history.select("poll_time").distinct()
     reported = F.col("last_seen")
     return (
-        join_polls_between(reports, polls, reported, reported + max_age - 1, max_age)
+        join_polls_between(reports, polls, reported, shifted(reported, max_age - 1), max_age)
         .groupBy("poll_time", "icao24")
         .agg(F.max(F.struct("last_seen", "squawk")).alias("shown"))
         .select("poll_time", "icao24", "shown.*")
@@ -45,7 +46,7 @@ def episodes(history: DataFrame) -> DataFrame:
         *(F.max(flag).alias(flag) for flag in flags.values()),
     )
     codes = (F.when(F.max(flag), code) for code, flag in flags.items())
-    active_after = epoch_literal(newest_poll(history)) - EMERGENCY_ACTIVE_SECONDS
+    active_after = shifted(epoch_literal(newest_poll(history)), -EMERGENCY_ACTIVE_SECONDS)
     return (
         pieces.groupBy(*RUN_KEY)
         .agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import HOUR, block_of, utc_day
+from airledger.functions.clock import HOUR, utc_day
 from airledger.functions.labels import flight_phase, is_airborne
 from airledger.operators.carriers import with_carrier
 from airledger.operators.sequences import return_counts, so_far, with_value_before
@@ -19,11 +19,13 @@ def rolling_counts(history: DataFrame, seconds: int = 2 * HOUR) -> DataFrame:
     each block matter; they give the moments at which it enters and leaves the sliding window. A
     running sum of these changes within each block is the count, so no row is repeated per window.
     """
-    block = block_of("poll_time", seconds).alias("block")
-    airborne_poll = F.when(is_airborne(), F.col("poll_time"))
+    # Moments count from the start of their block, so no poll time can make them overflow.
+    moment = F.pmod("poll_time", F.lit(seconds))
+    block = F.expr(f"poll_time DIV {seconds} - int(poll_time % {seconds} < 0) AS block")
+    airborne_poll = F.when(is_airborne(), moment)
     spans = history.groupBy("icao24", block).agg(
-        F.min("poll_time").alias("first"),
-        F.max("poll_time").alias("last"),
+        F.min(moment).alias("first"),
+        F.max(moment).alias("last"),
         F.min(airborne_poll).alias("first_airborne"),
         F.max(airborne_poll).alias("last_airborne"),
     )
@@ -36,48 +38,44 @@ def rolling_counts(history: DataFrame, seconds: int = 2 * HOUR) -> DataFrame:
     )
     stays = handed_over.groupBy("icao24", "block").agg(*(F.max(end).alias(end) for end in ends))
     aircraft_changes = F.concat(
-        _changes("aircraft", F.col("last") + seconds, F.col("first"), seconds),
-        _changes("airborne", F.col("last_airborne") + seconds, F.col("first_airborne"), seconds),
+        _changes("aircraft", F.col("last"), F.col("first")),
+        _changes("airborne", F.col("last_airborne"), F.col("first_airborne")),
     )
-    poll_changes = (
-        history.select("poll_time", block)
-        .distinct()
-        .selectExpr(
-            "stack(4, block, 'is_poll', poll_time, 1, block, 'polls', poll_time, 1,"
-            f" block + 1, 'polls', (block + 1) * {seconds}, 1,"
-            f" block + 1, 'polls', poll_time + {seconds} + 1, -1)"
-        )
+    polls = history.select("poll_time", block, moment.alias("moment")).distinct()
+    poll_changes = polls.selectExpr(
+        "stack(3, block, poll_time, 'polls', moment, 1, block + 1, NULL, 'polls', 0L, 1,"
+        " block + 1, NULL, 'polls', moment + 1, -1)"
     )
-    changes = stays.select("block", F.inline(aircraft_changes)).union(poll_changes)
+    no_poll = F.lit(None).alias("poll_time")
+    changes = stays.select("block", no_poll, F.inline(aircraft_changes)).union(poll_changes)
 
     def net(measure: str) -> Column:
         change = F.when(F.col("measure") == measure, F.col("change")).otherwise(0)
         return F.sum(change).alias(measure)
 
     moments = changes.where(F.col("moment").isNotNull()).groupBy("block", "moment")
+    totals = map(net, ("polls", "aircraft", "airborne"))
     running = so_far(Window.partitionBy("block").orderBy("moment"))
     return (
-        moments.agg(*map(net, ("is_poll", "polls", "aircraft", "airborne")))
+        moments.agg(F.max("poll_time").alias("poll_time"), *totals)
         .select(
-            "is_poll",
-            F.col("moment").alias("poll_time"),
+            "poll_time",
             F.sum("polls").over(running).alias("polls"),
             F.sum("aircraft").over(running).alias("aircraft"),
             F.sum("airborne").over(running).alias("airborne_aircraft"),
         )
-        .where(F.col("is_poll") > 0)
-        .drop("is_poll")
+        .where(F.col("poll_time").isNotNull())
     )
 
 
-def _changes(measure: str, counted_until: Column, first: Column, seconds: int) -> Column:
+def _changes(measure: str, counted_until: Column, first: Column) -> Column:
     """When an aircraft starts and stops counting within a block; moments that never come are null.
 
     It counts from the block's start up to ``counted_until``, and again from its ``first`` poll on.
     """
     unbroken = F.coalesce(first <= counted_until, F.lit(False))
     moments = (
-        (F.when(counted_until.isNotNull(), F.col("block") * seconds), 1),
+        (F.when(counted_until.isNotNull(), F.lit(0).cast("bigint")), 1),
         (F.when(~unbroken, counted_until + 1), -1),
         (F.when(~unbroken, first), 1),
     )

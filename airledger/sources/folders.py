@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,18 +44,29 @@ class Folder:
         self._file_system.mkdirs(self._hadoop_path)
         return self
 
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new file into the folder."""
+        with closing(self._file_system.create((self / name)._hadoop_path, False)) as stream:
+            stream.write(text.encode())
+
     def values_of(self, label: str) -> list[str]:
         """The values of the subfolders that are named ``label=value``, in text order.
 
         No value may hold a comma or a brace.
         """
+        pairs = (entry.partition("=") for entry in self.entries(hidden=True))
+        return [value for name, _, value in pairs if name == label]
+
+    def entries(self, hidden: bool = False) -> list[str]:
+        """The names in the folder, in text order. Readers of tables ignore the ``hidden`` ones."""
         if not self.exists():
             return []
         # The listing crosses to Python as one text, since a call per entry would add up.
-        jvm, entries = self.spark._jvm, self._file_system.listStatus(self._hadoop_path)
-        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        jvm, statuses = self.spark._jvm, self._file_system.listStatus(self._hadoop_path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(re.findall(rf"/{label}=([^/,}}]+)[,}}]", listing))
+        names = sorted(re.findall(r"/([^/,}]+)[,}]", listing))
+        return [name for name in names if hidden or not name.startswith(("_", "."))]
 
     def move_to(self, target: "Folder") -> None:
         """Rename the folder, which makes all of its files visible at ``target`` at once."""

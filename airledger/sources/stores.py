@@ -85,9 +85,8 @@ class _DatedTable(_ParquetTable):
         super().__init__(spark, path, layout)
         self.date_column = date_column
 
-    def _day_folders(self, folder: Folder, since: date | None = None) -> list[str]:
-        days = folder.values_of(self.date_column)
-        return [f"{self.date_column}={day}" for day in days if not since or day >= str(since)]
+    def _day_folders(self, folder: Folder) -> list[str]:
+        return [f"{self.date_column}={day}" for day in folder.values_of(self.date_column)]
 
 
 class AppendTable(_DatedTable):
@@ -101,27 +100,31 @@ class AppendTable(_DatedTable):
         """Add the rows as the named load."""
         if self.folder.is_file():
             raise SettingsError(f"{self.folder.path} is a single file and cannot be appended to")
-        with self.folder.staging() as staged:
+        with self.folder.staging() as hidden:
+            staged = hidden / "rows"
             rows.select(*self.layout).write.partitionBy(self.date_column).parquet(staged.path)
-            for day in self._day_folders(staged):
-                target = self.folder / day / f"load={load}"
-                if not target.exists():
-                    (staged / day).move_to(target)
+            days = self._day_folders(staged)
+            missing = [day for day in days if not (self.folder / day / f"load={load}").exists()]
+            self._publish(staged, missing, load)
 
-    def read(self, since: date | None = None) -> DataFrame:
-        """All rows, or those of the days from ``since`` on; earlier days are not even listed."""
-        return self.read_with_loads(since).drop("load")
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.read_with_loads().drop("load")
 
     def loads(self) -> set[str]:
         """The names of the loads that have added rows."""
         days = self._day_folders(self.folder)
         return {load for day in days for load in (self.folder / day).values_of("load")}
 
-    def read_with_loads(self, since: date | None = None) -> DataFrame:
+    def read_with_loads(self) -> DataFrame:
         """Like :meth:`read`, with the name of each row's load in the column ``load``."""
-        days = self._day_folders(self.folder, since)
+        days = self._day_folders(self.folder)
         return self._scan(days, {"load": "string"}).select(*self.layout, "load")
 
+    def _publish(self, staged: Folder, days: Sequence[str], load: str) -> None:
+        for day in days:
+            (staged / day).move_to(self.folder / day / f"load={load}")
+
 
 class DailyTable(_DatedTable):
     """A table whose days are replaced one by one, laid out as ``<date column>=<day>/run=<n>``."""
@@ -160,29 +163,59 @@ class UpsertTable(_ParquetTable):
         super().__init__(spark, path, layout)
         self.key = list(key)
 
-    def upsert(self, rows: DataFrame, load: str, replacing: DataFrame | None = None) -> None:
-        """Insert or update ``rows``, and delete those keys of ``replacing`` that they lack.
+    def upsert(
+        self,
+        rows: DataFrame,
+        load: str,
+        replacing: DataFrame | None = None,
+        check: Callable[[], None] | None = None,
+    ) -> None:
+        """Insert or update ``rows``. Nothing happens if ``load`` is the load that was applied last.
 
-        Nothing happens if ``load`` is the load that was applied last.
+        ``replacing`` are stored rows that have been worked out anew. Those that ``rows`` lack are
+        deleted, and those that came out the same are not written again. ``check`` runs after the
+        write and before it is visible; it may raise.
         """
-        revisions = self._revisions()
-        if revisions and revisions[-1].endswith(f"_{load}"):
+        if load == self.last_load():
             return
         changes = rows.select(*self.layout, F.lit(True).alias("present"))
         if replacing is not None:
-            deletions = replacing.select(*self.key, F.lit(False).alias("present"))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        number = int(revisions[-1].partition("_")[0]) + 1 if revisions else 1
-        kind = "whole" if len(revisions) >= self.compact_every else "changes"
-        revision = f"{number:012d}_{kind}_{load}"
-        if kind == "whole":
-            log = self._log(revisions).unionByName(changes.withColumn("revision", F.lit(revision)))
-            changes = self._last_per_key(log).withColumn("present", F.lit(True))
-        self._commit(changes, f"revision={revision}")
+            changes = self._differences(changes, replacing)
+        if len(revisions := self._revisions()) < self.compact_every:
+            self._commit(changes, f"revision={self._next_revision('changes', load)}", check)
+        else:
+            newest = changes.withColumn("revision", F.lit(self._next_revision("changes", load)))
+            self.replace(self._last_per_key(self._log(revisions).unionByName(newest)), load, check)
+
+    def replace(self, rows: DataFrame, load: str, check: Callable[[], None] | None = None) -> None:
+        """Make ``rows``, which have each key once, the whole table."""
+        whole = rows.select(*self.layout, F.lit(True).alias("present"))
+        self._commit(whole, f"revision={self._next_revision('whole', load)}", check)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._last_per_key(self._log(self._revisions()))
+        revisions = self._revisions()
+        if all(name.split("_")[1] == "whole" for name in revisions):
+            return self._log(revisions).select(*self.layout)
+        return self._last_per_key(self._log(revisions))
+
+    def last_load(self) -> str | None:
+        """The load that was applied last, or None before the first."""
+        revisions = self._revisions()
+        return revisions[-1].split("_", 2)[2] if revisions else None
+
+    def _next_revision(self, kind: str, load: str) -> str:
+        numbers = (int(name.partition("_")[0]) for name in self._revisions())
+        return f"{max(numbers, default=0) + 1:012d}_{kind}_{load}"
+
+    def _differences(self, new: DataFrame, old: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in self.layout if name not in self.key))
+        is_new = F.col("present")
+        pairs = new.union(old.select(*self.layout, F.lit(False))).groupBy(*self.key).agg(
+            F.max(F.when(is_new, values)).alias("new"), F.max(F.when(~is_new, values)).alias("old")
+        )
+        differing = pairs.where(~F.col("new").eqNullSafe(F.col("old")))
+        return differing.select(*self.key, "new.*", F.col("new").isNotNull().alias("present"))
 
     def _revisions(self) -> list[str]:
         """The revisions that make up the table: the last whole one and all after it."""

@@ -10,15 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.schema import BRONZE, INPUT_TABLES, QUARANTINE, SET_ASIDE, Layout, ddl
 from airledger.sources.folders import Folder
+from airledger.sources.polled import PolledTable
 from airledger.sources.stores import AppendTable
 
-# This much compressed JSON takes long enough to parse to be worth a task of its own.
-_JSON_BYTES_PER_TASK = 192 * 2**10
-
-# From this many bytes per core on, a table with this JSON column has enough row groups to keep most
-# cores busy. Responses are far larger than messages and come in far fewer row groups.
-_WELL_SPLIT_BYTES_PER_CORE = {"msg_value": 2 * 2**20, "body": 32 * 2**20}
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
@@ -30,9 +24,9 @@ def marts_path(data_dir: str) -> str:
     return f"{str(data_dir).rstrip('/')}/marts"
 
 
-def history_table(spark: SparkSession, data_dir: str, layout: Layout = BRONZE) -> AppendTable:
-    """The bronze history as a table to append to, partitioned by ``poll_date``."""
-    return AppendTable(spark, table_path(data_dir, "bronze_states"), layout)
+def history_table(spark: SparkSession, data_dir: str, layout: Layout = BRONZE) -> PolledTable:
+    """The bronze history, partitioned by ``poll_date``, to append to or to read by poll."""
+    return PolledTable(spark, table_path(data_dir, "bronze_states"), layout)
 
 
 def quarantine_table(spark: SparkSession, data_dir: str) -> AppendTable:
@@ -50,11 +44,6 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return Folder(spark, table_path(data_dir, name)).exists()
 
 
-def table_size(spark: SparkSession, data_dir: str, name: str) -> int:
-    """The bytes that an input table takes up."""
-    return Folder(spark, table_path(data_dir, name)).size_in_bytes()
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read by its declared layout."""
     layout = INPUT_TABLES[name]
@@ -68,19 +57,13 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bronze_states")
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table of JSON texts, spread over the cores if its files are too small for that."""
-    return spread_if_small(read_table(spark, data_dir, name), table_size(spark, data_dir, name))
-
-
-def spread_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
-    """Repartition a few megabytes of JSON per core by the first column. More is never shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size_in_bytes // _JSON_BYTES_PER_TASK)
-    well_split = max(_WELL_SPLIT_BYTES_PER_CORE.get(name, 0) for name in rows.columns)
-    if tasks < 2 or size_in_bytes >= cores * well_split:
-        return rows
-    return rows.repartition(tasks, rows.columns[0])
+def read_recent_history(
+    spark: SparkSession, data_dir: str, seconds: int = 0, end: int | None = None
+) -> tuple[int | None, DataFrame]:
+    """``end``, which is the newest poll by default, and the rows of the ``seconds`` up to it."""
+    history = history_table(spark, data_dir)
+    end = history.newest_poll() if end is None else end
+    return end, history.read_up_to(end, seconds)
 
 
 def stream_parquet(
@@ -94,5 +77,4 @@ def stream_parquet(
     if not source.is_file():
         return reader.parquet(path)
     # The file source refuses the path of a file, but takes a pattern that matches only it.
-    pattern = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return spread_if_small(reader.parquet(pattern), source.size_in_bytes())
+    return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", path))

@@ -5,14 +5,29 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from airledger.session import is_single_machine, temporary_settings
+from airledger.errors import DataCheckError
+from airledger.session import temporary_settings
 from airledger.sources.topics import StartPosition, Topic
 
 DEFAULT_TRIGGER_INTERVAL = "5 minutes"
 
+_STREAM_SETTINGS = {
+    # Outputs change only with new rows, so old state can wait for the next batch to be evicted.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
+    # A batch is cached only for its few writes, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
+_SECONDS_BETWEEN_CHECKS = 5
+
+# Only an error ends a stream between two given batches. This one is not passed on.
+_ENOUGH_BATCHES = "the stream has stored as many batches as it was asked to"
+
 # Starting a stream changes the session's settings for a moment, so threads take turns at it.
 _starting = threading.Lock()
 
@@ -21,12 +36,14 @@ _starting = threading.Lock()
 class StreamSettings:
     """Where a stream saves its progress, where it starts without any, and how often it runs.
 
-    Without a ``trigger_interval`` the stream reads what is there and then stops.
+    Without a ``trigger_interval`` the stream reads what is there and then stops. With ``batches``
+    it stops once it has stored that many, counted from its very first start.
     """
 
     progress_path: str
     start: StartPosition = "latest"
     trigger_interval: str | None = DEFAULT_TRIGGER_INTERVAL
+    batches: int | None = None
 
 
 @dataclass(frozen=True)
@@ -51,6 +68,8 @@ def start_stream(
     """Hand each micro-batch to ``store``. Progress is saved after it, so it may see one twice."""
 
     def store_batch(rows: DataFrame, number: int) -> None:
+        if settings.batches is not None and number >= settings.batches:
+            raise RuntimeError(_ENOUGH_BATCHES)
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         store(rows, Batch(stream_id, number))
 
@@ -59,29 +78,34 @@ def start_stream(
         writer = writer.trigger(processingTime=settings.trigger_interval)
     else:
         writer = writer.trigger(availableNow=True)
-    with _starting, temporary_settings(stream.sparkSession, _stream_settings(stream.sparkSession)):
+    with _starting, temporary_settings(stream.sparkSession, _STREAM_SETTINGS):
         return writer.foreachBatch(store_batch).start(checkpointLocation=settings.progress_path)
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    settings = {
-        # Outputs change only with new rows, so old state can wait for the next batch to be evicted.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        "spark.sql.streaming.multipleWatermarkPolicy": "min",
-        # A batch is cached only for its few writes, which does not repay compressing it.
-        "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    }
-    # Every partition of state is saved in every batch; Spark's default of 200 swamps one machine.
-    partitions = "spark.sql.shuffle.partitions"
-    if is_single_machine(spark) and spark.conf.get(partitions, None) is None:
-        settings[partitions] = str(spark.sparkContext.defaultParallelism)
-    return settings
+def await_stream(stream: StreamingQuery) -> None:
+    """Wait until a stream ends. If its watermark ever drops a row, stop it and raise."""
+    ended = False
+    while not ended:
+        try:
+            ended = stream.awaitTermination(_SECONDS_BETWEEN_CHECKS)
+        except StreamingQueryException as failure:
+            if _ENOUGH_BATCHES not in str(failure):
+                raise
+            ended = True
+        for progress in stream.recentProgress:
+            if lost := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                stream.stop()
+                raise DataCheckError(
+                    f"batch {progress.batchId} lost {lost} rows, which reached the topic long after"
+                    " their msg_time; rebuild the consumer's tables from the start of the topic"
+                )
 
 
 class Consumer(ABC):
     """A job that reads the topic with progress of its own, independently of all others."""
 
     output_mode = "append"
+    has_watermark = False
 
     @abstractmethod
     def transform(self, records: DataFrame) -> DataFrame:
@@ -92,10 +116,16 @@ class Consumer(ABC):
         """Write one batch of the plan's output. Storing a batch again must change nothing."""
 
     def start(self, topic: Topic, settings: StreamSettings) -> StreamingQuery:
-        """Start consuming in the background."""
-        records = topic.read_stream(settings.start, settings.progress_path)
+        """Start consuming in the background. :func:`await_stream` watches over it."""
+        records = topic.read_stream(settings.start, settings.progress_path, self.has_watermark)
         return start_stream(self.transform(records), self.store, settings, self.output_mode)
 
-    def catch_up(self, topic: Topic, progress_path: str, start: StartPosition = "earliest") -> None:
-        """Consume what the topic holds now, then stop."""
-        self.start(topic, StreamSettings(progress_path, start, None)).awaitTermination()
+    def catch_up(
+        self,
+        topic: Topic,
+        progress_path: str,
+        start: StartPosition = "earliest",
+        batches: int | None = None,
+    ) -> None:
+        """Consume what the topic holds now, or until so many ``batches`` are stored, then stop."""
+        await_stream(self.start(topic, StreamSettings(progress_path, start, None, batches)))

@@ -10,6 +10,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.schema import BRONZE, INPUT_TABLES, RECORD, STATE, VECTOR, Layout
+from airledger.sources.folders import new_load_name
+from airledger.sources.polled import PolledTable
+from airledger.sources.tables import history_table
 
 MIDNIGHT = int(datetime(2026, 7, 1, tzinfo=UTC).timestamp())
 
@@ -103,6 +106,14 @@ def history(spark: SparkSession, *rows: Mapping) -> DataFrame:
     return frame(spark, BRONZE, rows)
 
 
+def stored_history(spark: SparkSession, folder: Path, *loads: Iterable[Mapping]) -> PolledTable:
+    """A data folder's history, with some more loads in it."""
+    table = history_table(spark, str(folder))
+    for rows in loads:
+        table.append(history(spark, *rows), new_load_name())
+    return table
+
+
 def records(spark: SparkSession, *values: Mapping | bytes | None) -> DataFrame:
     """Topic records at the offsets 0, 1, 2 and so on."""
     return frame(spark, RECORD, [record(offset, value) for offset, value in enumerate(values)])

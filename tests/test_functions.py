@@ -46,7 +46,6 @@ def test_days_are_utc_days_and_absurd_epochs_do_not_fail(spark):
         -(2**63): date(1, 1, 1),
     }
     assert applied(spark, clock.utc_day, "bigint", expected) == list(expected.values())
-    assert [clock.date_of_epoch(epoch) for epoch in expected] == list(expected.values())
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,7 @@
 """Keeping the stored history in order, and reading parts of it."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +10,7 @@ from airledger.functions.clock import DAY
 from airledger.functions.geo import BoundingBox
 from airledger.operators.constraints import check_same_counts
 from airledger.plans.ingest.monthly_store import MonthlyStore
-from airledger.plans.ingest.upkeep import insert_missing, repair_poll_dates
+from airledger.plans.ingest.upkeep import insert_missing, repair_poll_dates, store_compacted
 from airledger.plans.lookups import extracts, latest
 from airledger.sources.tables import history_table, quarantine_table, read_history
 from tests.comparison import assert_rows, plan_of, tuples_of
@@ -45,8 +46,9 @@ def test_a_repair_changes_only_dates_and_leaves_nothing_to_repair(spark, awkward
 
 def test_a_lost_row_is_noticed_even_if_another_is_doubled(spark):
     one, other = state(poll_time=1), state(poll_time=2)
+    counts = history(spark, one, other).groupBy("poll_time").count()
     with pytest.raises(DataCheckError):
-        check_same_counts(history(spark, one, other), history(spark, one, one), "poll_time")
+        check_same_counts(counts, history(spark, one, one), "poll_time")
 
 
 def test_a_date_range_reads_only_the_months_that_it_needs(spark, tmp_path):
@@ -62,6 +64,46 @@ def test_a_date_range_reads_only_the_months_that_it_needs(spark, tmp_path):
     assert_rows(later.select("poll_time"), zip(polls[2:]))
 
 
+def test_a_rollover_empties_the_catch_all_once_and_later_loads_follow_it(spark, tmp_path):
+    store = MonthlyStore(spark, str(tmp_path), months=[date(2026, 7, 1)])
+    stray = state("stray", poll_date=date(2026, 12, 31), sensors=[1, 2])
+    store.append(history(spark, state(), stray, stray))
+    files = parquet_files(tmp_path)
+
+    assert_rows(
+        store.roll_over(),
+        [
+            ("states_2026_07", date(2026, 7, 1), date(2026, 8, 1), False, 1, 1),
+            ("states_2026_12", date(2026, 12, 1), date(2027, 1, 1), True, 0, 2),
+            ("states_2027_01", date(2027, 1, 1), date(2027, 2, 1), True, 0, 0),
+            ("states_default", None, None, False, 2, 0),
+        ],
+    )
+    rolled = parquet_files(tmp_path)
+    assert files < rolled and all("states_2026_12" in str(path) for path in rolled - files)
+    december = store.read_dates(date(2026, 12, 1), date(2026, 12, 31))
+    assert_rows(december, [tuple(stray.values())] * 2)
+
+    reopened = MonthlyStore(spark, str(tmp_path))
+    assert reopened.roll_over().where("added OR rows_before != rows_after").isEmpty()
+    assert parquet_files(tmp_path) == rolled
+    assert reopened.append(history(spark, state(poll_date=date(2027, 1, 5)))) == 0
+
+    creation = Path(store.statements_path(), "create_table.sql").read_text()
+    assert creation.count("FOR VALUES") == 3 and "bronze.states DEFAULT;" in creation
+    steps = Path(store.statements_path(), "roll_over.sql").read_text().splitlines()
+    moves = ["CREATE", "INSERT", "DELETE"] * 2
+    assert [step.split()[0] for step in steps] == ["BEGIN;", "ALTER", *moves, "ALTER", "COMMIT;"]
+    assert steps[2].endswith("FOR VALUES FROM ('2026-12-01') TO ('2027-01-01');")
+
+
+def test_compacting_again_empties_a_day_that_has_lost_its_winners(spark, tmp_path):
+    misdated, better = state(poll_date=date(2026, 6, 30)), state(last_contact=MIDNIGHT)
+    store_compacted(history(spark, misdated), str(tmp_path))
+    compacted = store_compacted(history(spark, misdated, better), str(tmp_path))
+    assert_rows(compacted.select("poll_date", "copies"), [(date(2026, 7, 1), 2)])
+
+
 def test_a_track_is_looked_up_by_address_and_window(spark):
     rows = history(spark, *(state(icao24, poll) for icao24 in "aA" for poll in (99, 100, 200, 201)))
     points = extracts.track_of(rows, "a", end=200, seconds=100)

@@ -159,17 +159,47 @@ def test_every_awkward_flight_is_scored(spark, awkward_dir):
     )
 
 
-def test_corridors_tell_routes_and_directions_apart(spark, tmp_path):
+def test_close_points_still_make_six_regimes(spark, tmp_path):
+    cruise = np.random.default_rng(3).uniform((226, 10_000), (249, 11_000), (2_000, 2))
+    rows = [state(poll_time=n, velocity=v, baro_altitude=h) for n, (v, h) in enumerate(cruise)]
+    assigned = regimes.cluster_states(history(spark, *rows), f"{tmp_path}/centres")
+    numbers = assigned.orderBy("poll_time").toPandas().cluster_no
+    points = cruise / (100, 4_000)
+    clusters = [points[numbers == number] for number in range(6)]
+    assert all(map(len, clusters))
+    within = sum(len(cluster) * cluster.var(axis=0).sum() for cluster in clusters)
+    assert within <= 0.25 * len(points) * points.var(axis=0).sum()
+
+
+def test_each_planted_route_and_direction_is_one_corridor(spark, tmp_path):
     random = Random(2)
-    routes = {"east": ((0, 0), 90), "west": ((0, 6.5), 270), "north": ((0, 0), 0)}
-    flights = [flight(f"{name}{n}", *routes[name], random) for name in routes for n in range(8)]
+    routes = [
+        route
+        for north in range(-20, 30, 5)
+        for east in range(-170, 130, 30)
+        for route in (((north, east), 90), ((north, east + 6.5), 270), ((north, east), 0))
+    ]
+    flights = [flight(f"{n}-{k}", *route, random) for n, route in enumerate(routes) for k in "abc"]
     flights[0][4].update(latitude=60.0)
     flights[1][3].update(latitude=None)
+    detour = flight("detour", *routes[0], random)
+    for number, row in enumerate(detour):
+        row["latitude"] += 0.25 * min(number, 11 - number)
+    hops = [flight(f"hop{n}", (50, 0), 90, random)[:1] for n in range(2)]
+    flights += [detour, *hops, flight("lone", (45, 45), 45, random)]
     states = history(spark, *(row for rows in flights for row in rows), state("ffffff"))
 
-    found = corridors.find_corridors(states, f"{tmp_path}/corridors", corridors=3).collect()
+    found = corridors.find_corridors(states, f"{tmp_path}/corridors").collect()
     members = defaultdict(list)
     for row in found:
-        members[row.corridor_no].append(row.icao24[:-1])
-    assert sorted(members.values()) == [[name] * 8 for name in sorted(routes)]
-    assert all(row.corridor_flights == 8 and row.deviation_m < 60_000 for row in found)
+        members[row.corridor_id].append(row.icao24.split("-")[0])
+    assert sorted(members.pop(None)) == ["detour", "hop0", "hop1", "lone"]
+    assert sorted(members.values()) == sorted([str(n)] * 3 for n in range(300))
+    assert all(r.corridor_flights == 3 and r.deviation_m < 5_000 for r in found if r.corridor_id)
+
+
+def test_every_flight_of_the_sample_is_listed_and_lies_within_its_corridor(spark, sample_dir):
+    found = corridors.route_corridors(spark, sample_dir)
+    listed = "SELECT icao24, first_seen FROM logged_flights WHERE icao24 NOT IN ('', 'ffffff')"
+    assert_matches_sql(found.select("icao24", "first_seen"), sample_dir, listed)
+    assert 0 < found.agg(F.max("deviation_m")).first()[0] <= corridors.WIDTH_M

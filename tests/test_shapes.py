@@ -8,7 +8,8 @@ import pytest
 
 from airledger.plans.tracks.shapes import TOLERANCE_DEGREES, simplify_tracks
 from airledger.sources.tables import read_history
-from tests.comparison import sql_rows
+from tests.comparison import assert_rows, sql_rows
+from tests.rows import history, state
 
 
 def off_segment(point, start, end):
@@ -37,13 +38,16 @@ def whole_tracks(data_dir):
     return tracks
 
 
-@pytest.mark.parametrize(
-    ("folder", "section_days"), [("sample_dir", 30), ("awkward_dir", 30), ("awkward_dir", 1)]
-)
-def test_thinned_tracks_keep_their_shape_with_few_points(spark, request, folder, section_days):
+def test_a_transponder_parked_for_65_days_leaves_two_points(spark):
+    parked = history(spark, *(state(poll_time=poll) for poll in range(0, 65 * 86_400, 900)))
+    assert_rows(simplify_tracks(parked).select("poll_time"), [(0,), (65 * 86_400 - 900,)])
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_thinned_tracks_keep_their_shape_with_few_points(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     tracks, thinned = whole_tracks(data_dir), defaultdict(list)
-    result = simplify_tracks(read_history(spark, data_dir), section_days=section_days).collect()
+    result = simplify_tracks(read_history(spark, data_dir)).collect()
     for icao24, poll_time, start, *place in sorted(result):
         thinned[icao24, start].append(tracks[icao24, start].index((poll_time, *place)))
 

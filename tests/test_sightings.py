@@ -47,9 +47,12 @@ def test_compacting_again_changes_nothing(spark, awkward_dir):
 
 def test_a_compacted_history_gives_the_same_sightings_unshuffled(spark, awkward_dir, tmp_path):
     raw = read_history(spark, awkward_dir)
-    from_compacted = sightings(store_compacted(raw, str(tmp_path)), "squawk")
+    compacted = store_compacted(raw, str(tmp_path))
+    from_compacted = sightings(compacted, "squawk", compacted=True)
     assert "Exchange" not in plan_of(from_compacted)
     assert_rows(from_compacted, tuples_of(sightings(raw, "squawk")))
+    with_new_rows = compacted.unionByName(raw, allowMissingColumns=True)
+    assert_rows(sightings(with_new_rows, "squawk"), tuples_of(from_compacted))
 
 
 def test_copies_are_merged_before_the_shuffle_and_idle_columns_are_not_read(spark, awkward_dir):

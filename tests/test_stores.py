@@ -56,7 +56,6 @@ def test_a_load_that_broke_off_is_completed_and_not_doubled(spark, tmp_path):
     table.append(frame(spark, DATED, rows), "first")
     table.append(frame(spark, DATED, rows[:1]), "second")
     assert_rows(table.read(), [*rows, rows[0]])
-    assert_rows(table.read(since=TUESDAY), rows[1:])
     assert table.loads() == {"first", "second"}
 
 
