@@ -63,11 +63,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, words_per_block: int = 2_500
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """For every row, ``doc_id``, ``ids`` and the ``text`` that the tokenizer decodes them to.
+    """For every row, ``doc_id``, ``id_bytes`` and the ``text`` that its ``ids`` decode to.
 
-    Special tokens are spelled out. Null ids and those outside the vocabulary are left out, and
-    bytes that are not UTF-8 become U+FFFD. The join is a broadcast, which keeps a document's tokens
-    together and in order, so they are put together again without a shuffle.
+    ``id_bytes`` has the decoded ids as little-endian 32-bit integers. Null ids and those outside
+    the vocabulary are left out, special tokens are spelled out, and bytes that are not UTF-8 become
+    U+FFFD. The join is a broadcast, which keeps a document's tokens together and in order, so they
+    are put together again without a shuffle.
     """
     ids, pieces = zip(*vocabulary.pieces.items())
     table = pa.table({"id": pa.array(ids, pa.int32()), "piece": pa.array(pieces, pa.binary())})
@@ -78,7 +79,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     spelled = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(table)), "id", "left")
     return spelled.mapInArrow(
         partial(_join_pieces, separator=vocabulary.piece_separator),
-        "doc_id bigint, ids array<int>, text string",
+        "doc_id bigint, id_bytes binary, text string",
     )
 
 
@@ -142,11 +143,16 @@ def _join_pieces(batches: Batches, separator: bytes) -> Batches:
         starts = np.flatnonzero(positions == 0)
         known = tokens["piece"].is_valid().to_numpy(zero_copy_only=False)
         offsets = offsets_of(np.add.reduceat(known, starts, dtype=int))
-        ids = pa.ListArray.from_arrays(offsets, tokens["id"].filter(known))
+        ids = np.split(tokens["id"].filter(known).to_numpy().astype("<u4"), offsets[1:-1])
         pieces = pa.ListArray.from_arrays(offsets, tokens["piece"].filter(known))
-        joined = pc.binary_join(pieces, separator).to_pylist()
-        texts = [text.decode(errors="replace") for text in joined]
-        yield pa.record_batch({"doc_id": tokens["doc_id"].take(starts), "ids": ids, "text": texts})
+        texts = pc.binary_join(pieces, separator).to_pylist()
+        yield pa.record_batch(
+            {
+                "doc_id": tokens["doc_id"].take(starts),
+                "id_bytes": [document.tobytes() for document in ids],
+                "text": [text.decode(errors="replace") for text in texts],
+            }
+        )
 
 
 def _whole_documents(batches: Batches) -> Batches:

@@ -1,13 +1,9 @@
 """The operators with their production settings, applied to the whole tables of a data folder."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm import bpe
-from airledger.llm.batches import Batches, to_arrays
 from airledger.llm.decontamination import find_contamination
 from airledger.llm.documents import held_out, read_corpus_table
 from airledger.llm.jaccard_join import similarity_components
@@ -47,15 +43,11 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    decoded = encode_and_decode(_documents(spark, data_dir))
-    measured = decoded.select(
+    return encode_and_decode(_documents(spark, data_dir)).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        F.sha2("text", 256).alias("decoded_sha256"),
-    )
-    return measured.mapInArrow(
-        _digest_ids, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+        "n_tokens",
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -104,16 +96,12 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> RuleEn
 
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:
-    """Each document's ``ids`` in the word-level vocabulary, and the ``text`` they decode to."""
+    """Each document's ``n_tokens`` and ``id_bytes`` in the word vocabulary, and ``decoded``."""
     vocabulary = load_vocabulary(WORD_VOCABULARY)
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).selectExpr(
+        "doc_id", "length(id_bytes) DIV 4 AS n_tokens", "id_bytes", "text AS decoded"
+    )
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
-
-
-def _digest_ids(batches: Batches) -> Batches:
-    for batch in batches:
-        digests = [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in to_arrays(batch["ids"])]
-        yield batch.set_column(batch.schema.get_field_index("ids"), "ids_sha256", pa.array(digests))

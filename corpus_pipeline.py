@@ -42,9 +42,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``ids``, their number and what they decode to. A null text has no ids."""
-    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
-    return encode_and_decode(docs).select("doc_id", n_tokens, "ids", F.col("text").alias("decoded"))
+    """Each document's ids, their number and what they decode to. A null text has no ids."""
+    return encode_and_decode(docs)
 
 
 STAGES = [
