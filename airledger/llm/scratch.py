@@ -51,8 +51,9 @@ def stored_in_buckets(rows: DataFrame, key: str, label: str) -> DataFrame:
     """Like ``stored``, but the table can be grouped and joined by ``key`` without a shuffle."""
     spark, name = rows.sparkSession, f"{label}_{uuid.uuid4().hex}"
     writer = rows.write.bucketBy(min(shuffle_partitions(spark), _MAX_BUCKETS), key)
+    writer = writer.options(**_FILE_OPTIONS, **NO_DICTIONARY)
     with temporary_settings(spark, _WHILE_WRITING):
-        writer.saveAsTable(name, "parquet", path=scratch_path(spark, label), **_FILE_OPTIONS)
+        writer.saveAsTable(name, "parquet", path=scratch_path(spark, label))
     try:
         return spark.table(name)
     finally:
