@@ -48,7 +48,8 @@ def similarity_components(
         labels = store(connected_components(links))
         strays = store(_mark_strays(members, labels, shingles_per_block, store))
         if not strays.where("is_stray").isEmpty():
-            more = store(compare(_stray_tiles(strays, shingles_per_block, store)))
+            hopeful = store(_without_loners(strays, sets, similarity, store))
+            more = store(compare(_stray_tiles(hopeful, shingles_per_block, store)))
             labels = store(connected_components(links.union(more)))
         return stored(_label_documents(docs, texts, labels, store), "components")
 
@@ -200,6 +201,26 @@ def _mark_strays(
     return marked.select(*members.columns, (F.col("component") != F.col("main")).alias("is_stray"))
 
 
+def _without_loners(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, store: Store
+) -> DataFrame:
+    """The members that can reach the threshold with some set of a size that occurs near them.
+
+    A shingle that no other member has is in no intersection. So texts that merely fill in one
+    template are ruled out by a count, however many there are, and are never paired.
+    """
+    shingles = sets.join(members, "set_id", "semi").select("set_id", F.explode("shingles"))
+    holders = shingles.groupBy("col").agg(F.count("*").alias("n"), F.min("set_id").alias("set_id"))
+    private = holders.where("n = 1").groupBy("set_id").agg(F.count("*").alias("private"))
+    size = F.col("weight") - _WEIGHT_OF_A_SET
+    smallest = store(members.groupBy("hood").agg(F.min(size).alias("smallest")))
+
+    bounded = members.join(smallest, "hood").join(private, "set_id", "left").fillna(0, ["private"])
+    common = size - F.col("private")
+    union = F.col("private") + F.greatest(common, "smallest")
+    return bounded.where(common / union >= float(threshold)).select(*members.columns)
+
+
 def _stray_tiles(members: DataFrame, shingles_per_block: int, store: Store) -> DataFrame:
     """Tiles of two blocks in which every stray meets every member of its neighbourhood."""
     stray, weight = F.col("is_stray"), F.col("weight")
