@@ -7,7 +7,7 @@ Spark expression, so scoring a corpus needs neither Python nor a shuffle.
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.documents import ids_and_texts, text_of
-from airledger.llm.scratch import working_tables
+from airledger.llm.scratch import Store, working_tables
 
 
 def _share_of(characters: str) -> str:
@@ -40,6 +40,8 @@ STATISTICS = {
 
 _BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
+_RELAXATION = 0.1
+
 # The log-odds of a model whose examples are all of one kind.
 _CERTAIN = 20.0
 
@@ -98,13 +100,12 @@ def train_quality_model(
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=1_024, seed=0)
         forest = forest.fit(_as_features(examples, STATISTICS))
         rules = sorted({rule for tree in forest.trees for rule in tree_rules(tree.toDebugString)})
-        if not rules:
-            return RuleEnsemble(math.log(good / bad), {})
-
-        lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=60, tol=1e-4)
-        lasso = lasso.fit(store(_as_features(examples, map(_rule_sql, rules))))
-    weights = zip(rules, lasso.coefficients.toArray().tolist())
-    return RuleEnsemble(lasso.intercept, {rule: weight for rule, weight in weights if weight})
+        model = RuleEnsemble(math.log(good / bad), dict.fromkeys(rules, 0.0))
+        # The first fit selects rules. The second undoes their shrinkage, which blurs the scores.
+        for strength in (penalty, penalty * _RELAXATION):
+            if model.weights:
+                model = _fit_lasso(examples, list(model.weights), strength, store)
+        return model
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
@@ -152,6 +153,20 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return examples.orderBy(F.xxhash64(*examples.columns)).limit(max_examples).drop("doc_id")
 
 
+def _fit_lasso(
+    examples: DataFrame, rules: Sequence[Rule], penalty: float, store: Store
+) -> RuleEnsemble:
+    """A longer rule counts for less and so costs more, or it could win by a chance condition."""
+    scales = [len(rule) ** -0.5 for rule in rules]
+    holding = (f"if({_rule_sql(rule)}, {scale!r}D, 0D)" for rule, scale in zip(rules, scales))
+    lasso = LogisticRegression(
+        regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=40, tol=1e-5
+    )
+    fitted = lasso.fit(store(_as_features(examples, holding)))
+    weights = zip(rules, (fitted.coefficients.toArray() * scales).tolist())
+    return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
+
+
 def _as_features(examples: DataFrame, expressions: Iterable[str]) -> DataFrame:
     values = F.expr(f"cast(array({', '.join(expressions)}) AS array<double>)")
     return examples.select("label", array_to_vector(values).alias("features"))
