@@ -1,7 +1,8 @@
 """Arrow batches inside tasks: bounding their size, and list columns as NumPy arrays."""
 
+import functools
 import itertools
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,18 @@ def regrouped(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Batc
         yield pa.concat_batches(held)
 
 
+def returning_memory(task: Callable[..., Batches]) -> Callable[..., Batches]:
+    """Make a task give freed memory back when it ends. Its worker lives on, possibly idle."""
+
+    @functools.wraps(task)
+    def run(*arguments, **settings) -> Batches:
+        yield from task(*arguments, **settings)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
+
+
 def task_unique_ids() -> Iterator[int]:
     """Numbers that no other task of the stage draws."""
     return itertools.count(TaskContext.get().partitionId() << 32)

@@ -24,7 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from airledger.llm.batches import Batches, list_lengths, offsets_of, regrouped, task_unique_ids
+from airledger.llm.batches import (
+    Batches,
+    list_lengths,
+    offsets_of,
+    regrouped,
+    returning_memory,
+    task_unique_ids,
+)
 from airledger.llm.documents import ids_and_texts
 from airledger.llm.scratch import shuffle_partitions, stored_in_buckets
 from airledger.llm.vocabulary import Vocabulary
@@ -43,10 +50,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, words_per_block: int = 2_500
     """For every row, ``doc_id`` and the ``ids`` that the tokenizer gives its whole text.
 
     No special tokens are added, and nothing is truncated or padded. A null text has no ids. The
-    word table has a shard for each shuffle partition, and a task holds one shard in memory.
+    word table has at least a shard for each input partition, and a task holds one in memory.
     """
-    spark = docs.sparkSession
-    shards = shuffle_partitions(spark)
+    shards = max(shuffle_partitions(docs.sparkSession), docs.rdd.getNumPartitions())
     words = F.split("text", vocabulary.word_boundary).alias("words")
     index = partial(_index_words, words_per_block=words_per_block, shards=shards)
     blocks = ids_and_texts(docs).select("doc_id", words).mapInArrow(index, _BLOCK_ROW)
@@ -83,6 +89,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+@returning_memory
 def _index_words(batches: Batches, words_per_block: int, shards: int) -> Batches:
     for block, docs in zip(task_unique_ids(), regrouped(batches, "words", words_per_block)):
         coded = docs["words"].flatten().cast(pa.binary()).dictionary_encode()
@@ -102,6 +109,7 @@ def _index_words(batches: Batches, words_per_block: int, shards: int) -> Batches
         yield from rows.add_column(0, "block", pa.repeat(block, rows.num_rows)).to_batches()
 
 
+@returning_memory
 def _look_up_words(batches: Batches, vocabulary: Vocabulary) -> Batches:
     encode_words, word_table = vocabulary.build_encoder(), {}
 
@@ -135,6 +143,7 @@ def _place_ids(docs: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.Table.from_batches(map(with_ids, pieces))
 
 
+@returning_memory
 def _join_pieces(batches: Batches, separator: bytes) -> Batches:
     for tokens in _whole_documents(batches):
         positions = tokens["position"].fill_null(0).to_numpy()

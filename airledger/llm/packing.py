@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from airledger.llm.batches import Batches, offsets_of, regrouped, task_unique_ids, to_arrays
+from airledger.llm.batches import (
+    Batches,
+    offsets_of,
+    regrouped,
+    returning_memory,
+    task_unique_ids,
+    to_arrays,
+)
 from airledger.llm.scratch import NO_DICTIONARY, written
 from airledger.llm.token_files import as_stored_ids
 
@@ -62,6 +69,7 @@ def pack(encoded: DataFrame, layout: SequenceFormat, pool_tokens: int = 8_000_00
     is all that is left of null or empty ids. The last matrix of a pool may have fewer sequences.
     """
 
+    @returning_memory
     def pack_task(batches: Batches) -> Batches:
         matrix_ids = task_unique_ids()
         for pool in regrouped(batches, "ids", pool_tokens):

@@ -4,6 +4,8 @@ A stage takes the session, the documents that the stage before it kept, and the
 result is written as Parquet and read again, so no later failure repeats an earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from airledger.llm.jaccard_join import drop_near_duplicates
 from airledger.llm.line_dedup import drop_common_lines
 from airledger.llm.quality import drop_low_quality
 from airledger.llm.queries import QUALITY_THRESHOLD, encode_and_decode, quality_model
-from airledger.llm.scratch import stored, working_tables
+from airledger.llm.scratch import working_tables, written
+from airledger.session import build_session
+from airledger.sources.folders import scratch_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +59,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder, and return the last one's table."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder, and return the last one's table.
+
+    That is written to ``output``, or else to the shared scratch space.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     *filters, (last_name, last_stage) = STAGES
     with working_tables(spark, "corpus") as store:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
-        return stored(last_stage(spark, docs, sf_dir), last_name)
+        return written(last_stage(spark, docs, sf_dir), output or scratch_path(spark, last_name))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the new folder for the encoded corpus")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
