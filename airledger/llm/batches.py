@@ -66,3 +66,19 @@ def to_lists(arrays: Sequence[np.ndarray], dtype: type) -> pa.ListArray:
     """One array per row as a column of lists."""
     values = np.concatenate([np.empty(0, dtype), *arrays], dtype=dtype, casting="unsafe")
     return pa.ListArray.from_arrays(offsets_of([len(array) for array in arrays]), values)
+
+
+def to_bytes(arrays: Iterable[np.ndarray]) -> pa.Array:
+    """One array per row as a binary column, which Spark copies at once and not number by number."""
+    return pa.array(map(np.ndarray.tobytes, arrays), pa.binary())
+
+
+def int_lists(column: pa.Array | pa.ChunkedArray) -> pa.ListArray:
+    """A binary column of 32-bit integers as a column of lists."""
+    return to_lists([np.frombuffer(value.as_buffer(), np.int32) for value in column], np.int32)
+
+
+def with_int_lists(batches: Iterable[pa.RecordBatch], column: str) -> Batches:
+    """The same rows, with ``int_lists`` in the place of a binary column."""
+    for batch in batches:
+        yield batch.drop_columns(column).append_column(column, int_lists(batch[column]))

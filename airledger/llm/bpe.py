@@ -31,13 +31,15 @@ from airledger.llm.batches import (
     regrouped,
     returning_memory,
     task_unique_ids,
+    to_bytes,
+    with_int_lists,
 )
 from airledger.llm.documents import ids_and_texts
 from airledger.llm.scratch import shuffle_partitions, stored_in_buckets
 from airledger.llm.vocabulary import Vocabulary
 
 # A block has a row with ``slots`` for each document, and a row with ``words`` for each shard.
-_BLOCK_ROW = "block bigint, doc_id bigint, slots array<int>, shard int, words binary"
+_BLOCK_ROW = "block bigint, doc_id bigint, slots binary, shard int, words binary"
 
 # Lists travel compressed. No UTF-8 text holds this byte, and no vocabulary this id.
 _BETWEEN_WORDS = b"\xff"
@@ -98,7 +100,7 @@ def _index_words(batches: Batches, words_per_block: int, shards: int) -> Batches
         by_shard = np.argsort(shard_of, kind="stable")
 
         slots = np.argsort(by_shard).astype(np.int32)[coded.indices.to_numpy()]
-        slots = pa.ListArray.from_arrays(offsets_of(list_lengths(docs["words"])), slots)
+        slots = to_bytes(np.split(slots, offsets_of(list_lengths(docs["words"]))[1:-1]))
         used, starts = np.unique(shard_of[by_shard], return_index=True)
         lists = map(_BETWEEN_WORDS.join, np.split(words[by_shard], starts[1:]))
         parts = (
@@ -139,7 +141,7 @@ def _place_ids(docs: pa.Table, answers: pa.Table) -> pa.Table:
         ids = pa.ListArray.from_arrays(starts, by_position.values)
         return pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
-    pieces = regrouped(docs.to_batches(), "slots", _TOKENS_PER_BATCH)
+    pieces = regrouped(with_int_lists(docs.to_batches(), "slots"), "slots", _TOKENS_PER_BATCH)
     return pa.Table.from_batches(map(with_ids, pieces))
 
 
@@ -158,7 +160,7 @@ def _join_pieces(batches: Batches, separator: bytes) -> Batches:
         yield pa.record_batch(
             {
                 "doc_id": tokens["doc_id"].take(starts),
-                "id_bytes": [document.tobytes() for document in ids],
+                "id_bytes": to_bytes(ids),
                 "text": [text.decode(errors="replace") for text in texts],
             }
         )
