@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from airledger.llm.batches import Batches, regrouped, to_arrays
+from airledger.llm.batches import Batches, int_lists, to_arrays
 from airledger.llm.documents import ids_and_texts, same_document, text_hash
-from airledger.llm.latent import WORDS_PER_STEP, fit_latent_space, unit_coordinates
-from airledger.llm.passages import STRIDE, Passages, terms_of, word_hashes
+from airledger.llm.latent import fit_latent_space
+from airledger.llm.passages import STRIDE, Passages, in_steps, terms_of, word_hashes
 from airledger.llm.scratch import stored, working_tables
 
 _MATCH = pa.schema(
@@ -50,13 +50,16 @@ _COSINES_PER_STEP = 1_000_000
 class Criteria:
     """When a place in a document counts as an item. Shares are of the item's words.
 
-    Only passages with a latent cosine of ``min_cosine`` are examined. It is a ``copy`` if the
-    longest common subsequence reaches ``copy_share``, and a ``paraphrase`` if it reaches
-    ``paraphrase_share`` and the answer is there; either needs ``min_words`` words, or all words of
-    a shorter item. Otherwise ``excerpt_words`` of the item's words in a row make an ``excerpt``.
+    A passage is examined if it has a latent cosine of ``min_cosine`` with one of the item's, and
+    reaches ``min_coverage`` of that one's length in its direction, which one chance word does not.
+
+    It is a ``copy`` if the longest common subsequence reaches ``copy_share``, and a ``paraphrase``
+    if it reaches ``paraphrase_share`` and the answer is there; either needs ``min_words`` words, or
+    all words of a shorter item. Otherwise ``excerpt_words`` words in a row make an ``excerpt``.
     """
 
-    min_cosine: float = 0.55
+    min_cosine: float = 0.4
+    min_coverage: float = 0.25
     copy_share: float = 0.8
     paraphrase_share: float = 0.5
     min_words: int = 8
@@ -80,7 +83,7 @@ def find_contamination(
     Null and wordless texts match nothing, on either side, and null ids are reported as they are.
     A repeated item counts once, while each row of a repeated document gets its own matches.
     """
-    spark, words_of = docs.sparkSession, F.arrow_udf(word_hashes, "array<int>")
+    spark, words_of = docs.sparkSession, F.arrow_udf(word_hashes, "binary")
     texts = ids_and_texts(docs)
     answer = benchmark[answer_column] if answer_column else F.lit("")
     items = benchmark.select(
@@ -161,7 +164,7 @@ def _runs(words: Sequence[int], length: int) -> set[tuple[int, ...]]:
 
 def _blocks(items: DataFrame, words_per_block: int) -> Iterator[Broadcast]:
     """The items as Arrow tables, each of which stays broadcast until the next one is asked for."""
-    words = items.agg(F.sum(F.size("words") + F.size("answer") + 1)).first()[0] or 0
+    words = items.selectExpr("sum(length(words || answer) DIV 4 + 1)").first()[0] or 0
     blocks = words // words_per_block + 1
     for number in range(blocks):
         members = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number)
@@ -173,32 +176,41 @@ def _blocks(items: DataFrame, words_per_block: int) -> Iterator[Broadcast]:
 def _search(
     batches: Batches, items: Broadcast, folding: Broadcast, idf: np.ndarray, criteria: Criteria
 ) -> Batches:
-    rows = items.value.to_pylist()
-    prepared = [Item(row["words"], row["answer"], idf) for row in rows]
-    queries = Passages(items.value["words"].combine_chunks())
-    query_coordinates = unit_coordinates(queries, folding.value)
+    item_ids = items.value["item_id"].to_pylist()
+    words, answers = int_lists(items.value["words"]), int_lists(items.value["answer"])
+    prepared = [Item(*both, idf) for both in zip(words.to_pylist(), answers.to_pylist())]
+    queries = Passages(words)
+    query_coordinates = queries.times(folding.value)
 
-    for batch in regrouped(batches, "words", WORDS_PER_STEP):
+    for batch in in_steps(batches):
         passages, texts, best = Passages(batch["words"]), to_arrays(batch["words"]), {}
-        coordinates = unit_coordinates(passages, folding.value)
-        for passage, query, cosine in _near(coordinates, query_coordinates, criteria.min_cosine):
+        coordinates = passages.times(folding.value)
+        for passage, query, cosine in _near(coordinates, query_coordinates, criteria):
             pair = doc, item = passages.text[passage], queries.text[query]
             around = prepared[item].surroundings(passages.start[passage], queries.start[query])
             evidence = prepared[item].evidence_in(texts[doc][around].tolist(), criteria)
             if evidence:
                 match = {name: batch[name][doc].as_py() for name in ("doc_id", "text_hash")}
-                match |= {"item_id": rows[item]["item_id"], "cosine": cosine, **evidence}
+                match |= {"item_id": item_ids[item], "cosine": cosine, **evidence}
                 best[pair] = max(best.get(pair, match), match, key=_STRENGTH)
         yield pa.RecordBatch.from_pylist(list(best.values()), _MATCH)
 
 
 def _near(
-    passages: np.ndarray, queries: np.ndarray, min_cosine: float
+    passages: np.ndarray, queries: np.ndarray, criteria: Criteria
 ) -> Iterator[tuple[int, int, float]]:
-    """The pairs of a passage and a query whose cosine is high enough, each with that cosine."""
+    """The pairs of a passage and a query that are worth examining, each with its cosine."""
+    (passages, lengths), (queries, query_lengths) = _directions(passages), _directions(queries)
     step = max(_COSINES_PER_STEP // max(len(queries), 1), 1)
     for first in range(0, len(passages), step):
         cosines = (passages[first : first + step] @ queries.T).ravel()
-        hits = np.flatnonzero(cosines >= min_cosine)
-        passage, query = np.divmod(hits, len(queries))
-        yield from zip((passage + first).tolist(), query.tolist(), cosines[hits].tolist())
+        hits = np.flatnonzero(cosines >= criteria.min_cosine)
+        passage, query, cosine = first + hits // len(queries), hits % len(queries), cosines[hits]
+        covers = cosine * lengths[passage] >= criteria.min_coverage * query_lengths[query]
+        yield from zip(passage[covers].tolist(), query[covers].tolist(), cosine[covers].tolist())
+
+
+def _directions(coordinates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows at unit length, and the lengths that they had."""
+    lengths = np.sqrt(np.einsum("ij,ij->i", coordinates, coordinates))
+    return coordinates / np.maximum(lengths, np.finfo(np.float32).tiny)[:, None], lengths

@@ -16,13 +16,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.batches import Batches, regrouped
-from airledger.llm.passages import FILLER, TERMS, Passages
-
-WORDS_PER_STEP = 500_000
+from airledger.llm.batches import Batches
+from airledger.llm.passages import FILLER, TERMS, Passages, in_steps
 
 _OVERSAMPLING = 8
 
+# A text's overlapping passages share a direction, which does not make it a common one.
+_UNDAMPED_PASSAGES = 4
+
 # The tasks' arrays are cut into slabs and added in two levels, first for this many tasks each.
 _SLABS = 32
 _TASKS_PER_SUM = 256
@@ -35,7 +36,7 @@ _NEGLIGIBLE = 1e-5
 class LatentSpace:
     """The terms' ``idf``, and the leading singular values and right singular ``vectors``.
 
-    ``ceiling`` is the singular value that a single passage of the smallest table has by itself.
+    ``ceiling`` is the singular value that a few equal passages of the smallest table would have.
     """
 
     idf: np.ndarray
@@ -51,18 +52,10 @@ class LatentSpace:
         return self.idf[:, None] * self.vectors * np.minimum(self.ceiling / self.singular_values, 1)
 
 
-def unit_coordinates(passages: Passages, folding: np.ndarray) -> np.ndarray:
-    """The passages' latent coordinates, scaled so that their inner products are cosines."""
-    coordinates = passages.times(folding)
-    lengths = np.sqrt(np.einsum("ij,ij->i", coordinates, coordinates))
-    coordinates /= np.maximum(lengths, np.finfo(np.float32).tiny)[:, None]
-    return coordinates
-
-
 def fit_latent_space(
     collections: list[DataFrame], rank: int = 120, power_iterations: int = 0, seed: int = 0
 ) -> LatentSpace:
-    """Decompose all passages of some tables, each of which has the column ``words``.
+    """Decompose all passages of some tables, each of which has ``word_hashes`` as ``words``.
 
     Every table weighs the same, whatever its size. A small table of queries thus gets directions
     of its own beside a huge corpus. Term frequencies take one pass over the tables, the SVD takes
@@ -71,7 +64,8 @@ def fit_latent_space(
     """
     counts = [_sum_over(texts, _count_passages, np.zeros(TERMS + 1, int)) for texts in collections]
     frequencies, sizes = sum(counts), [max(int(count[FILLER]), 1) for count in counts]
-    idf = np.log((frequencies[FILLER] + 1) / (frequencies + 0.5)).astype(np.float32)
+    # Each term is credited one passage of its own, since a few passages say little about rarity.
+    idf = np.log((frequencies[FILLER] + TERMS) / (frequencies + 1)).astype(np.float32)
     idf[FILLER] = 0
 
     def gram_times(directions: np.ndarray) -> np.ndarray:
@@ -99,7 +93,7 @@ def fit_latent_space(
     variances, axes = _spectrum(projected.T @ projected)
     singular_values = np.sqrt(variances[:rank])
     vectors = projected @ (axes[:, :rank] / singular_values)
-    return LatentSpace(idf, singular_values, vectors, min(sizes) ** -0.5)
+    return LatentSpace(idf, singular_values, vectors, (_UNDAMPED_PASSAGES / min(sizes)) ** 0.5)
 
 
 def _count_passages(passages: Passages) -> np.ndarray:
@@ -131,7 +125,7 @@ def _sum_over(
 
 
 def _sum_in_task(batches: Batches, share_of: Callable[[Passages], np.ndarray]) -> Batches:
-    steps = (Passages(batch["words"]) for batch in regrouped(batches, "words", WORDS_PER_STEP))
+    steps = (Passages(batch["words"]) for batch in in_steps(batches))
     total = sum(share_of(passages) for passages in steps if len(passages))
     if np.ndim(total):
         team = TaskContext.get().partitionId() // _TASKS_PER_SUM

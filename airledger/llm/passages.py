@@ -7,7 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from airledger.llm.batches import list_lengths, offsets_of, to_lists
+from airledger.llm.batches import (
+    Batches,
+    list_lengths,
+    offsets_of,
+    regrouped,
+    to_bytes,
+    with_int_lists,
+)
 
 # A passage is two strides long, and one starts at every stride.
 STRIDE = 16
@@ -18,12 +25,14 @@ FILLER = TERMS
 
 _ASCII_MARKS_TO_SPACES = re.sub(rb"[^0-9A-Za-z\x80-\xff]", b" ", bytes(range(256)))
 
+_WORDS_PER_STEP = 1_000_000
+
 # Sums are taken over so few rows at a time that their summands stay in the processor's cache.
 _ROWS_PER_STEP = 64
 
 
 def word_hashes(texts: pa.Array) -> pa.Array:
-    """The 32-bit hashes of each text's words, whatever their case and the marks between them.
+    """Each text's words as the bytes of 32-bit hashes, whatever their case and punctuation.
 
     A word is a run of letters and digits, or one character of a script that has no spaces.
     """
@@ -31,8 +40,12 @@ def word_hashes(texts: pa.Array) -> pa.Array:
     texts = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pN\pM]", " ")
     texts = pc.replace_substring_regex(texts, r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]", r" \0 ")
     plain = (text.as_py().translate(_ASCII_MARKS_TO_SPACES) for text in texts.cast(pa.binary()))
-    hashes = [np.fromiter(map(zlib.crc32, text.split()), np.uint32) for text in plain]
-    return to_lists(hashes, np.int32)
+    return to_bytes(np.fromiter(map(zlib.crc32, text.split()), np.uint32) for text in plain)
+
+
+def in_steps(batches: Batches) -> Batches:
+    """Rows with their ``words`` as lists, in batches of a bounded number of passages."""
+    return regrouped(with_int_lists(batches, "words"), "words", _WORDS_PER_STEP)
 
 
 def terms_of(words: np.ndarray) -> np.ndarray:
