@@ -25,7 +25,7 @@ FILLER = TERMS
 
 _ASCII_MARKS_TO_SPACES = re.sub(rb"[^0-9A-Za-z\x80-\xff]", b" ", bytes(range(256)))
 
-_WORDS_PER_STEP = 1_000_000
+_WORDS_PER_STEP = 500_000
 
 # Sums are taken over so few rows at a time that their summands stay in the processor's cache.
 _ROWS_PER_STEP = 64
