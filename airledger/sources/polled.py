@@ -1,6 +1,8 @@
 """An append-only table that finds a range of polls without opening the rest of its files."""
 
+from bisect import bisect_right
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -58,15 +60,19 @@ class PolledTable(AppendTable):
 
     def read_around(self, ranges: Sequence[tuple[int, int]]) -> DataFrame:
         """The rows whose poll is in one of the inclusive ranges, and possibly some in between."""
+        starts = sorted(start for start, _ in ranges)
+        reach = list(accumulate((end for _, end in sorted(ranges)), max))
+
+        def is_needed(span: Span) -> bool:
+            begun = bisect_right(starts, span.last)
+            return begun > 0 and reach[begun - 1] >= span.first
+
         if (spans := self.spans()) is None:
             rows = self.spark.read.schema(ddl(self.layout)).parquet(self.folder.path)
         else:
-            rows = self.read_spans(
-                span for span in spans if any(a <= span.last and span.first <= b for a, b in ranges)
-            )
-        ends = [end for both in ranges for end in both]
-        first, last = (epoch_literal(pick(ends, default=None)) for pick in (min, max))
-        return rows.where(F.col("poll_time").between(first, last)).select(*self.layout)
+            rows = self.read_spans(filter(is_needed, spans))
+        ends = map(epoch_literal, (min(starts, default=None), max(reach, default=None)))
+        return rows.where(F.col("poll_time").between(*ends)).select(*self.layout)
 
     def read_up_to(self, last: int | None, seconds: int = 0) -> DataFrame:
         """The rows of the poll ``last`` and the ``seconds`` before it; none if it is None."""
