@@ -215,7 +215,7 @@ def _with_features(batches: Batches) -> Batches:
 
 
 def _identify(batches: Batches, model: LanguageModel) -> Batches:
-    def verdict(text: pa.BinaryScalar, has_letter: bool) -> tuple[str, str, float]:
+    def answer(text: pa.BinaryScalar, has_letter: bool) -> tuple[str, str, float]:
         if not (has_letter and model.languages):
             return UNDETERMINED, UNDETERMINED, 0.0
         features, values = _ngram_vector(text.as_py())
@@ -226,6 +226,6 @@ def _identify(batches: Batches, model: LanguageModel) -> Batches:
 
     for batch in batches:
         has_letter = pc.match_substring_regex(batch["text"], r"\pL").to_pylist()
-        verdicts = zip(*map(verdict, _letters_only(batch["text"]), has_letter))
-        columns = dict(zip(("lang_pred", "family", "score"), map(pa.array, verdicts)))
+        answers = zip(*map(answer, _letters_only(batch["text"]), has_letter))
+        columns = dict(zip(("lang_pred", "family", "score"), map(pa.array, answers)))
         yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
