@@ -5,19 +5,20 @@ candidate rule, and a lasso logistic regression keeps few of them. Their weighte
 Spark expression, so scoring a corpus needs neither Python nor a shuffle.
 """
 
-import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.documents import ids_and_texts, text_of
-from airledger.llm.scratch import Store, working_tables
+from airledger.llm.scratch import working_tables
 
 
 def _share_of(characters: str) -> str:
@@ -40,6 +41,7 @@ STATISTICS = {
 
 _BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
+_LASSO_STEPS = 1_000
 _RELAXATION = 0.1
 
 # The log-odds of a model whose examples are all of one kind.
@@ -98,14 +100,16 @@ def train_quality_model(
             return RuleEnsemble(-_CERTAIN if bad else _CERTAIN, {})
 
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=1_024, seed=0)
-        forest = forest.fit(_as_features(examples, STATISTICS))
+        features = array_to_vector(F.array(*STATISTICS)).alias("features")
+        forest = forest.fit(examples.select("label", features))
         rules = sorted({rule for tree in forest.trees for rule in tree_rules(tree.toDebugString)})
-        model = RuleEnsemble(math.log(good / bad), dict.fromkeys(rules, 0.0))
-        # The first fit selects rules. The second undoes their shrinkage, which blurs the scores.
-        for strength in (penalty, penalty * _RELAXATION):
-            if model.weights:
-                model = _fit_lasso(examples, list(model.weights), strength, store)
-        return model
+
+        def weigh(sample: pa.Table) -> pa.Table:
+            return pa.table({"weights": [_rule_weights(sample, rules, penalty)]})
+
+        fitted = examples.groupBy().applyInArrow(weigh, "weights array<double>")
+        intercept, *weights = fitted.first().weights
+    return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
@@ -153,23 +157,60 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return examples.orderBy(F.xxhash64(*examples.columns)).limit(max_examples).drop("doc_id")
 
 
-def _fit_lasso(
-    examples: DataFrame, rules: Sequence[Rule], penalty: float, store: Store
-) -> RuleEnsemble:
-    """A longer rule counts for less and so costs more, or it could win by a chance condition."""
-    scales = [len(rule) ** -0.5 for rule in rules]
-    holding = (f"if({_rule_sql(rule)}, {scale!r}D, 0D)" for rule, scale in zip(rules, scales))
-    lasso = LogisticRegression(
-        regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=40, tol=1e-5
-    )
-    fitted = lasso.fit(store(_as_features(examples, holding)))
-    weights = zip(rules, (fitted.coefficients.toArray() * scales).tolist())
-    return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
+def _rule_weights(sample: pa.Table, rules: Sequence[Rule], penalty: float) -> np.ndarray:
+    """The intercept, and then the weight of each rule."""
+    # Of the rules that hold for the same examples, the shortest with the widest margin is tried.
+    candidates = {}
+    for number, rule in enumerate(rules):
+        depths = _depths(sample, rule)
+        key, merit = (depths > 0).tobytes(), (-len(rule), np.abs(depths).min(), number)
+        candidates[key] = max(candidates.get(key, merit), merit)
+    tried = np.array([number for _, _, number in candidates.values()], int)
+
+    # Examples that agree in their label and in all rules are one row with a count.
+    holding = (np.frombuffer(key, bool) for key in candidates)
+    outcomes = np.column_stack([sample["label"].to_numpy() == 1, *holding])
+    patterns, counts = np.unique(np.packbits(outcomes, axis=1), axis=0, return_counts=True)
+    patterns = np.unpackbits(patterns, axis=1, count=outcomes.shape[1])
+    # A longer rule counts for less and so costs more, or it could win by a chance condition.
+    scales = np.array([len(rule) ** -0.5 for rule in rules])
+    features, labels, shares = patterns[:, 1:] * scales[tried], patterns[:, 0], counts / sum(counts)
+
+    # The first fit selects rules. The second undoes their shrinkage, which blurs the scores.
+    kept, weights = fit_lasso(features, labels, shares, penalty)[1] != 0, np.zeros(len(rules))
+    relaxed = penalty * _RELAXATION
+    intercept, weights[tried[kept]] = fit_lasso(features[:, kept], labels, shares, relaxed)
+    return np.append(intercept, weights * scales)
 
 
-def _as_features(examples: DataFrame, expressions: Iterable[str]) -> DataFrame:
-    values = F.expr(f"cast(array({', '.join(expressions)}) AS array<double>)")
-    return examples.select("label", array_to_vector(values).alias("features"))
+def _depths(sample: pa.Table, rule: Rule) -> np.ndarray:
+    """How many standard deviations each example lies inside a rule; negative ones are outside."""
+
+    def slack(name: str, comparison: str, bound: float) -> np.ndarray:
+        values = sample[name].to_numpy()
+        return (values - bound if comparison == ">" else bound - values) / values.std()
+
+    return np.min([slack(*condition) for condition in rule], axis=0)
+
+
+def fit_lasso(
+    features: np.ndarray, labels: np.ndarray, shares: np.ndarray, penalty: float
+) -> tuple[float, np.ndarray]:
+    """The intercept and weights of an L1-penalised logistic regression on rows with these shares.
+
+    It is solved by accelerated proximal gradient descent (Beck and Teboulle, 2009).
+    """
+    means = shares @ features
+    design = np.column_stack((np.ones(len(labels)), features - means))
+    step = 4 / np.linalg.eigvalsh(design.T @ (design * shares[:, None]))[-1]
+    shrinkage = np.append(0, np.full(len(means), step * penalty))
+    weights = ahead = np.zeros(design.shape[1])
+    for number in range(_LASSO_STEPS):
+        errors = (1 + np.tanh(design @ ahead / 2)) / 2 - labels
+        moved = ahead - step * (shares * errors) @ design
+        weights, before = np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0), weights
+        ahead = weights + number / (number + 3) * (weights - before)
+    return weights[0] - means @ weights[1:], weights[1:]
 
 
 def _rule_sql(rule: Rule) -> str:

@@ -3,6 +3,7 @@
 import math
 from random import Random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,6 +11,7 @@ from airledger.llm.quality import (
     Condition,
     RuleEnsemble,
     drop_low_quality,
+    fit_lasso,
     score_quality,
     text_statistics,
     train_quality_model,
@@ -39,6 +41,17 @@ def test_every_path_of_a_tree_is_a_rule():
     ]
 
 
+def test_the_lasso_meets_the_conditions_of_its_optimum():
+    draw = np.random.default_rng(0)
+    features, shares = draw.integers(2, size=(500, 8)), np.full(500, 1 / 500)
+    labels = features[:, 0] - features[:, 1] + draw.normal(0, 0.5, 500) > 0
+    intercept, weights = fit_lasso(features, labels, shares, penalty=0.03)
+    errors = shares * (1 / (1 + np.exp(-intercept - features @ weights)) - labels)
+    assert np.sign(weights).tolist() == [1, -1, 0, 0, 0, 0, 0, 0]
+    assert [errors.sum(), *errors @ features[:, :2]] == pytest.approx([0, -0.03, 0.03], abs=1e-6)
+    assert np.abs(errors @ features[:, 2:]).max() < 0.03
+
+
 def test_statistics_of_a_worked_example(spark):
     measured = text_statistics(documents(spark, [(1, "É b.\n\nÉ b.\n7 #")])).drop("document")
     growth, characters = math.log(5) / math.log(8), (2 / 14, 1 / 14, 2 / 14, 1 / 14)
