@@ -25,13 +25,18 @@ def _share_of(characters: str) -> str:
     return f"length(regexp_replace(text, r'[^{characters}]+', '')) / greatest(length(text), 1)"
 
 
-# SQL over a ``text``, its ``words`` and its non-empty ``lines``. None depends on the language.
+# Words are told apart within stretches of 600 characters, or every long text would look repetitive.
+_DISTINCT_WORDS = (
+    r"aggregate(regexp_extract_all(text, r'(?s).{1,600}\S*', 0), 0,"
+    r" (n, stretch) -> n + size(array_except(split(stretch, r'\s'), array(''))))"
+)
+
+# SQL over a ``text``, its ``n_words`` and its non-empty ``lines``. None depends on the language.
 STATISTICS = {
-    "n_words": "size(words)",
-    "chars_per_word": "length(text) / greatest(size(words), 1)",
-    "words_per_line": "size(words) / greatest(size(lines), 1)",
-    "distinct_word_share": "size(array_distinct(words)) / greatest(size(words), 1)",
-    "vocabulary_growth": "ln(size(array_distinct(words)) + 1) / ln(size(words) + 2)",
+    "n_words": "n_words",
+    "chars_per_word": "length(text) / greatest(n_words, 1)",
+    "words_per_line": "n_words / greatest(size(lines), 1)",
+    "distinct_word_share": f"{_DISTINCT_WORDS} / greatest(n_words, 1)",
     "distinct_line_share": "size(array_distinct(lines)) / greatest(size(lines), 1)",
     "capital_share": _share_of(r"\p{Lu}"),
     "digit_share": _share_of(r"\p{N}"),
@@ -129,7 +134,7 @@ def text_statistics(docs: DataFrame, names: Iterable[str] = tuple(STATISTICS)) -
     pieces = docs.select(
         F.struct(docs["*"]).alias("document"),
         text.alias("text"),
-        F.array_remove(F.split(text, r"\s"), "").alias("words"),
+        F.size(F.array_remove(F.split(text, r"\s"), "")).alias("n_words"),
         F.array_remove(F.split(text, "\n"), "").alias("lines"),
     )
     values = [F.expr(STATISTICS[name]).cast("double").alias(name) for name in names]

@@ -54,8 +54,13 @@ def test_the_lasso_meets_the_conditions_of_its_optimum():
 
 def test_statistics_of_a_worked_example(spark):
     measured = text_statistics(documents(spark, [(1, "É b.\n\nÉ b.\n7 #")])).drop("document")
-    growth, characters = math.log(5) / math.log(8), (2 / 14, 1 / 14, 2 / 14, 1 / 14)
-    assert_rows(measured, [(6.0, 14 / 6, 2.0, 4 / 6, growth, 2 / 3, *characters)])
+    assert_rows(measured, [(6.0, 14 / 6, 2.0, 4 / 6, 2 / 3, 2 / 14, 1 / 14, 2 / 14, 1 / 14)])
+
+
+def test_a_long_text_looks_no_more_repetitive_than_a_short_one(spark):
+    docs = documents(spark, [(n, prose(Random(n), n)) for n in (300, 100_000)])
+    short, long = text_statistics(docs, ["distinct_word_share"]).drop("document").collect()
+    assert long == pytest.approx(short, abs=0.05)
 
 
 def test_rules_compile_to_an_expression_that_measures_each_text_once(spark):
