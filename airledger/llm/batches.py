@@ -23,10 +23,23 @@ def regrouped(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Batc
             room -= int(weights[:rows].sum())
             batch, weights = batch[rows:], weights[rows:]
             if room <= 0:
-                full, held, room = pa.concat_batches(held), [], size
-                yield full
+                room = size
+                yield _drained(held)
     if held:
-        yield pa.concat_batches(held)
+        yield _drained(held)
+
+
+def _drained(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The batches as one. The list is emptied, so that their rows are not in memory twice."""
+    joined = pa.concat_batches(held)
+    held.clear()
+    return joined
+
+
+def return_freed_memory() -> None:
+    """Hand back to the system what Arrow and NumPy have freed but their allocators still hold."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def returning_memory(task: Callable[..., Batches]) -> Callable[..., Batches]:
@@ -35,8 +48,7 @@ def returning_memory(task: Callable[..., Batches]) -> Callable[..., Batches]:
     @functools.wraps(task)
     def run(*arguments, **settings) -> Batches:
         yield from task(*arguments, **settings)
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        return_freed_memory()
 
     return run
 

@@ -71,7 +71,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, words_per_block: int = 2_500
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """For every row, ``doc_id``, ``id_bytes`` and the ``text`` that its ``ids`` decode to.
+    """For every row, ``doc_id``, ``n_tokens``, ``id_bytes`` and the ``text`` of its ``ids``.
 
     ``id_bytes`` has the decoded ids as little-endian 32-bit integers. Null ids and those outside
     the vocabulary are left out, special tokens are spelled out, and bytes that are not UTF-8 become
@@ -85,30 +85,36 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         F.posexplode_outer(F.col("ids").cast("array<int>")).alias("position", "id"),
     )
     spelled = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(table)), "id", "left")
-    return spelled.mapInArrow(
+    decoded = spelled.mapInArrow(
         partial(_join_pieces, separator=vocabulary.piece_separator),
         "doc_id bigint, id_bytes binary, text string",
     )
+    return decoded.selectExpr("doc_id", "length(id_bytes) DIV 4 AS n_tokens", "id_bytes", "text")
 
 
 @returning_memory
 def _index_words(batches: Batches, words_per_block: int, shards: int) -> Batches:
-    for block, docs in zip(task_unique_ids(), regrouped(batches, "words", words_per_block)):
-        coded = docs["words"].flatten().cast(pa.binary()).dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False)
-        shard_of = np.fromiter(map(xxh3_64_intdigest, words), np.uint64) % np.uint64(shards)
-        by_shard = np.argsort(shard_of, kind="stable")
-
-        slots = np.argsort(by_shard).astype(np.int32)[coded.indices.to_numpy()]
-        slots = to_bytes(np.split(slots, offsets_of(list_lengths(docs["words"]))[1:-1]))
-        used, starts = np.unique(shard_of[by_shard], return_index=True)
-        lists = map(_BETWEEN_WORDS.join, np.split(words[by_shard], starts[1:]))
-        parts = (
-            pa.table({"doc_id": docs["doc_id"], "slots": slots}),
-            pa.table({"shard": used.astype(np.int32), "words": [*map(zstandard.compress, lists)]}),
-        )
-        rows = pa.concat_tables(parts, promote_options="default")
-        yield from rows.add_column(0, "block", pa.repeat(block, rows.num_rows)).to_batches()
+    blocks = regrouped(batches, "words", words_per_block)
+    for rows in map(partial(_block_rows, shards=shards), blocks, task_unique_ids()):
+        yield from rows.to_batches()
+
+
+def _block_rows(docs: pa.RecordBatch, block: int, shards: int) -> pa.Table:
+    coded = docs["words"].flatten().cast(pa.binary()).dictionary_encode()
+    words = coded.dictionary.to_numpy(zero_copy_only=False)
+    shard_of = np.fromiter(map(xxh3_64_intdigest, words), np.uint64) % np.uint64(shards)
+    by_shard = np.argsort(shard_of, kind="stable")
+
+    slots = pa.array(np.argsort(by_shard), pa.int32()).take(coded.indices).to_numpy()
+    slots = to_bytes(np.split(slots, offsets_of(list_lengths(docs["words"]))[1:-1]))
+    used, starts = np.unique(shard_of[by_shard], return_index=True)
+    lists = map(_BETWEEN_WORDS.join, np.split(words[by_shard], starts[1:]))
+    parts = (
+        pa.table({"doc_id": docs["doc_id"], "slots": slots}),
+        pa.table({"shard": used.astype(np.int32), "words": [*map(zstandard.compress, lists)]}),
+    )
+    rows = pa.concat_tables(parts, promote_options="default")
+    return rows.add_column(0, "block", pa.repeat(block, rows.num_rows))
 
 
 @returning_memory

@@ -17,7 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from airledger.llm.batches import Batches, int_lists, to_arrays
+from airledger.llm.batches import (
+    Batches,
+    int_lists,
+    return_freed_memory,
+    returning_memory,
+    to_arrays,
+)
 from airledger.llm.documents import ids_and_texts, same_document, text_hash
 from airledger.llm.latent import fit_latent_space
 from airledger.llm.passages import STRIDE, Passages, in_steps, terms_of, word_hashes
@@ -97,6 +103,7 @@ def find_contamination(
         corpus = store(corpus.toDF("doc_id", "text_hash", "words"))
         space = fit_latent_space([corpus, items], rank)
         folding = spark.sparkContext.broadcast(space.folding())
+        return_freed_memory()
 
         search, found = partial(_search, folding=folding, idf=space.idf, criteria=criteria), []
         for block in _blocks(items, words_per_block):
@@ -173,6 +180,7 @@ def _blocks(items: DataFrame, words_per_block: int) -> Iterator[Broadcast]:
         block.destroy()
 
 
+@returning_memory
 def _search(
     batches: Batches, items: Broadcast, folding: Broadcast, idf: np.ndarray, criteria: Criteria
 ) -> Batches:

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.batches import Batches
+from airledger.llm.batches import Batches, returning_memory
 from airledger.llm.passages import FILLER, TERMS, Passages, in_steps
 
 _OVERSAMPLING = 8
@@ -124,6 +124,7 @@ def _sum_over(
     return np.frombuffer(b"".join(slabs), like.dtype).reshape(like.shape)
 
 
+@returning_memory
 def _sum_in_task(batches: Batches, share_of: Callable[[Passages], np.ndarray]) -> Batches:
     steps = (Passages(batch["words"]) for batch in in_steps(batches))
     total = sum(share_of(passages) for passages in steps if len(passages))

@@ -77,11 +77,14 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     ``kept`` is the lines that stay, joined by line feeds; it is null where the text is.
     """
+    # Marked like this, the function is not run a second time for a filter on its result.
+    cut = _kept_lines.asNondeterministic()
+    shortened = cut(F.when(bitmaps["n_dropped"] > 0, docs["text"]), bitmaps["keep"])
     return docs.join(bitmaps, same_document(docs, bitmaps)).select(
         F.struct(docs["*"]).alias("document"),
         bitmaps["n_lines"],
         bitmaps["n_dropped"],
-        _kept_lines(docs["text"], bitmaps["keep"]).alias("kept"),
+        F.coalesce(shortened, docs["text"]).alias("kept"),
     )
 
 

@@ -92,7 +92,8 @@ class Passages:
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The product with a matrix that has a row per term, of zeros for the filler."""
         by_stride = _sums_of_rows(matrix, self._strides)
-        return by_stride[self._first_stride] + by_stride[self._first_stride + 1]
+        by_stride = by_stride[:-1] + by_stride[1:]
+        return by_stride[self._first_stride]
 
     def transposed_times(self, matrix: np.ndarray) -> np.ndarray:
         """The product of the transpose with a matrix that has a row per passage."""

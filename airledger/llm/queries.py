@@ -43,11 +43,12 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    return encode_and_decode(_documents(spark, data_dir)).select(
+    vocabulary = load_vocabulary(WORD_VOCABULARY)
+    return bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary).select(
         "doc_id",
         "n_tokens",
         F.sha2("id_bytes", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 
@@ -95,13 +96,5 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> RuleEn
     return train_quality_model(docs, labels.where(~held_out(F.col("doc_id"))))
 
 
-def encode_and_decode(docs: DataFrame) -> DataFrame:
-    """Each document's ``n_tokens`` and ``id_bytes`` in the word vocabulary, and ``decoded``."""
-    vocabulary = load_vocabulary(WORD_VOCABULARY)
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).selectExpr(
-        "doc_id", "length(id_bytes) DIV 4 AS n_tokens", "id_bytes", "text AS decoded"
-    )
-
-
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")

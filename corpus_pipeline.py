@@ -9,13 +9,15 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.llm import bpe
 from airledger.llm.decontamination import drop_contaminated
 from airledger.llm.documents import read_corpus_table
 from airledger.llm.jaccard_join import drop_near_duplicates
 from airledger.llm.line_dedup import drop_common_lines
 from airledger.llm.quality import drop_low_quality
-from airledger.llm.queries import QUALITY_THRESHOLD, encode_and_decode, quality_model
-from airledger.llm.scratch import working_tables, written
+from airledger.llm.queries import QUALITY_THRESHOLD, WORD_VOCABULARY, quality_model
+from airledger.llm.scratch import stored, working_tables, written
+from airledger.llm.vocabulary import load_vocabulary
 from airledger.session import build_session
 from airledger.sources.folders import scratch_path
 
@@ -47,7 +49,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ids, their number and what they decode to. A null text has no ids."""
-    return encode_and_decode(docs)
+    vocabulary = load_vocabulary(WORD_VOCABULARY)
+    # With the ids stored, encoder and decoder do not need a Python worker each at the same time.
+    encoded = stored(bpe.encode(docs, vocabulary), "ids")
+    return bpe.decode(encoded, vocabulary).withColumnRenamed("text", "decoded")
 
 
 STAGES = [

@@ -35,7 +35,8 @@ def test_ids_and_decoded_texts_are_the_tokenizers_own(spark, name):
     expected = []
     for doc_id, text in (rows := tricky_rows()):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
-        expected.append((doc_id, as_bytes(ids), tokenizer.decode(ids, skip_special_tokens=False)))
+        decoded = tokenizer.decode(ids, skip_special_tokens=False)
+        expected.append((doc_id, len(ids), as_bytes(ids), decoded))
 
     vocabulary = load_vocabulary(name)
     encoded = bpe.encode(documents(spark, rows), vocabulary, words_per_block=300)
@@ -46,7 +47,8 @@ def test_byte_level_ids_decode_to_the_very_text(spark):
     vocabulary = load_vocabulary("byte_bpe_multi_50k.tiktoken")
     doc_ids, texts = zip(*((doc_id, text or "") for doc_id, text in tricky_rows()))
     decoded = bpe.decode(bpe.encode(documents(spark, tricky_rows()), vocabulary), vocabulary)
-    assert_rows(decoded, zip(doc_ids, map(as_bytes, vocabulary.build_encoder()(texts)), texts))
+    id_bytes = map(as_bytes, vocabulary.build_encoder()(texts))
+    assert_rows(decoded.drop("n_tokens"), zip(doc_ids, id_bytes, texts))
 
 
 def test_each_distinct_word_is_encoded_once_and_only_word_lists_are_shuffled(spark):

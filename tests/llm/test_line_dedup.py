@@ -8,7 +8,7 @@ import pytest
 
 from airledger.llm.line_dedup import apply_bitmaps, drop_common_lines, keep_bitmaps, read_bitmap
 from airledger.session import temporary_settings
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.llm.texts import assert_keeps_columns, documents, odd_rows
 
 
@@ -64,5 +64,6 @@ def test_emptied_documents_go_and_repeats_within_one_document_do_not_count(spark
     rows = [(1, "a\nb"), (2, "A\n \nb"), (3, "a\nc\nc\nc"), (4, ""), (5, None)]
     docs = documents(spark, rows)
     kept = drop_common_lines(docs, min_documents=2, keep_first=True)
+    assert plan_of(kept).count("_kept_lines(") == 1
     assert_rows(kept.select("doc_id", "text"), [rows[0], (3, "c\nc\nc"), *rows[3:]])
     assert_keeps_columns(kept, docs)
