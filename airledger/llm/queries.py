@@ -12,6 +12,7 @@ from airledger.llm.licences import scan_licences
 from airledger.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from airledger.llm.packing import SequenceFormat, write_packed
 from airledger.llm.quality import RuleEnsemble, score_quality, train_quality_model
+from airledger.llm.scratch import stored
 from airledger.llm.token_files import id_type
 from airledger.llm.top_k import build_index, quantise, search_index
 from airledger.llm.vocabulary import load_vocabulary
@@ -44,12 +45,13 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     vocabulary = load_vocabulary(WORD_VOCABULARY)
-    return bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary).select(
+    digests = bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary).select(
         "doc_id",
         "n_tokens",
         F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+    return stored(digests, "token_digests", narrow=True)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

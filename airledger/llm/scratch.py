@@ -19,6 +19,7 @@ _WHILE_WRITING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+_UNWEIGHED = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 _FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 * 2**20}
 _MAX_BUCKETS = 100_000
 
@@ -28,16 +29,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def written(rows: DataFrame, path: str, **options: str) -> DataFrame:
-    """Write rows to a new folder, in small row groups that many tasks can read, and open it."""
-    with temporary_settings(rows.sparkSession, _WHILE_WRITING):
+def written(rows: DataFrame, path: str, narrow: bool = False, **options: str) -> DataFrame:
+    """Write rows to a new folder, in small row groups that many tasks can read, and open it.
+
+    ``narrow`` says that the plan sends Python only short rows. Spark then need not weigh its batch
+    after every row, which takes as long as sending a short row does.
+    """
+    with temporary_settings(rows.sparkSession, _WHILE_WRITING | (_UNWEIGHED if narrow else {})):
         rows.write.options(**_FILE_OPTIONS, **options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
+def stored(rows: DataFrame, label: str, narrow: bool = False) -> DataFrame:
     """Write rows that the caller's result depends on, and continue from the table."""
-    return written(rows, scratch_path(rows.sparkSession, label))
+    return written(rows, scratch_path(rows.sparkSession, label), narrow)
 
 
 @contextmanager
