@@ -116,5 +116,7 @@ def _definition_encoder(content: str) -> WordEncoder:
     tokenizer = tokenizers.Tokenizer.from_str(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # No word comes twice, and the library's word cache would stay in the worker after the task.
+    tokenizer.model._resize_cache(0)
     encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
     return lambda words: [encoding.ids for encoding in encode(words)]
