@@ -19,10 +19,14 @@ from airledger.llm.documents import ids_and_texts, same_document, text_hash
 from airledger.llm.partenum import PartEnum, shingle_set, similar_sets
 from airledger.llm.scratch import Store, stored, working_tables
 from airledger.operators.graph import connected_components
+from airledger.session import temporary_settings
 
 # A set weighs this much more than its shingles, which also bounds the number of sets in a tile.
 _WEIGHT_OF_A_SET = 200
 
+# A task's table of signature counts takes some twenty times the room of the stored texts it reads.
+_WHILE_COUNTING = {"spark.sql.files.maxPartitionBytes": "8m"}
+
 
 def similarity_components(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, shingles_per_block: int = 1_000_000
@@ -125,7 +129,8 @@ def _neighbourhoods(texts: DataFrame, width: int, threshold: Fraction, store: St
     buckets = signatures.groupBy("value").agg(
         F.count("*").alias("holders"), F.min("set_id").alias("hood")
     )
-    buckets = store(buckets.where("holders > 1"))
+    with temporary_settings(texts.sparkSession, _WHILE_COUNTING):
+        buckets = store(buckets.where("holders > 1"))
 
     # Both sets of a similar pair keep the rarest of their common signatures.
     commonest_first = Window.partitionBy("set_id", "band").orderBy(F.desc("holders"), "value")
