@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 
 from airledger.llm.batches import Batches, returning_memory
 from airledger.llm.passages import FILLER, TERMS, Passages, in_steps
+from airledger.llm.scratch import SMALL_BATCHES
+from airledger.session import temporary_settings
+
+# Adds what some passages contribute to a running total, in place.
+AddShare = Callable[[Passages, np.ndarray], None]
 
 _OVERSAMPLING = 8
 
@@ -71,14 +76,13 @@ def fit_latent_space(
     def gram_times(directions: np.ndarray) -> np.ndarray:
         shared = collections[0].sparkSession.sparkContext.broadcast(idf[:, None] * directions)
 
-        def share_of(passages: Passages) -> np.ndarray:
+        def add_share(passages: Passages, total: np.ndarray) -> None:
             sketch = passages.times(shared.value)
             sketch /= passages.squared_norms(idf)[:, None]
-            return passages.transposed_times(sketch)
+            passages.add_transposed_times(sketch, total)
 
-        product = sum(
-            _sum_over(texts, share_of, directions) / size for texts, size in zip(collections, sizes)
-        )
+        totals = (_sum_over(texts, add_share, directions) for texts in collections)
+        product = sum(total / size for total, size in zip(totals, sizes))
         shared.destroy()
         return idf[:, None] * product
 
@@ -96,11 +100,11 @@ def fit_latent_space(
     return LatentSpace(idf, singular_values, vectors, (_UNDAMPED_PASSAGES / min(sizes)) ** 0.5)
 
 
-def _count_passages(passages: Passages) -> np.ndarray:
-    """The passages that hold each term, and in the filler's place the number of all passages."""
+def _count_passages(passages: Passages, total: np.ndarray) -> None:
+    """Count the passages that hold each term, and in the filler's place all passages."""
     counts = passages.term_frequencies()
     counts[FILLER] = len(passages)
-    return counts
+    total += counts
 
 
 def _spectrum(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,25 +114,28 @@ def _spectrum(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[kept], vectors[:, kept]
 
 
-def _sum_over(
-    texts: DataFrame, share_of: Callable[[Passages], np.ndarray], like: np.ndarray
-) -> np.ndarray:
+def _sum_over(texts: DataFrame, add_share: AddShare, like: np.ndarray) -> np.ndarray:
     """The sum of an array over all passages. It has the shape and type of ``like``."""
     layout, add = "slab int, team int, part binary", partial(_add_parts, dtype=like.dtype)
-    parts = texts.select("words").mapInArrow(partial(_sum_in_task, share_of=share_of), layout)
+    in_task = partial(_sum_in_task, add_share=add_share, shape=like.shape, dtype=like.dtype)
+    parts = texts.select("words").mapInArrow(in_task, layout)
     for team in (F.col("team"), F.lit(0)):
         parts = parts.withColumn("team", team).repartition("slab", "team").mapInArrow(add, layout)
-    slabs = parts.toArrow().sort_by("slab")["part"].to_pylist()
+    with temporary_settings(texts.sparkSession, SMALL_BATCHES):
+        slabs = parts.toArrow().sort_by("slab")["part"].to_pylist()
     if not slabs:
         return np.zeros_like(like)
     return np.frombuffer(b"".join(slabs), like.dtype).reshape(like.shape)
 
 
 @returning_memory
-def _sum_in_task(batches: Batches, share_of: Callable[[Passages], np.ndarray]) -> Batches:
-    steps = (Passages(batch["words"]) for batch in in_steps(batches))
-    total = sum(share_of(passages) for passages in steps if len(passages))
-    if np.ndim(total):
+def _sum_in_task(
+    batches: Batches, add_share: AddShare, shape: tuple[int, ...], dtype: np.dtype
+) -> Batches:
+    total = np.zeros(shape, dtype)
+    for passages in filter(len, (Passages(batch["words"]) for batch in in_steps(batches))):
+        add_share(passages, total)
+    if total.any():
         team = TaskContext.get().partitionId() // _TASKS_PER_SUM
         for slab, part in enumerate(np.array_split(total, _SLABS)):
             yield _part_row(slab, team, part)

@@ -29,6 +29,7 @@ _WORDS_PER_STEP = 500_000
 
 # Sums are taken over so few rows at a time that their summands stay in the processor's cache.
 _ROWS_PER_STEP = 64
+_TERMS_PER_STEP = 1_024
 
 
 def word_hashes(texts: pa.Array) -> pa.Array:
@@ -95,8 +96,8 @@ class Passages:
         by_stride = by_stride[:-1] + by_stride[1:]
         return by_stride[self._first_stride]
 
-    def transposed_times(self, matrix: np.ndarray) -> np.ndarray:
-        """The product of the transpose with a matrix that has a row per passage."""
+    def add_transposed_times(self, matrix: np.ndarray, total: np.ndarray) -> None:
+        """Add to ``total`` the product of the transpose with a matrix of a row per passage."""
         by_stride = np.zeros((len(self._strides) + 1, matrix.shape[1]), matrix.dtype)
         by_stride[self._first_stride] = matrix
         by_stride[self._first_stride + 1] += matrix
@@ -105,11 +106,11 @@ class Passages:
         counts = np.bincount(terms, minlength=TERMS + 1)
         rows = np.maximum(-(-counts // STRIDE), 1)
         places = _in_rows(np.argsort(terms, kind="stable") // STRIDE, counts, rows, -1)
-        sums, starts = _sums_of_rows(by_stride, places), offsets_of(rows)
-        product = sums[starts[:-1]]
-        for term in np.flatnonzero(rows > 1):
-            product[term] = sums[starts[term] : starts[term + 1]].sum(axis=0)
-        return product
+        starts = offsets_of(rows)
+        for first in range(0, TERMS + 1, _TERMS_PER_STEP):
+            edges = starts[first : first + _TERMS_PER_STEP + 1]
+            sums = _sums_of_rows(by_stride, places[edges[0] : edges[-1]])
+            total[first : first + _TERMS_PER_STEP] += _sums_of_runs(sums, edges - edges[0])
 
     def _sorted_terms(self) -> np.ndarray:
         halves = self._strides[self._first_stride], self._strides[self._first_stride + 1]
@@ -124,6 +125,14 @@ def _in_rows(values: np.ndarray, lengths: np.ndarray, rows: np.ndarray, filler:
     return table.reshape(-1, STRIDE)
 
 
+def _sums_of_runs(matrix: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The sum of the rows between each two edges. Most runs are one row long, and none is empty."""
+    sums = matrix[edges[:-1]]
+    for run in np.flatnonzero(np.diff(edges) > 1):
+        sums[run] = matrix[edges[run] : edges[run + 1]].sum(axis=0)
+    return sums
+
+
 def _sums_of_rows(matrix: np.ndarray, picks: np.ndarray) -> np.ndarray:
     """For each row of ``picks``, the sum of the matrix rows that it names."""
     sums = np.empty((len(picks), matrix.shape[1]), matrix.dtype)

@@ -14,10 +14,13 @@ Store = Callable[[DataFrame], DataFrame]
 # A file option for columns that hardly repeat a value.
 NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
 
+# A Python worker holds a few copies of the batch that it works on.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 _WHILE_WRITING = {
     # Once a table is written, nothing reads the shuffle files behind it again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    **SMALL_BATCHES,
 }
 _UNWEIGHED = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 _FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 * 2**20}

@@ -62,7 +62,9 @@ def test_sparse_products_equal_dense_ones():
     by_term[-1] = 0
     product = passages.times(by_term)
     assert np.allclose(product, counts @ by_term)
-    assert np.allclose(passages.transposed_times(product)[:-1], (counts.T @ product)[:-1])
+    total = by_term.copy()
+    passages.add_transposed_times(product, total)
+    assert np.allclose(total[:-1], (by_term + counts.T @ product)[:-1])
     weights = by_term[:, 0]
     assert np.allclose(passages.squared_norms(weights), np.square(counts * weights).sum(axis=1))
     assert np.array_equal(passages.term_frequencies()[:-1], (counts > 0).sum(axis=0)[:-1])
