@@ -3,11 +3,16 @@
 Corpus and benchmark are cut into overlapping passages and placed in one latent space. Wherever a
 passage of a document lies close to one of an item, the words around it are compared with the whole
 item: by their longest common subsequence, and by whether they give the item's answer away.
+
+The space blurs short matches, and all matches once the benchmark outgrows its rank. So two exact
+look-ups lead to the same comparison: one of every run of words that would be an excerpt, and one of
+an item's rarest words, of which any copy or paraphrase has to keep a few.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 from operator import itemgetter
 
 import numpy as np
@@ -24,6 +29,7 @@ from airledger.llm.batches import (
     returning_memory,
     to_arrays,
 )
+from airledger.llm.clues import Clue, ClueIndex
 from airledger.llm.documents import ids_and_texts, same_document, text_hash
 from airledger.llm.latent import fit_latent_space
 from airledger.llm.passages import STRIDE, Passages, in_steps, terms_of, word_hashes
@@ -49,6 +55,11 @@ _STRETCH = 1.5
 # An item without an answer is given away by more than half of this many of its rarest words.
 _KEY_WORDS = 5
 
+# So many of an item's rarest words are looked up that a match has to keep this many of them, or
+# this share of its words. Both only trade look-ups against comparisons.
+_CLUE_WORDS = 4
+_CLUE_SHARE = 0.2
+
 _COSINES_PER_STEP = 1_000_000
 
 
@@ -58,6 +69,7 @@ class Criteria:
 
     A passage is examined if it has a latent cosine of ``min_cosine`` with one of the item's, and
     reaches ``min_coverage`` of that one's length in its direction, which one chance word does not.
+    A passage that the exact look-ups lead to is examined whatever its cosine.
 
     It is a ``copy`` if the longest common subsequence reaches ``copy_share``, and a ``paraphrase``
     if it reaches ``paraphrase_share`` and the answer is there; either needs ``min_words`` words, or
@@ -127,8 +139,27 @@ class Item:
         self._places: dict[int, int] = {}
         for place, word in enumerate(self.words):
             self._places[word] = self._places.get(word, 0) | 1 << place
+        self._rarest_first = np.argsort(-idf[terms_of(np.array(words, int))], kind="stable")
         self._key_words = set(sorted(self._places, key=lambda w: -idf[terms_of(w)])[:_KEY_WORDS])
 
+    def rare_words(self, criteria: Criteria) -> Iterator[tuple[list[int], int, int]]:
+        """Groups of places, each with a count and a span.
+
+        Every copy or paraphrase has that count of one group's words within that span. A match that
+        can lack only m words keeps at least k of any m + k, and the rarest are seldom met by chance.
+        """
+        size, span = len(self.words), int(_STRETCH * len(self.words))
+        in_copy, in_paraphrase = (
+            min(max(int(share * size), criteria.min_words, 1), size)
+            for share in (criteria.copy_share, criteria.paraphrase_share)
+        )
+        common = min(in_copy, in_paraphrase) if self.answer else in_copy
+        needed = min(max(_CLUE_WORDS, int(_CLUE_SHARE * common)), common)
+        yield self._rarest_first[: size - common + needed].tolist(), needed, span
+        if in_paraphrase < common:
+            places = [place for place, word in enumerate(self.words) if word in self._key_words]
+            yield places, len(self._key_words) // 2 + 1, span + 4 * STRIDE
+
     def common_subsequence(self, words: Sequence[int]) -> int:
         """The length of the longest common subsequence, by Hyyrö's bit-parallel method (2004)."""
         unmatched = everything = (1 << len(self.words)) - 1
@@ -189,11 +220,20 @@ def _search(
     prepared = [Item(*both, idf) for both in zip(words.to_pylist(), answers.to_pylist())]
     queries = Passages(words)
     query_coordinates = queries.times(folding.value)
+    indexes = _clue_indexes(words, prepared, criteria)
 
     for batch in in_steps(batches):
         passages, texts, best = Passages(batch["words"]), to_arrays(batch["words"]), {}
         coordinates = passages.times(folding.value)
-        for passage, query, cosine in _near(coordinates, query_coordinates, criteria):
+        looked_up = (
+            (passages.holding(doc, in_doc), queries.holding(item, in_item))
+            for index in indexes
+            for doc, in_doc, item, in_item in index.find(batch["words"])
+        )
+        for passage, query, cosine in chain(
+            _near(coordinates, query_coordinates, criteria),
+            _with_cosines(looked_up, coordinates, query_coordinates),
+        ):
             pair = doc, item = passages.text[passage], queries.text[query]
             around = prepared[item].surroundings(passages.start[passage], queries.start[query])
             evidence = prepared[item].evidence_in(texts[doc][around].tolist(), criteria)
@@ -204,6 +244,29 @@ def _search(
         yield pa.RecordBatch.from_pylist(list(best.values()), _MATCH)
 
 
+def _clue_indexes(words: pa.ListArray, items: list[Item], criteria: Criteria) -> list[ClueIndex]:
+    """An index that leads to the items' excerpts, and one for their copies and paraphrases."""
+    runs, rare = [], []
+    for number, item in enumerate(items):
+        runs.append(Clue(number, range(len(item.words) - criteria.excerpt_words + 1)))
+        rare += (Clue(number, *group) for group in item.rare_words(criteria))
+    return [ClueIndex(words, runs, criteria.excerpt_words), ClueIndex(words, rare, 1)]
+
+
+def _with_cosines(
+    pairs: Iterator[tuple[np.ndarray, np.ndarray]], passages: np.ndarray, queries: np.ndarray
+) -> Iterator[tuple[int, int, float]]:
+    """Some given pairs of a passage and a query, each with its cosine."""
+    step = max(_COSINES_PER_STEP // max(queries.shape[1], 1), 1)
+    for passage, query in pairs:
+        distinct = np.unique(passage * len(queries) + query)
+        for first in range(0, len(distinct), step):
+            passage, query = np.divmod(distinct[first : first + step], len(queries))
+            (one, _), (other, _) = _directions(passages[passage]), _directions(queries[query])
+            cosine = np.einsum("ij,ij->i", one, other)
+            yield from zip(passage.tolist(), query.tolist(), cosine.tolist())
+
+
 def _near(
     passages: np.ndarray, queries: np.ndarray, criteria: Criteria
 ) -> Iterator[tuple[int, int, float]]:

@@ -76,6 +76,11 @@ class Passages:
     def __len__(self) -> int:
         return len(self.text)
 
+    def holding(self, text: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """For each place in a text, the last passage that holds it."""
+        first, end = np.searchsorted(self.text, text), np.searchsorted(self.text, text, "right")
+        return np.minimum(first + place // STRIDE, end - 1)
+
     def term_frequencies(self) -> np.ndarray:
         """For each term, the number of passages that hold it."""
         terms = self._sorted_terms()

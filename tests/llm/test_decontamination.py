@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from airledger.llm.batches import int_lists, to_arrays
-from airledger.llm.decontamination import Item, drop_contaminated, find_contamination
+from airledger.llm.decontamination import Criteria, Item, drop_contaminated, find_contamination
 from airledger.llm.latent import fit_latent_space
 from airledger.llm.passages import STRIDE, TERMS, Passages, word_hashes
 from airledger.llm.queries import benchmark_contamination
@@ -101,6 +101,38 @@ def test_planted_items_are_found_in_every_block_and_clean_texts_are_not(spark):
     assert len(found) >= 150 + 0.9 * 150
 
 
+def test_a_benchmark_far_beyond_the_rank_loses_no_excerpt_short_item_or_paraphrase(spark):
+    random = Random(6)
+    items = [words(random, random.randrange(6, 13) if n % 3 == 0 else 40) for n in range(3_000)]
+
+    def planted(n):
+        halved = [word if place % 2 else "other" for place, word in enumerate(items[n])]
+        return " ".join((items[n], items[n][n % 28 :][:13], [*halved, f"answer{n}"])[n % 3])
+
+    docs = documents(spark, [(n, hidden(random, planted(n))) for n in range(300)])
+    rows = [(n, " ".join(item), f"answer{n}") for n, item in enumerate(items)]
+    benchmark = spark.createDataFrame(rows, "item_id int, text string, answer string")
+    matches = find_contamination(docs, benchmark, answer_column="answer")
+    assert_rows(
+        matches.select("doc_id", "item_id", "kind"),
+        [(n, n, ("copy", "excerpt", "paraphrase")[n % 3]) for n in range(300)],
+    )
+
+
+def test_items_without_answers_are_found_however_low_their_cosine(spark):
+    random = Random(7)
+    item = words(random, 40)
+    item[1:40:8] = [f"rare{n}" for n in range(5)]
+    copy = ["other" if n % 8 == 1 else word for n, word in enumerate(item)]
+    paraphrase = [word if n % 2 else "other" for n, word in enumerate(item)]
+    texts = [hidden(random, " ".join(text)) for text in (copy, paraphrase, item[-13:])]
+    texts += [" ".join(item[:7]), " ".join(item[7:14]), *[" ".join(sorted(copy))] * 20]
+
+    docs, benchmark = documents(spark, enumerate(texts)), [(0, " ".join(item))]
+    matches = find_contamination(docs, frame(spark, "benchmark", benchmark), Criteria(min_cosine=2))
+    assert_rows(matches.select("doc_id", "kind"), [(0, "copy"), (1, "paraphrase"), (2, "excerpt")])
+
+
 def test_a_paraphrase_counts_only_with_its_answer(spark):
     random = Random(4)
     question, essay = " ".join(words(random, 30)), words(random, 400)
