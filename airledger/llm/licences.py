@@ -76,6 +76,12 @@ NOTICE_OPENINGS = (
     "SPDX-License-Identifier:",
 )
 
+# Every other licence has its full text in ``licence_texts``. ``read_licences`` can supply these.
+KNOWN_ONLY_BY_NOTICE = ("AGPL-3.0", "CC-BY-NC-4.0", "CC-BY-ND-4.0")
+
+# These also have the header there that they recommend for source files.
+_WITH_HEADER = ("Apache-2.0", "MPL-2.0")
+
 NO_LICENCE_GRANTED = "LicenseRef-All-Rights-Reserved"
 
 # A copyright line has a sign or a year, unlike a wrapped line that begins "copyright notice".
@@ -101,18 +107,24 @@ def _digest(lines: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The ``licence`` and ``text`` of the common short licences and of one-line notices."""
+    """The ``licence`` and ``text`` of the common licences, their headers and one-line notices."""
     rows = [(NO_LICENCE_GRANTED, "All rights reserved.")]
     for licence, names in LICENCE_NAMES.items():
         mentions = [f"{article}{name}" for name in (licence, *names) for article in ("", "the ")]
         rows += [(licence, f"{start} {name}") for start in NOTICE_OPENINGS for name in mentions]
-        source = files(__package__) / "licence_texts" / f"{licence}.txt"
-        if source.is_file():
-            titles = ["", *mentions, *(f"{name} ({licence})" for name in mentions)]
-            rows += [(licence, f"{title}\n{source.read_text('utf-8')}") for title in titles]
+        titles = ["", *mentions, *(f"{name} ({licence})" for name in mentions)]
+        rows += [(licence, f"{title}\n{text}") for text in _texts_of(licence) for title in titles]
     return spark.createDataFrame(rows, "licence string, text string")
 
 
+def _texts_of(licence: str) -> list[str]:
+    """A licence's full text and header, as far as it has them. A missing file raises."""
+    names = [] if licence in KNOWN_ONLY_BY_NOTICE else [f"{licence}.txt"]
+    if licence in _WITH_HEADER:
+        names.append(f"{licence}.header.txt")
+    return [(files(__package__) / "licence_texts" / name).read_text("utf-8") for name in names]
+
+
 def read_licences(spark: SparkSession, folder: str) -> DataFrame:
     """More licences, from a folder of ``<licence>.txt`` files such as the SPDX licence list."""
     texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")

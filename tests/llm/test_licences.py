@@ -3,13 +3,13 @@
 import textwrap
 from importlib.resources import files
 
-from airledger.llm.licences import NO_LICENCE_GRANTED, read_licences, scan_licences
+from airledger.llm.licences import LICENCE_NAMES, NO_LICENCE_GRANTED, read_licences, scan_licences
 from tests.comparison import assert_rows, plan_of
 from tests.llm.texts import documents, odd_rows
 
 MIT, BSD_2, BSD_3, APACHE = (
     (files("airledger.llm") / "licence_texts" / f"{name}.txt").read_text()
-    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0")
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0.header")
 )
 HEADING = "Copyright 2031 Norhalt Works\nAll rights reserved.\n"
 
@@ -38,6 +38,19 @@ def test_what_does_not_count_is_ignored_and_every_word_counts(spark):
     assert "Python" not in plan_of(found) and "BroadcastHashJoin" in plan_of(found)
 
 
+def test_the_full_texts_of_long_licences_are_known_beside_their_headers(spark):
+    folder = files("airledger.llm") / "licence_texts"
+    names = sorted(set(LICENCE_NAMES) - {"AGPL-3.0", "CC-BY-NC-4.0", "CC-BY-ND-4.0"})
+    names += ["Apache-2.0.header", "MPL-2.0.header"]
+    texts = {name: (folder / f"{name}.txt").read_text("utf-8") for name in names}
+    assert "Grant of Patent License" in texts["Apache-2.0"] and "Exhibit B" in texts["MPL-2.0"]
+
+    commented = (textwrap.indent(HEADING + text.upper(), "# ") for text in texts.values())
+    found = scan_licences(documents(spark, enumerate(commented)))
+    expected = [(n, [name.removesuffix(".header")], True) for n, name in enumerate(names)]
+    assert_rows(found.select("doc_id", "licences", "is_licence_text"), expected)
+
+
 def test_odd_rows_match_nothing_not_even_a_wordless_licence(spark):
     licences = spark.createDataFrame([("A", "\n-\n"), ("B", None)], "licence string, text string")
     found = scan_licences(documents(spark, odd_rows()), licences)
