@@ -146,7 +146,7 @@ class Item:
         """Groups of places, each with a count and a span.
 
         Every copy or paraphrase has that count of one group's words within that span. A match that
-        can lack only m words keeps at least k of any m + k, and the rarest are seldom met by chance.
+        can lack only m words keeps at least k of any m + k, and the rarest seldom meet by chance.
         """
         size, span = len(self.words), int(_STRETCH * len(self.words))
         in_copy, in_paraphrase = (
