@@ -3,7 +3,7 @@
 Merging pairs is the costly part of BPE, and a corpus repeats its words endlessly. So each distinct
 word of the whole corpus is encoded exactly once:
 
-1. Spark splits the texts into words. Each block of documents lists its distinct words and keeps,
+1. The texts are split into words. Each block of documents lists its distinct words and keeps,
    for every position in its texts, the word's slot in that list.
 2. The lists are dealt to the shards of the word table by the hash of the word. A shard encodes a
    word when it first sees it, and answers each block with the ids of its words.
@@ -31,12 +31,13 @@ from airledger.llm.batches import (
     regrouped,
     returning_memory,
     task_unique_ids,
+    to_arrays,
     to_bytes,
     with_int_lists,
 )
 from airledger.llm.documents import ids_and_texts
 from airledger.llm.scratch import shuffle_partitions, stored_in_buckets
-from airledger.llm.vocabulary import Vocabulary
+from airledger.llm.vocabulary import BEFORE_A_SPACE, Vocabulary
 
 # A block has a row with ``slots`` for each document, and a row with ``words`` for each shard.
 _BLOCK_ROW = "block bigint, doc_id bigint, slots binary, shard int, words binary"
@@ -47,17 +48,31 @@ _END_OF_WORD = -1
 
 _TOKENS_PER_BATCH = 250_000
 
-
-def encode(docs: DataFrame, vocabulary: Vocabulary, words_per_block: int = 2_500_000) -> DataFrame:
+# The characters with Unicode's property White_Space, in UTF-8.
+_WHITE_SPACE = [
+    character.encode()
+    for character in "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+]
+_MAY_END_WHITE_SPACE = np.isin(np.arange(256), [white[-1] for white in _WHITE_SPACE])
+
+
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    words_per_block: int = 2_500_000,
+    as_bytes: bool = False,
+) -> DataFrame:
     """For every row, ``doc_id`` and the ``ids`` that the tokenizer gives its whole text.
 
     No special tokens are added, and nothing is truncated or padded. A null text has no ids. The
     word table has at least a shard for each input partition, and a task holds one in memory.
+
+    With ``as_bytes`` the ids are one binary value of 32-bit integers, which ``packing`` takes too.
+    Spark hands that on at once, and an array number by number.
     """
     shards = max(shuffle_partitions(docs.sparkSession), docs.rdd.getNumPartitions())
-    words = F.split("text", vocabulary.word_boundary).alias("words")
-    index = partial(_index_words, words_per_block=words_per_block, shards=shards)
-    blocks = ids_and_texts(docs).select("doc_id", words).mapInArrow(index, _BLOCK_ROW)
+    blocks = _word_blocks(ids_and_texts(docs), vocabulary.word_boundary, words_per_block, shards)
     blocks = stored_in_buckets(blocks, "block", "word_blocks")
 
     lists = blocks.where("shard IS NOT NULL").select("block", "shard", "words")
@@ -67,6 +82,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, words_per_block: int = 2_500
     )
     positions = blocks.where("shard IS NULL").select("block", "doc_id", "slots")
     joined = positions.groupBy("block").cogroup(answers.groupBy("block"))
+    if as_bytes:
+        return joined.applyInArrow(_place_id_bytes, "doc_id bigint, ids binary")
     return joined.applyInArrow(_place_ids, "doc_id bigint, ids array<int>")
 
 
@@ -92,6 +109,53 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return decoded.selectExpr("doc_id", "length(id_bytes) DIV 4 AS n_tokens", "id_bytes", "text")
 
 
+def split_before_spaces(texts: pa.Array) -> pa.ListArray:
+    """The words, as bytes, that ``BEFORE_A_SPACE`` makes of UTF-8 texts. No text may be null."""
+    texts = texts.cast(pa.binary())
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    data, bounds = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+    is_inner_space = np.append(data == ord(" "), False)
+    is_inner_space[bounds] = False
+    spaces = np.flatnonzero(is_inner_space).astype(np.int32)
+    cuts = spaces[~_follows_white_space(data, spaces)]
+
+    earlier_cuts = np.searchsorted(cuts, bounds)
+    starts = np.insert(cuts, earlier_cuts, bounds)
+    buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
+    return pa.ListArray.from_arrays(earlier_cuts + np.arange(len(bounds)), words)
+
+
+def _follows_white_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    follows = np.zeros(len(places), bool)
+    possible = np.flatnonzero(_MAY_END_WHITE_SPACE.take(data.take(places - 1)))
+    for white in _WHITE_SPACE:
+        matching = possible
+        for back, byte in enumerate(reversed(white), start=1):
+            matching = matching[data[places[matching] - back] == byte]
+        follows[matching] = True
+    return follows
+
+
+def _word_blocks(texts: DataFrame, boundary: str, words_per_block: int, shards: int) -> DataFrame:
+    index = partial(_index_words, words_per_block=words_per_block, shards=shards)
+    words = F.split("text", boundary)
+    if boundary != BEFORE_A_SPACE:
+        return texts.select("doc_id", words.alias("words")).mapInArrow(index, _BLOCK_ROW)
+
+    # This boundary drops nothing, so the words are mere offsets into the text and Spark need not
+    # send them one by one. Its own split still turns bytes that are not UTF-8 into U+FFFD.
+    valid = F.when(F.is_valid_utf8("text"), F.col("text")).otherwise(F.array_join(words, ""))
+    whole = texts.select("doc_id", valid.alias("text"))
+    return whole.mapInArrow(lambda batches: index(map(_with_words, batches)), _BLOCK_ROW)
+
+
+def _with_words(texts: pa.RecordBatch) -> pa.RecordBatch:
+    return texts.drop_columns("text").append_column("words", split_before_spaces(texts["text"]))
+
+
 @returning_memory
 def _index_words(batches: Batches, words_per_block: int, shards: int) -> Batches:
     blocks = regrouped(batches, "words", words_per_block)
@@ -133,7 +197,7 @@ def _look_up_words(batches: Batches, vocabulary: Vocabulary) -> Batches:
         yield batch.select(["block", "shard"]).append_column("ids", answers)
 
 
-def _place_ids(docs: pa.Table, answers: pa.Table) -> pa.Table:
+def _placed_batches(docs: pa.Table, answers: pa.Table) -> Batches:
     packed = answers.sort_by("shard")["ids"].to_pylist()
     marked = np.frombuffer(b"".join(map(zstandard.decompress, packed)), np.int32)
     ends = np.flatnonzero(marked == _END_OF_WORD)
@@ -148,7 +212,18 @@ def _place_ids(docs: pa.Table, answers: pa.Table) -> pa.Table:
         return pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
     pieces = regrouped(with_int_lists(docs.to_batches(), "slots"), "slots", _TOKENS_PER_BATCH)
-    return pa.Table.from_batches(map(with_ids, pieces))
+    return map(with_ids, pieces)
+
+
+def _place_ids(docs: pa.Table, answers: pa.Table) -> pa.Table:
+    return pa.Table.from_batches(_placed_batches(docs, answers))
+
+
+def _place_id_bytes(docs: pa.Table, answers: pa.Table) -> pa.Table:
+    return pa.Table.from_batches(
+        batch.drop_columns("ids").append_column("ids", to_bytes(to_arrays(batch["ids"])))
+        for batch in _placed_batches(docs, answers)
+    )
 
 
 @returning_memory

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import BinaryType
 
 from airledger.llm.batches import (
     Batches,
@@ -24,6 +25,7 @@ from airledger.llm.batches import (
     returning_memory,
     task_unique_ids,
     to_arrays,
+    with_int_lists,
 )
 from airledger.llm.scratch import NO_DICTIONARY, written
 from airledger.llm.token_files import as_stored_ids
@@ -67,11 +69,17 @@ def pack(encoded: DataFrame, layout: SequenceFormat, pool_tokens: int = 8_000_00
 
     Every input row, repeated or not, is packed whole and followed by one end-of-document id, which
     is all that is left of null or empty ids. The last matrix of a pool may have fewer sequences.
+    The ids are an array, or the binary value that ``bpe.encode`` gives with ``as_bytes``.
     """
+    documents = encoded.select(F.col("doc_id").cast("bigint"), "ids")
+    if as_bytes := documents.schema["ids"].dataType == BinaryType():
+        documents = documents.withColumn("ids", F.coalesce("ids", F.lit(b"")))
 
     @returning_memory
     def pack_task(batches: Batches) -> Batches:
         matrix_ids = task_unique_ids()
+        if as_bytes:
+            batches = with_int_lists(batches, "ids")
         for pool in regrouped(batches, "ids", pool_tokens):
             segments = list(_segments(pool, layout))
             bins = best_fit_decreasing([len(segment.ids) for segment in segments], layout.length)
@@ -81,7 +89,6 @@ def pack(encoded: DataFrame, layout: SequenceFormat, pool_tokens: int = 8_000_00
                 matrix["matrix_id"] = next(matrix_ids)
                 yield pa.RecordBatch.from_pylist([matrix], _MATRIX)
 
-    documents = encoded.select(F.col("doc_id").cast("bigint"), "ids")
     return documents.mapInArrow(pack_task, from_arrow_schema(_MATRIX))
 
 

@@ -82,7 +82,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as byte-level tokens, packed into matrices of 2,048 ids a row and written."""
     vocabulary = load_vocabulary(BYTE_VOCABULARY)
     layout = SequenceFormat(vocabulary.first_free_id, id_type(vocabulary.first_free_id))
-    encoded = bpe.encode(_documents(spark, data_dir), vocabulary)
+    encoded = bpe.encode(_documents(spark, data_dir), vocabulary, as_bytes=True)
     return write_packed(encoded, scratch_path(spark, "packed"), layout)
 
 

@@ -16,7 +16,7 @@ WordEncoder = Callable[[list[str]], list[list[int]]]
 # Where a text may be cut without changing its ids, as Java patterns: at white space if the
 # tokenizer drops it, and otherwise in front of a space that follows a word.
 _AT_WHITE_SPACE = r"[ \t\r\n]+"
-_BEFORE_A_SPACE = r"(?U)(?= )(?<=\S)"
+BEFORE_A_SPACE = r"(?U)(?= )(?<=\S)"
 
 # The patterns by which the two supported kinds of tokenizer split a text.
 _SPLIT_DROPPING_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -57,7 +57,7 @@ def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
 def _from_ranks(content: str) -> Vocabulary:
     lines = map(str.split, content.splitlines())
     pieces = {int(rank): base64.b64decode(piece) for piece, rank in lines}
-    return Vocabulary(_BEFORE_A_SPACE, partial(_rank_encoder, pieces), pieces, b"")
+    return Vocabulary(BEFORE_A_SPACE, partial(_rank_encoder, pieces), pieces, b"")
 
 
 def _from_definition(content: str) -> Vocabulary:
@@ -88,7 +88,7 @@ def _word_boundary(definition: dict) -> str:
             return _AT_WHITE_SPACE
         keeps_text = not (definition["normalizer"] or first.get("add_prefix_space"))
         if first.get("use_regex") and keeps_text:
-            return _BEFORE_A_SPACE
+            return BEFORE_A_SPACE
     raise ValueError("this tokenizer may join words, so its texts cannot be encoded word by word")
 
 

@@ -7,6 +7,7 @@ import struct
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -51,6 +52,29 @@ def test_byte_level_ids_decode_to_the_very_text(spark):
     assert_rows(decoded.drop("n_tokens"), zip(doc_ids, id_bytes, texts))
 
 
+def test_splitting_by_offsets_gives_the_words_of_the_pattern(spark):
+    boundary = load_vocabulary("byte_bpe_multi_50k.tiktoken").word_boundary
+    every_character = "".join(f"{chr(code)} " for code in range(0xD800))
+    docs = documents(spark, [*tricky_rows(), *enumerate([every_character, "", " ", " a", "  a "])])
+    words = F.split("text", boundary).cast("array<binary>").alias("words")
+    table = docs.where("text IS NOT NULL").select("text", words).toArrow()
+    texts, expected = table["text"].combine_chunks(), table["words"].to_pylist()
+    assert bpe.split_before_spaces(texts).to_pylist() == expected
+    assert bpe.split_before_spaces(texts[7:90]).to_pylist() == expected[7:90]
+    assert bpe.split_before_spaces(texts.cast(pa.large_string())).to_pylist() == expected
+    assert bpe.split_before_spaces(pa.array(["", ""])).to_pylist() == [[b""], [b""]]
+
+
+def test_ids_as_bytes_are_those_of_the_whole_texts(spark):
+    vocabulary = load_vocabulary("byte_bpe_multi_50k.tiktoken")
+    # The text that is not UTF-8 is made up for this test.
+    broken = spark.sql("SELECT -1L AS doc_id, CAST(X'61FF2062' AS STRING) AS text")
+    docs = documents(spark, tricky_rows()).select("doc_id", "text").union(broken)
+    doc_ids, texts = zip(*tricky_rows(), (-1, "a\ufffd b"))
+    id_bytes = map(as_bytes, vocabulary.build_encoder()([text or "" for text in texts]))
+    assert_rows(bpe.encode(docs, vocabulary, 300, as_bytes=True), zip(doc_ids, id_bytes))
+
+
 def test_each_distinct_word_is_encoded_once_and_only_word_lists_are_shuffled(spark):
     calls = spark.sparkContext.accumulator(0)
 

@@ -1,5 +1,6 @@
 """Packing, against a linear search for the best bin and by an exact round trip."""
 
+from array import array
 from collections import Counter
 from itertools import pairwise
 from random import Random
@@ -63,6 +64,16 @@ def test_every_id_comes_back_and_only_overlong_documents_are_split(spark):
     assert len({matrix.matrix_id for matrix in matrices}) == len(matrices)
 
 
+def test_ids_as_bytes_give_the_same_matrices_as_arrays(spark):
+    random = Random(2)
+    rows = [(n, random.choices(range(END), k=random.randrange(90))) for n in range(100)]
+    rows += [rows[3], (None, [1, 2]), (3, []), (3, None)]
+    binary = [(n, None if ids is None else array("i", ids).tobytes()) for n, ids in rows]
+    of_arrays = pack(spark.createDataFrame(rows, "doc_id bigint, ids array<int>"), LAYOUT, 700)
+    of_bytes = pack(spark.createDataFrame(binary, "doc_id bigint, ids binary"), LAYOUT, 700)
+    assert of_bytes.collect() == of_arrays.collect()
+
+
 def test_written_sequences_are_nearly_full(spark, tmp_path):
     encoded = spark.range(2_000, numPartitions=2).selectExpr(
         "id AS doc_id", "sequence(0, int(id * 7 % 45)) AS ids"
